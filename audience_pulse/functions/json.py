@@ -25,13 +25,33 @@ def _c(col) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def strict_json(body="body") -> Column:
-    """The body as VARIANT if it is exactly one RFC 8259 value, else NULL."""
+def wrapped_json(body="body") -> Column:
+    """``[body, h]`` parsed as VARIANT, or NULL; see ``strict_from_wrapped``."""
     b = _c(body)
-    h = F.xxhash64(b)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), b, F.lit(","), h.cast("string"), F.lit("]")))
-    ok = (F.try_variant_get(wrapped, "$[1]", "bigint") == h) & F.try_variant_get(wrapped, "$[2]").isNull()
-    return F.when(ok, F.try_variant_get(wrapped, "$[0]"))
+    return F.try_parse_json(F.concat(F.lit("["), b, F.lit(","), F.xxhash64(b).cast("string"), F.lit("]")))
+
+
+def strict_from_wrapped(wrapped, body="body") -> Column:
+    """The body value from ``wrapped_json`` if the body is exactly one JSON value."""
+    w = _c(wrapped)
+    ok = ((F.try_variant_get(w, "$[1]", "bigint") == F.xxhash64(_c(body)))
+          & F.try_variant_get(w, "$[2]", "variant").isNull())
+    return F.when(ok, F.try_variant_get(w, "$[0]", "variant"))
+
+
+def strict_json(body="body") -> Column:
+    """The body as VARIANT if it is exactly one RFC 8259 value, else NULL.
+
+    Within a larger projection prefer ``wrapped_json`` as its own column
+    followed by ``strict_from_wrapped``, so the parse is not repeated.
+    """
+    return strict_from_wrapped(wrapped_json(body), body)
+
+
+def starts_as_object(body="body") -> Column:
+    """True when the text's first non-blank character is '{'; for a valid
+    JSON text that means its value is an object."""
+    return _c(body).rlike(r"^[ \t\r\n]*\{")
 
 
 def variant_type(v) -> Column:

@@ -31,7 +31,8 @@ RECOMMENDED_CONF = {
 
 def build_session(app_name: str = "audience_pulse", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **REQUIRED_CONF}.items():

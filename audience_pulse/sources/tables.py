@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
 
 
+def stream_reader(spark: SparkSession, schema, path: str, fmt: str = "parquet",
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of ``path``: a folder that receives new files, or a
+    single local file (read as its folder filtered to that file name)."""
+    reader = spark.readStream.schema(schema).format(fmt)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if os.path.isfile(local):
+        folder, name = os.path.split(local)
+        return reader.option("pathGlobFilter", name).load(folder)
+    return reader.load(path)
+
+
 def read_responses(spark: SparkSession, path: str, streaming: bool = False,
                    fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed response log, as a batch or a streaming DataFrame.
@@ -27,20 +43,14 @@ def read_responses(spark: SparkSession, path: str, streaming: bool = False,
     same files give the same rows.
     """
     if streaming:
-        reader = spark.readStream.schema(schemas.RESPONSES).format(fmt)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.load(path)
+        return stream_reader(spark, schemas.RESPONSES, path, fmt, max_files_per_trigger)
     return spark.read.schema(schemas.RESPONSES).format(fmt).load(path)
 
 
 def read_samples_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                         fmt: str = "parquet") -> DataFrame:
     """The sample table read as a stream of newly arriving files."""
-    reader = spark.readStream.schema(schemas.SAMPLES).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
+    return stream_reader(spark, schemas.SAMPLES, path, fmt, max_files_per_trigger)
 
 
 def read_watchlist_text(spark: SparkSession, path: str) -> DataFrame:
