@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from audience_pulse import schemas
 from audience_pulse.functions import utc_day
+from audience_pulse.operators.responses import keep_outcomes
 from audience_pulse.operators.sequence import gap_sessions, max_before
 from audience_pulse.session import checkpoint_dir
 
@@ -17,9 +18,16 @@ def outage_windows(classified: DataFrame, pause_ms: int = 120_000,
 
     Each server error pauses collection for ``pause_ms``; pauses that overlap
     or touch merge.  One row per window: its first error time, its last error
-    time plus the pause, and the number of errors.
+    time plus the pause, and the number of errors.  ``classified`` needs
+    ``response_id``, ``ts_ms`` and ``outcome``, one row per response.
     """
-    errors = classified.where(F.col("outcome") == F.lit("server_error")).select("response_id", "ts_ms")
+    errors = keep_outcomes(classified.select("response_id", "ts_ms", "outcome"), ["server_error"])
+    return outage_windows_of_errors(errors, pause_ms, num_blocks)
+
+
+def outage_windows_of_errors(errors: DataFrame, pause_ms: int = 120_000,
+                             num_blocks: int | None = None) -> DataFrame:
+    """outage_windows from the distinct server errors (response_id, ts_ms) alone."""
     sessions = gap_sessions(errors, "ts_ms", "response_id", pause_ms, num_blocks=num_blocks)
     return sessions.groupBy("session_id").agg(
         F.min("ts_ms").alias("start_ms"),
@@ -50,7 +58,8 @@ def late_responses(responses: DataFrame, threshold_ms: int = 600_000,
     """Responses that arrived more than ``threshold_ms`` behind the latest
     time already seen in landing order (response_id)."""
     distinct = responses.select("response_id", "entity_id", "ts_ms").dropDuplicates(["response_id"])
-    high = max_before(distinct, "response_id", [F.col("response_id")], "ts_ms", "high_ms", num_blocks)
+    high = max_before(distinct, "response_id", [F.col("response_id")], "ts_ms", "high_ms", num_blocks,
+                      bounds_from=responses)
     late = high.withColumn("lateness_ms", F.col("high_ms") - F.col("ts_ms"))
     return late.where(F.col("lateness_ms") > F.lit(threshold_ms)).select(
         "response_id", "entity_id", "ts_ms", "high_ms", "lateness_ms")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from audience_pulse import schemas
 from audience_pulse.functions import strip_blank
+from audience_pulse.operators.responses import keep_outcomes
 from audience_pulse.operators.sequence import global_row_number
 
 
@@ -58,8 +59,8 @@ def watchlist_sync(entities: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def deactivate_gone(entities: DataFrame, classified: DataFrame) -> DataFrame:
     """The whole registry with ``is_active`` false for every entity with a gone response."""
-    gone_ids = (classified.where(F.col("outcome") == F.lit("gone"))
-                .select(F.col("entity_id").alias("_gone_id")).distinct())
+    gone = keep_outcomes(classified.select("entity_id", "outcome"), ["gone"])
+    gone_ids = gone.select(F.col("entity_id").alias("_gone_id")).distinct()
     joined = entities.join(gone_ids, entities["entity_id"] == gone_ids["_gone_id"], "left")
     return joined.select("entity_id", "name",
                          (F.col("is_active") & F.col("_gone_id").isNull()).alias("is_active"))

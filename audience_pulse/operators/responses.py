@@ -87,8 +87,34 @@ def classify_parsed(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("outcome", outcome_of(F.col(PARSED), is_server_error()))
 
 
+def keep_outcomes(classified: DataFrame, outcomes: list) -> DataFrame:
+    """The rows whose outcome is one of ``outcomes``.
+
+    Written as a generator (0 or 1 row out per row in) rather than a filter:
+    Catalyst pushes a filter on ``outcome`` below the projection that parses
+    the body and repeats the parse once per reference in the condition, while
+    a generator reads the projected columns as they are.
+    """
+    row = F.struct(*[F.col(c) for c in classified.columns])
+    picked = F.when(F.col("outcome").isin(*outcomes), F.array(row)).otherwise(F.array())
+    return classified.select(F.inline(picked))
+
+
+def server_errors(responses: DataFrame) -> DataFrame:
+    """(response_id, entity_id, ts_ms) of the distinct server-error responses.
+
+    The server-error rule looks only at status and content type, so no body
+    is read or parsed.
+    """
+    return (responses.where(is_server_error()).select("response_id", "entity_id", "ts_ms")
+            .dropDuplicates(["response_id"]))
+
+
 def classify_responses(responses: DataFrame, dedupe: bool = True) -> DataFrame:
-    """One row per distinct response_id with its stored columns and ``outcome``."""
+    """One row per distinct response_id with its stored columns and ``outcome``.
+
+    Select rows by outcome with ``keep_outcomes`` (see there) unless the
+    result has been written out first."""
     if dedupe:
         responses = dedupe_responses(responses)
     return classify_parsed(responses).select(*schemas.CLASSIFIED_COLUMNS)
@@ -110,23 +136,36 @@ def _ensure_parsed(classified: DataFrame) -> DataFrame:
 
 def extract_samples(classified: DataFrame) -> DataFrame:
     """Typed sample rows from the ``ok`` responses: sample_id is the response_id."""
-    ok = _ensure_parsed(classified.where(F.col("outcome") == F.lit("ok")))
-    return ok.select(
-        F.col("response_id").alias("sample_id"), "entity_id", "ts_ms", *measured_fields(F.col(PARSED)))
+    typed = _ensure_parsed(classified).select(
+        F.col("response_id").alias("sample_id"), "entity_id", "ts_ms", "outcome", *measured_fields(F.col(PARSED)))
+    return keep_outcomes(typed, ["ok"]).drop("outcome")
 
 
 def field_extraction_quality(classified: DataFrame) -> DataFrame:
     """For each measured field of ok bodies: how many are absent, null,
     valid (give a value) or invalid (present but unusable)."""
-    ok = _ensure_parsed(classified.where(F.col("outcome") == F.lit("ok")))
+    parsed = _ensure_parsed(classified)
     typed = dict(zip(MEASURED_FIELDS, measured_fields(F.col(PARSED))))
     states = [F.struct(F.lit(f).alias("field"),
                        field_state(F.try_variant_get(F.col(PARSED), f"$.data.{f}", "variant"), typed[f]).alias("state"))
               for f in MEASURED_FIELDS]
-    exploded = ok.select(F.explode(F.array(*states)).alias("fs")).select("fs.field", "fs.state")
+    per_row = parsed.select("outcome", F.array(*states).alias("states"))
+    ok = keep_outcomes(per_row, ["ok"])
+    exploded = ok.select(F.explode("states").alias("fs")).select("fs.field", "fs.state")
     return exploded.groupBy("field", "state").agg(F.count(F.lit(1)).alias("responses"))
 
 
+def spread(responses: DataFrame) -> DataFrame:
+    """Hash-partition the log by response_id when it has fewer input splits
+    than the session has cores (a few large files), so parsing uses every
+    core; copies of a response land together.  A log with enough splits is
+    returned unchanged."""
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < cores:
+        return responses.repartition(cores, "response_id")
+    return responses
+
+
 def narrow_classified(responses: DataFrame) -> DataFrame:
     """Classification plus typed fields in one pass, keeping the body only
     where it is needed (dead letters).  Rows are not deduplicated; copies are

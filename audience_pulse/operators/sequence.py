@@ -27,13 +27,19 @@ def _num_blocks(df: DataFrame, num_blocks: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def value_blocks(df: DataFrame, lead: str, num_blocks: int | None = None) -> DataFrame:
-    """``df`` with ``_block``: -1 for a NULL ``lead``, else 0..n-1 by value range."""
+def value_blocks(df: DataFrame, lead: str, num_blocks: int | None = None,
+                 bounds_from: DataFrame | None = None) -> DataFrame:
+    """``df`` with ``_block``: -1 for a NULL ``lead``, else 0..n-1 by value range.
+
+    Bounds only balance the blocks, so they may come from a cheaper source
+    (``bounds_from``, e.g. the raw column before deduplication).
+    """
     n = _num_blocks(df, num_blocks)
     bounds = []
     if n > 1:
         probs = [i / n for i in range(1, n)]
-        found = df.approxQuantile(lead, probs, 1.0 / (4 * n))
+        source = (bounds_from if bounds_from is not None else df).select(lead)
+        found = source.approxQuantile(lead, probs, 1.0 / (4 * n))
         bounds = sorted({b for b in found if b is not None and b == b})
     x = F.col(lead).cast("double")
     block = F.lit(0)
@@ -62,10 +68,10 @@ def global_row_number(df: DataFrame, lead: str, order: list, name: str = "positi
 
 
 def max_before(df: DataFrame, lead: str, order: list, value: str, name: str,
-               num_blocks: int | None = None) -> DataFrame:
+               num_blocks: int | None = None, bounds_from: DataFrame | None = None) -> DataFrame:
     """Add the largest ``value`` among rows strictly earlier in ``order``
     (NULL for the first row); ``order`` starts with ``lead``."""
-    blocks = value_blocks(df, lead, num_blocks)
+    blocks = value_blocks(df, lead, num_blocks, bounds_from)
     w = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     in_block = blocks.withColumn("_in", F.max(value).over(w))
     per_block = blocks.groupBy(BLOCK).agg(F.max(value).alias("_m"))

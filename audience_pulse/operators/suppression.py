@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audience_pulse import schemas
-from audience_pulse.operators.responses import DEAD_LETTER_OUTCOMES
+from audience_pulse.operators.responses import DEAD_LETTER_OUTCOMES, keep_outcomes
 
 
 def first_gone(classified: DataFrame) -> DataFrame:
     """(entity_id, first_gone_response_id, first_gone_ts_ms) per entity with a gone row."""
-    gone = classified.where(F.col("outcome") == F.lit("gone"))
+    gone = keep_outcomes(classified.select("entity_id", "response_id", "ts_ms", "outcome"), ["gone"])
     return gone.groupBy("entity_id").agg(
         F.min("response_id").alias("first_gone_response_id"),
         F.min_by("ts_ms", "response_id").alias("first_gone_ts_ms"))
@@ -42,7 +42,7 @@ def dead_letters(suppressed: DataFrame) -> DataFrame:
 
     Only ids, time, status, content type, body and outcome are kept; no
     request or header data."""
-    return suppressed.where(F.col("outcome").isin(*DEAD_LETTER_OUTCOMES)).select(*schemas.CLASSIFIED_COLUMNS)
+    return keep_outcomes(suppressed.select(*schemas.CLASSIFIED_COLUMNS), DEAD_LETTER_OUTCOMES)
 
 
 def gone_entities(classified: DataFrame, entities: DataFrame) -> DataFrame:

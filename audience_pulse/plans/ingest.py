@@ -70,7 +70,7 @@ def classify_once(responses_df: DataFrame, work_dir: str) -> DataFrame:
     """The log classified and typed in one pass, copies collapsed, written to
     ``work_dir`` and read back."""
     spark = responses_df.sparkSession
-    narrow = responses.narrow_classified(responses_df).distinct()
+    narrow = responses.narrow_classified(responses.spread(responses_df)).distinct()
     path = f"{work_dir}/classified"
     narrow.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -10,10 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audience_pulse.operators import analytics, health, registry, responses, samples as sample_ops
 from audience_pulse.operators import suppression, trends
+from audience_pulse.plans.ingest import classify_once
 from audience_pulse.plans.reports import COMPARED_NAMES, REPORT_TZ, _tables
+from audience_pulse.session import new_work_dir
 from audience_pulse.sources.tables import read_responses, table_path
 
 
+def classified_log(spark: SparkSession, responses_df: DataFrame, label: str) -> DataFrame:
+    """The classified log (all stored columns plus outcome), written once to a
+    fresh work folder and read back, for jobs that use it in several branches."""
+    path = f"{new_work_dir(spark, label)}/classified"
+    responses.classify_responses(responses_df).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------------- response log
 
 def read_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,23 +52,18 @@ def field_extraction_quality_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def suppress_after_gone_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return suppression.suppress_after_gone(responses.classify_responses(t.responses), t.entities)
-
-
-def dead_letters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
-    kept = suppression.suppress_after_gone(responses.classify_responses(t.responses), t.entities)
-    return suppression.dead_letters(kept)
+    return suppression.suppress_after_gone(classified_log(spark, t.responses, "suppress"), t.entities)
 
 
 def gone_entities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return suppression.gone_entities(responses.classify_responses(t.responses), t.entities)
+    narrow = classify_once(t.responses, new_work_dir(spark, "gone-entities"))
+    return suppression.gone_entities(narrow, t.entities)
 
 
 def outage_windows_job(spark: SparkSession, tables_dir: str, pause_ms: int = 120_000) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return health.outage_windows(responses.classify_responses(t.responses), pause_ms)
+    return health.outage_windows_of_errors(responses.server_errors(t.responses), pause_ms)
 
 
 def outcome_daily_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,11 +93,6 @@ def register_entities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.register_entities(t.entities, t.watchlist)
 
 
-def deactivate_gone_preview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
-    return registry.deactivate_gone(t.entities, responses.classify_responses(t.responses))
-
-
 def watchlist_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return registry.watchlist_diff(t.entities, t.watchlist)

@@ -73,10 +73,12 @@ def watchlist_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deactivate_gone_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     table = _registry_versions(spark, t.entities, "deactivate")
-    return ingest.deactivate_registry(responses.classify_responses(t.responses), table.read(0), table)
+    narrow = ingest.classify_once(t.responses, new_work_dir(spark, "deactivate-log"))
+    return ingest.deactivate_registry(narrow, table.read(0), table)
 
 
 def registry_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     table = _registry_versions(spark, t.entities, "registry-refresh")
-    return ingest.refresh_registry(t.watchlist, responses.classify_responses(t.responses), table.read(0), table)
+    narrow = ingest.classify_once(t.responses, new_work_dir(spark, "refresh-log"))
+    return ingest.refresh_registry(t.watchlist, narrow, table.read(0), table)

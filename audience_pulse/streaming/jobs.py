@@ -251,8 +251,7 @@ SERVER_ERRORS = T.StructType([T.StructField("response_id", T.LongType()), T.Stru
 def outage_events_stream(responses_stream: DataFrame, out: SegmentedTable, checkpoint: str,
                          **trigger) -> StreamingQuery:
     """Land the server-error events of the response stream, one segment per micro-batch."""
-    classified = responses.classify_responses(responses_stream, dedupe=False)
-    errors = classified.where(F.col("outcome") == F.lit("server_error")).select("response_id", "ts_ms")
+    errors = responses_stream.where(responses.is_server_error()).select("response_id", "ts_ms")
     return start(errors, "append", checkpoint, lambda df, bid: out.append(df, bid), **trigger)
 
 
@@ -262,8 +261,8 @@ def outage_events_table(spark: SparkSession, root: str) -> SegmentedTable:
 
 def outage_windows_view(out: SegmentedTable, pause_ms: int = 120_000) -> DataFrame:
     """Current outage windows over all landed server errors, copies collapsed."""
-    events = out.read().dropDuplicates(["response_id"]).withColumn("outcome", F.lit("server_error"))
-    return health.outage_windows(events, pause_ms)
+    events = out.read().dropDuplicates(["response_id"])
+    return health.outage_windows_of_errors(events, pause_ms)
 
 
 # --------------------------------------------------------------------- ingest
