@@ -57,6 +57,17 @@ def flatten_status(agg: DataFrame, tz: str) -> DataFrame:
         F.col("last.subscribers").alias("last_subscribers"))
 
 
+def collection_status_document(entities: DataFrame, samples: DataFrame, tz: str = "UTC") -> DataFrame:
+    """The status as one JSON text, ``{"total_records": n, "last_check": {...}}``,
+    for serving to clients; NULL fields are written out, not dropped."""
+    agg = _latest_registered(entities, samples)
+    last = F.when(F.col("last").isNotNull(), F.struct(
+        F.col("last.name").alias("name"), local_datetime_ms("last.ts_ms", tz).alias("dt"),
+        F.col("last.accounts_active").alias("accounts_active"), F.col("last.subscribers").alias("subscribers")))
+    doc = F.struct(F.col("total_records"), last.alias("last_check"))
+    return agg.select(F.to_json(doc, {"ignoreNullFields": "false"}).alias("status"))
+
+
 def fold_key_values(df: DataFrame, by: tuple = (), keys: list | None = None,
                     key: str = "key", value: str = "value", name: str = "settings") -> DataFrame:
     """Fold key/value rows into one map per group; ``keys`` limits it to some keys.

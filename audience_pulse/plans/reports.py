@@ -92,3 +92,8 @@ def collection_status_report(spark: SparkSession, tables_dir: str, tz: str = REP
 
 def collector_settings_map_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status.collector_settings_map(_tables(spark, tables_dir).collector_settings)
+
+
+def collection_status_document_report(spark: SparkSession, tables_dir: str, tz: str = REPORT_TZ) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return status.collection_status_document(t.entities, t.samples, tz)

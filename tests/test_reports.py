@@ -121,3 +121,13 @@ def test_reports_ignore_session_time_zone(spark, hand):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_status_document(hand):
+    import json
+    entities, samples = hand
+    doc = json.loads(status.collection_status_document(entities, samples).first()[0])
+    assert doc == {"total_records": 9, "last_check": {"name": "alpha", "dt": "2024-01-01 00:30:00",
+                                                      "accounts_active": 40, "subscribers": 200}}
+    empty = json.loads(status.collection_status_document(entities, samples.where("false")).first()[0])
+    assert empty == {"total_records": 0, "last_check": None}

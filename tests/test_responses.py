@@ -153,3 +153,52 @@ def test_heavy_hitters_exact(logs):
     total = sum(counts.values())
     got = {r.entity_id: r.responses for r in health.poll_share_heavy_hitters(t.responses, 0.01).collect()}
     assert got == {e: c for e, c in counts.items() if c >= 0.01 * total}
+
+
+def test_outcome_reports_match_brute_force(logs):
+    import datetime
+    base, t, by_id = logs
+    classified = RS.classify_responses(t.responses)
+    outcome = {rid: brute.outcome(r["status"], r["content_type"], r["body"])[0] for rid, r in by_id.items()}
+    daily = {}
+    for rid, r in by_id.items():
+        day = datetime.datetime.fromtimestamp(r["ts_ms"] // 1000, datetime.timezone.utc).date()
+        n, ents = daily.get((day, outcome[rid]), (0, set()))
+        ents.add(r["entity_id"])
+        daily[(day, outcome[rid])] = (n + 1, ents)
+    got = {(r.day, r.outcome): (r.responses, r.entities) for r in health.outcome_daily_counts(classified).collect()}
+    assert got == {k: (n, len(e)) for k, (n, e) in daily.items()}
+    summary = {r.entity_id: r for r in health.entity_outcome_summary(classified).collect()}
+    per = {}
+    for rid, r in by_id.items():
+        per.setdefault(r["entity_id"], []).append((outcome[rid], r["ts_ms"]))
+    assert set(summary) == set(per)
+    for e, rows in per.items():
+        s = summary[e]
+        counts = Counter(o for o, _ in rows)
+        assert s.responses == len(rows)
+        assert (s.ok, s.server_error, s.parse_error, s.gone, s.missing_data) == tuple(
+            counts.get(o, 0) for o in ("ok", "server_error", "parse_error", "gone", "missing_data"))
+        assert s.failure_pct == pytest.approx(100.0 * (len(rows) - counts.get("ok", 0)) / len(rows))
+        assert (s.first_ts_ms, s.last_ts_ms) == (min(ts for _, ts in rows), max(ts for _, ts in rows))
+
+
+def test_gone_entities_match_brute_force(logs):
+    base, t, by_id = logs
+    outcome = {rid: brute.outcome(r["status"], r["content_type"], r["body"])[0] for rid, r in by_id.items()}
+    registry = {r.entity_id: (r.name, r.is_active) for r in t.entities.collect()}
+    want = {}
+    for e in {r["entity_id"] for r in by_id.values()}:
+        rows = sorted((rid, by_id[rid]["ts_ms"], outcome[rid]) for rid in by_id if by_id[rid]["entity_id"] == e)
+        gone = [x for x in rows if x[2] == "gone"]
+        if not gone:
+            continue
+        g = gone[0]
+        oks = [ts for rid, ts, o in rows if o == "ok" and rid < g[0]]
+        later = [x for x in rows if x[0] > g[0]]
+        name, active = registry.get(e, (None, None))
+        want[e] = (e, name, active, g[0], g[1], max(oks) if oks else None, len(later),
+                   sum(1 for x in later if x[2] == "ok"))
+    got = {r.entity_id: tuple(r) for r in suppression.gone_entities(RS.classify_responses(t.responses),
+                                                                     t.entities).collect()}
+    assert got == want
