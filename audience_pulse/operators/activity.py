@@ -98,7 +98,8 @@ def sample_activity(entities: DataFrame, samples: DataFrame) -> DataFrame:
 def activity_series(entities: DataFrame, samples: DataFrame, name: str, tz: str = "UTC") -> DataFrame:
     """The per-sample series of one entity (exact, case-sensitive name), with a
     local-time label; ordered by sample_id."""
-    chosen = entities.where(F.col("name") == F.lit(name)).select("entity_id")
+    # Names are unique, so the chosen side holds at most one row.
+    chosen = F.broadcast(entities.where(F.col("name") == F.lit(name)).select("entity_id"))
     return (samples.join(chosen, "entity_id", "left_semi")
             .select("sample_id",
                     local_datetime_ms("ts_ms", tz).alias("dt"),

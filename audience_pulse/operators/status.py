@@ -18,21 +18,25 @@ def _latest_registered(entities: DataFrame, samples: DataFrame):
 
     ``last`` is the registered sample with the highest sample_id, as a struct;
     samples without a registry row count towards the total but cannot be last.
+    Counting and picking the latest sample happen per entity first (combined
+    map-side), so only one row per entity meets the registry.
     """
-    tagged = samples.select("entity_id", "sample_id", "ts_ms", "accounts_active", "subscribers").join(
-        entities.select("entity_id", "name"), "entity_id", "left")
-    last = F.struct("name", "ts_ms", "accounts_active", "subscribers")
+    last = F.struct("sample_id", "ts_ms", "accounts_active", "subscribers")
+    per_entity = samples.groupBy("entity_id").agg(
+        F.count(F.lit(1)).alias("n"), F.max_by(last, F.col("sample_id")).alias("latest"))
+    tagged = per_entity.join(entities.select("entity_id", "name"), "entity_id", "left")
+    pick = F.struct("name", F.col("latest.ts_ms").alias("ts_ms"),
+                    F.col("latest.accounts_active").alias("accounts_active"),
+                    F.col("latest.subscribers").alias("subscribers"))
     return tagged.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.max_by(last, F.when(F.col("name").isNotNull(), F.col("sample_id"))).alias("last"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_records"),
+        F.max_by(pick, F.when(F.col("name").isNotNull(), F.col("latest.sample_id"))).alias("last"),
     )
 
 
 def latest_sample(entities: DataFrame, samples: DataFrame, tz: str = "UTC") -> DataFrame:
     """The registered sample inserted last (highest sample_id, not latest time)."""
-    joined = samples.join(entities.select("entity_id", "name"), "entity_id")
-    last = joined.agg(F.max_by(F.struct("name", "ts_ms", "accounts_active", "subscribers"),
-                               F.col("sample_id")).alias("last"))
+    last = _latest_registered(entities, samples)
     return last.where(F.col("last").isNotNull()).select(
         F.col("last.name").alias("name"),
         local_datetime_ms("last.ts_ms", tz).alias("dt"),
