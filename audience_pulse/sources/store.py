@@ -134,21 +134,53 @@ class ChangelogTable(SegmentedTable):
 
     Each micro-batch writes only the rows it changed, as segment ``batch_id``;
     a replayed batch rewrites the same segment, so it adds nothing twice.
+    ``compact`` folds all segments up to a batch into one base version, after
+    which readers start from that base instead of every older segment.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list,
+                 compact_every: int | None = 100):
         super().__init__(spark, root, T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())]))
         self.keys = keys
         self.value_schema = schema
+        self.compact_every = compact_every
+        self.bases = VersionedTable(spark, f"{self.root}/_base", self.schema)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch's changed rows; every ``compact_every``
+        batches the table is folded into a new base."""
         self.append(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            self.compact()
 
-    def current(self) -> DataFrame:
-        rows = self.read()
-        values = [f.name for f in self.value_schema.fields if f.name not in self.keys]
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        values = [f.name for f in self.schema.fields if f.name not in self.keys]
         if not self.keys:
             latest = rows.agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
             return latest.where(F.col("v").isNotNull()).select(*[F.col(f"v.{c}").alias(c) for c in values])
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+    def _rows(self) -> DataFrame:
+        base = self.bases.latest()
+        newer = [i for i in self.committed() if base is None or i > base]
+        rows = self.read(newer)
+        return rows if base is None else self.bases.read(base).unionByName(rows)
+
+    def current(self) -> DataFrame:
+        latest = self._latest(self._rows())
+        return latest.select(*[f.name for f in self.value_schema.fields])
+
+    def compact(self) -> int | None:
+        """Fold every committed segment into a base version named after the
+        newest batch folded; returns that batch id."""
+        ids = self.committed()
+        if not ids:
+            return None
+        upto = ids[-1]
+        base = self.bases.latest()
+        if base is not None and base >= upto:
+            return base
+        folded = self._latest(self._rows().where(F.col("batch_id") <= F.lit(upto)))
+        self.bases.write(folded, upto)
+        return upto

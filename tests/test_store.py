@@ -70,3 +70,19 @@ def test_compaction_round_trip_and_pruning(spark, data_root, tmp_path):
     pruned = got.where(F.col("date") == F.lit("2025-10-05").cast("date"))
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def test_changelog_compaction_keeps_current_values(spark, tmp_path):
+    from pyspark.sql import types as T
+    from audience_pulse.sources.store import ChangelogTable
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    log = ChangelogTable(spark, str(tmp_path / "log"), schema, ["k"])
+    log.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    log.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    before = sorted(tuple(r) for r in log.current().collect())
+    assert before == [("a", 2), ("b", 1)]
+    assert log.compact() == 1
+    log.write_batch(spark.createDataFrame([("b", 3)], schema), 2)
+    assert sorted(tuple(r) for r in log.current().collect()) == [("a", 2), ("b", 3)]
+    assert log.compact() == 2
+    assert sorted(tuple(r) for r in log.current().collect()) == [("a", 2), ("b", 3)]
