@@ -27,11 +27,34 @@ _MARKER = T.StructType([T.StructField("id", T.LongType())])
 
 
 class _Committed:
+    """Commit markers under ``<root>/_commits``.
+
+    A marker is an empty file named by its id, created and listed through the
+    Hadoop FileSystem of the session (HDFS, object stores or local disk), so
+    committing and listing run no Spark job.  Where that API is not reachable
+    the markers are one-row JSON folders written and read with Spark.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _fs(self, path: str):
+        try:
+            jvm = self.spark.sparkContext._jvm
+            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        except AttributeError:
+            return None, None
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(conf), p
+
     def committed(self) -> list[int]:
+        fs, folder = self._fs(f"{self.root}/_commits")
+        if fs is not None:
+            if not fs.exists(folder):
+                return []
+            names = [st.getPath().getName() for st in fs.listStatus(folder)]
+            return sorted(int(n) for n in names if n.isdigit())
         try:
             marks = (self.spark.read.schema(_MARKER).option("recursiveFileLookup", "true")
                      .json(f"{self.root}/_commits"))
@@ -40,8 +63,12 @@ class _Committed:
             return []
 
     def _commit(self, ident: int) -> None:
-        marker = self.spark.createDataFrame([(ident,)], _MARKER)
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{ident}")
+        fs, marker = self._fs(f"{self.root}/_commits/{ident}")
+        if fs is not None:
+            fs.create(marker, True).close()
+            return
+        row = self.spark.createDataFrame([(ident,)], _MARKER)
+        row.coalesce(1).write.mode("overwrite").json(f"{self.root}/_commits/{ident}")
 
 
 class VersionedTable(_Committed):
