@@ -107,6 +107,15 @@ def activity_series(entities: DataFrame, samples: DataFrame, name: str, tz: str
             .orderBy("sample_id"))
 
 
+def named_activity_series(entities: DataFrame, samples: DataFrame, names: list, tz: str = "UTC") -> DataFrame:
+    """activity_series for several names in one pass: (name, sample_id, dt, active)."""
+    # The chosen side holds at most one registry row per listed name.
+    chosen = F.broadcast(entities.where(F.col("name").isin(*names)).select("entity_id", "name"))
+    return samples.join(chosen, "entity_id").select(
+        "name", "sample_id", local_datetime_ms("ts_ms", tz).alias("dt"),
+        percent("accounts_active", "subscribers").alias("active"))
+
+
 def hourly_activity_by_id(samples: DataFrame, since_s: int | None = None) -> DataFrame:
     """(entity_id, dt_hour, samples, active) for every entity and UTC hour."""
     if since_s is not None:
@@ -217,6 +226,15 @@ WHERE e.name = 'quiet.orchard'
 ORDER BY s.sample_id
 """
 
+NAMED_ACTIVITY_SERIES_SQL = """
+SELECT e.name, s.sample_id,
+       strftime(timezone('America/New_York', to_timestamp(s.ts_ms // 1000)), '%Y-%m-%d %H:%M:%S') AS dt,
+       100.0::DOUBLE * s.accounts_active / nullif(s.subscribers, 0) AS active
+FROM samples s JOIN entities e USING (entity_id)
+WHERE e.name IN ('PixelHarbor', 'quiet.orchard', 'MapleCircuit', 'tinyfalcons', 'UrbanSynth',
+                 '2ndBreakfastClub', 'OrbitChess', 'gardenlore')
+"""
+
 HOURLY_ACTIVITY_SQL = f"""
 SELECT e.name, (s.ts_ms // 3600000) * 3600 AS dt_hour,
        100.0::DOUBLE * {_MEAN_A} / nullif({_MEAN_S}, 0) AS active

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audience_pulse import schemas
+from audience_pulse.functions import utc_day
 from audience_pulse.operators.responses import DEAD_LETTER_OUTCOMES, keep_outcomes
 
 
@@ -60,3 +61,12 @@ def gone_entities(classified: DataFrame, entities: DataFrame) -> DataFrame:
     return stats.join(entities.select("entity_id", "name", "is_active"), "entity_id", "left").select(
         "entity_id", "name", "is_active", "first_gone_response_id", "first_gone_ts_ms",
         "last_ok_ts_ms", "later_responses", "later_ok")
+
+
+def dead_letter_summary(letters: DataFrame) -> DataFrame:
+    """Dead letters per UTC day, outcome and content type: how many, from how
+    many entities, and over which time span; a new body format shows up here
+    as a new (content type, outcome) group."""
+    return letters.groupBy(utc_day("ts_ms").alias("day"), "outcome", "content_type").agg(
+        F.count(F.lit(1)).alias("responses"), F.count_distinct("entity_id").alias("entities"),
+        F.min("ts_ms").alias("first_ts_ms"), F.max("ts_ms").alias("last_ts_ms"))

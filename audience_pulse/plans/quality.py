@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from audience_pulse.operators import analytics, health, registry, responses, samples as sample_ops
 from audience_pulse.operators import suppression, trends
 from audience_pulse.plans.ingest import classify_once
-from audience_pulse.plans.reports import COMPARED_NAMES, REPORT_TZ, _tables
+from audience_pulse.plans.reports import COMPARED_NAMES, REPORT_TZ, open_tables
 from audience_pulse.session import new_work_dir
 from audience_pulse.sources.tables import read_responses, table_path
 
@@ -27,195 +27,202 @@ def classified_log(spark: SparkSession, responses_df: DataFrame, label: str) ->
 # ------------------------------------------------------------- response log
 
 def read_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _tables(spark, tables_dir)
+    open_tables(spark, tables_dir)
     return read_responses(spark, table_path(tables_dir, "responses"))
 
 
 def dedupe_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return responses.dedupe_responses(_tables(spark, tables_dir).responses)
+    return responses.dedupe_responses(open_tables(spark, tables_dir).responses)
 
 
 def classify_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return responses.classify_responses(_tables(spark, tables_dir).responses)
+    return responses.classify_responses(open_tables(spark, tables_dir).responses)
 
 
 def extract_samples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return responses.extract_samples(responses.classify_parsed(responses.dedupe_responses(t.responses)))
 
 
 def field_extraction_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return responses.field_extraction_quality(
         responses.classify_parsed(responses.dedupe_responses(t.responses)))
 
 
 def suppress_after_gone_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return suppression.suppress_after_gone(classified_log(spark, t.responses, "suppress"), t.entities)
 
 
 def gone_entities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     narrow = classify_once(t.responses, new_work_dir(spark, "gone-entities"))
     return suppression.gone_entities(narrow, t.entities)
 
 
+def dead_letter_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    narrow = classify_once(t.responses, new_work_dir(spark, "dead-letter-summary"))
+    return suppression.dead_letter_summary(
+        suppression.dead_letters(suppression.suppress_after_gone(narrow, t.entities)))
+
+
 def outage_windows_job(spark: SparkSession, tables_dir: str, pause_ms: int = 120_000) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return health.outage_windows_of_errors(responses.server_errors(t.responses), pause_ms)
 
 
 def outcome_daily_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.outcome_daily_counts(responses.classify_responses(_tables(spark, tables_dir).responses))
+    return health.outcome_daily_counts(responses.classify_responses(open_tables(spark, tables_dir).responses))
 
 
 def entity_outcome_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.entity_outcome_summary(responses.classify_responses(_tables(spark, tables_dir).responses))
+    return health.entity_outcome_summary(responses.classify_responses(open_tables(spark, tables_dir).responses))
 
 
 def late_responses_job(spark: SparkSession, tables_dir: str, threshold_ms: int = 600_000) -> DataFrame:
-    return health.late_responses(_tables(spark, tables_dir).responses, threshold_ms)
+    return health.late_responses(open_tables(spark, tables_dir).responses, threshold_ms)
 
 
 def poll_share_heavy_hitters_job(spark: SparkSession, tables_dir: str, threshold: float = 0.01) -> DataFrame:
-    return health.poll_share_heavy_hitters(_tables(spark, tables_dir).responses, threshold)
+    return health.poll_share_heavy_hitters(open_tables(spark, tables_dir).responses, threshold)
 
 
 # ------------------------------------------------------------------ registry
 
 def parse_watchlist_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return registry.parse_watchlist(_tables(spark, tables_dir).watchlist)
+    return registry.parse_watchlist(open_tables(spark, tables_dir).watchlist)
 
 
 def register_entities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return registry.register_entities(t.entities, t.watchlist)
 
 
 def watchlist_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return registry.watchlist_diff(t.entities, t.watchlist)
 
 
 def name_case_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return registry.name_case_conflicts(_tables(spark, tables_dir).entities)
+    return registry.name_case_conflicts(open_tables(spark, tables_dir).entities)
 
 
 def poll_queue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return registry.poll_queue(t.entities, t.samples)
 
 
 # -------------------------------------------------------------- sample store
 
 def entity_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return sample_ops.entity_snapshot(t.entities, t.samples)
 
 
 def orphan_samples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return sample_ops.orphan_samples(t.entities, t.samples)
 
 
 def duplicate_samples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sample_ops.duplicate_samples(_tables(spark, tables_dir).samples)
+    return sample_ops.duplicate_samples(open_tables(spark, tables_dir).samples)
 
 
 def dedupe_samples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sample_ops.dedupe_samples(_tables(spark, tables_dir).samples)
+    return sample_ops.dedupe_samples(open_tables(spark, tables_dir).samples)
 
 
 def created_utc_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sample_ops.created_utc_conflicts(_tables(spark, tables_dir).samples)
+    return sample_ops.created_utc_conflicts(open_tables(spark, tables_dir).samples)
 
 
 def sample_gaps_job(spark: SparkSession, tables_dir: str, min_gap_ms: int = 3_600_000) -> DataFrame:
-    return sample_ops.sample_gaps(_tables(spark, tables_dir).samples, min_gap_ms)
+    return sample_ops.sample_gaps(open_tables(spark, tables_dir).samples, min_gap_ms)
 
 
 def collection_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sample_ops.collection_coverage(_tables(spark, tables_dir).samples)
+    return sample_ops.collection_coverage(open_tables(spark, tables_dir).samples)
 
 
 def sample_null_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sample_ops.sample_null_profile(_tables(spark, tables_dir).samples)
+    return sample_ops.sample_null_profile(open_tables(spark, tables_dir).samples)
 
 
 # ------------------------------------------------------------------- trends
 
 def daily_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return trends.daily_rollup(t.entities, t.samples)
 
 
 def daily_activity_rank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return trends.daily_activity_rank(t.entities, t.samples)
 
 
 def rank_movers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return trends.rank_movers(t.entities, t.samples)
 
 
 def subscriber_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return trends.subscriber_growth(t.entities, t.samples)
 
 
 def top_growth_job(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return trends.top_growth(t.entities, t.samples, n)
 
 
 def activity_vs_size_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return trends.activity_vs_size(t.entities, t.samples)
 
 
 def activity_by_hour_of_day_job(spark: SparkSession, tables_dir: str, tz: str = REPORT_TZ) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return trends.activity_by_hour_of_day(t.entities, t.samples, tz)
 
 
 def peak_hour_job(spark: SparkSession, tables_dir: str, tz: str = REPORT_TZ) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return trends.peak_hour(t.entities, t.samples, tz)
 
 
 def weekday_hour_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return trends.weekday_hour_profile(t.entities, t.samples)
 
 
 # ---------------------------------------------------------------- analytics
 
 def activity_percentiles_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return analytics.activity_percentiles_approx(t.entities, t.samples)
 
 
 def distinct_entities_daily_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analytics.distinct_entities_daily_approx(_tables(spark, tables_dir).samples)
+    return analytics.distinct_entities_daily_approx(open_tables(spark, tables_dir).samples)
 
 
 def activity_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return analytics.activity_anomalies(t.entities, t.samples)
 
 
 def activity_similarity_job(spark: SparkSession, tables_dir: str, names: list | None = None) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return analytics.activity_similarity(t.entities, t.samples, names or COMPARED_NAMES)
 
 
 def activity_profile_clusters_job(spark: SparkSession, tables_dir: str, k: int = 6) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return analytics.activity_profile_clusters(t.entities, t.samples, k)
 
 
 def subscriber_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return analytics.subscriber_forecast(t.entities, t.samples)

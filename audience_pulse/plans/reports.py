@@ -20,80 +20,87 @@ COMPARED_NAMES = ["PixelHarbor", "quiet.orchard", "MapleCircuit", "tinyfalcons",
                   "UrbanSynth", "2ndBreakfastClub", "OrbitChess", "gardenlore"]
 
 
-def _tables(spark: SparkSession, tables_dir: str) -> Tables:
+def open_tables(spark: SparkSession, tables_dir: str) -> Tables:
+    """The tables under ``tables_dir``, with the session settings results depend on."""
     apply_required_conf(spark)
     return Tables(spark, tables_dir)
 
 
 def relative_activity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return activity.relative_activity(t.entities, t.samples)
 
 
 def relative_activity_range_report(spark: SparkSession, tables_dir: str,
                                    from_ms: int = RANGE_FROM_MS, to_ms: int = RANGE_TO_MS) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return activity.relative_activity_range(t.entities, t.samples, from_ms, to_ms)
 
 
 def relative_activity_unfuzzed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return activity.relative_activity_unfuzzed(t.entities, t.samples)
 
 
 def sample_activity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return activity.sample_activity(t.entities, t.samples)
 
 
 def activity_series_report(spark: SparkSession, tables_dir: str, name: str = SERIES_NAME,
                            tz: str = REPORT_TZ) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return activity.activity_series(t.entities, t.samples, name, tz)
 
 
 def hourly_activity_report(spark: SparkSession, tables_dir: str,
                            since_s: int | None = HOURLY_SINCE_S) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return activity.hourly_activity(t.entities, t.samples, since_s)
 
 
 def hour_spine_report(spark: SparkSession, tables_dir: str, since_s: int | None = HOURLY_SINCE_S,
                       tz: str = REPORT_TZ) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return activity.hour_spine(t.samples, since_s, tz)
 
 
 def hourly_comparison_report(spark: SparkSession, tables_dir: str, names: list | None = None,
                              since_s: int | None = HOURLY_SINCE_S, tz: str = REPORT_TZ) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return activity.hourly_comparison(t.entities, t.samples, names or COMPARED_NAMES, since_s, tz)
 
 
 def top_entities_by_hour_report(spark: SparkSession, tables_dir: str, n: int = 10,
                                 since_s: int | None = HOURLY_SINCE_S) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return activity.top_entities_by_hour(t.entities, t.samples, n, since_s)
 
 
 def sample_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return status.sample_count(_tables(spark, tables_dir).samples)
+    return status.sample_count(open_tables(spark, tables_dir).samples)
 
 
 def latest_sample_report(spark: SparkSession, tables_dir: str, tz: str = REPORT_TZ) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return status.latest_sample(t.entities, t.samples, tz)
 
 
 def collection_status_report(spark: SparkSession, tables_dir: str, tz: str = REPORT_TZ) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return status.collection_status(t.entities, t.samples, tz)
 
 
 def collector_settings_map_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return status.collector_settings_map(_tables(spark, tables_dir).collector_settings)
+    return status.collector_settings_map(open_tables(spark, tables_dir).collector_settings)
 
 
 def collection_status_document_report(spark: SparkSession, tables_dir: str, tz: str = REPORT_TZ) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     return status.collection_status_document(t.entities, t.samples, tz)
+
+
+def named_activity_series_report(spark: SparkSession, tables_dir: str, names: list | None = None,
+                                 tz: str = REPORT_TZ) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return activity.named_activity_series(t.entities, t.samples, names or COMPARED_NAMES, tz)

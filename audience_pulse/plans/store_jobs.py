@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from audience_pulse import schemas
 from audience_pulse.operators import responses, suppression
 from audience_pulse.plans import ingest
-from audience_pulse.plans.reports import _tables
+from audience_pulse.plans.reports import open_tables
 from audience_pulse.session import new_work_dir
 from audience_pulse.sources.store import VersionedTable
 
 
 def ingest_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch ingest of the landed log; returns the new samples."""
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     work = new_work_dir(spark, "ingest")
     store = ingest.SampleStore.at(spark, f"{work}/samples", base=t.samples)
     result = ingest.ingest(t.responses, t.entities, store, ingest.dead_letter_table(spark, f"{work}/dead_letters"),
@@ -30,7 +30,7 @@ def ingest_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dead_letters_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the dead letters of the landed log as a table keyed by response_id
     and return it."""
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     work = new_work_dir(spark, "dead-letters")
     kept = suppression.suppress_after_gone(ingest.classify_once(t.responses, work), t.entities)
     table = ingest.dead_letter_table(spark, f"{work}/dead_letters")
@@ -41,7 +41,7 @@ def dead_letters_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_samples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the samples newly extracted from the log to the store; returns the store."""
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     work = new_work_dir(spark, "append")
     kept = suppression.suppress_after_gone(ingest.classify_once(t.responses, work), t.entities)
     store = ingest.SampleStore.at(spark, f"{work}/samples", base=t.samples)
@@ -50,7 +50,7 @@ def append_samples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def samples_compaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the sample store into sorted date partitions; returns the new version."""
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     work = new_work_dir(spark, "compaction")
     out = VersionedTable(spark, f"{work}/samples", schemas.SAMPLES)
     return ingest.compact_samples(t.samples, out).select(*schemas.SAMPLE_COLUMNS)
@@ -65,20 +65,20 @@ def _registry_versions(spark: SparkSession, current: DataFrame, label: str) -> V
 
 
 def watchlist_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     table = _registry_versions(spark, t.entities, "watchlist-sync")
     return ingest.sync_registry(t.watchlist, table.read(0), table)
 
 
 def deactivate_gone_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     table = _registry_versions(spark, t.entities, "deactivate")
     narrow = ingest.classify_once(t.responses, new_work_dir(spark, "deactivate-log"))
     return ingest.deactivate_registry(narrow, table.read(0), table)
 
 
 def registry_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     table = _registry_versions(spark, t.entities, "registry-refresh")
     narrow = ingest.classify_once(t.responses, new_work_dir(spark, "refresh-log"))
     return ingest.refresh_registry(t.watchlist, narrow, table.read(0), table)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from audience_pulse.operators import responses
-from audience_pulse.plans.reports import REPORT_TZ, _tables
+from audience_pulse.plans.reports import REPORT_TZ, open_tables
 from audience_pulse.session import new_work_dir
 from audience_pulse.sources.tables import read_responses, read_samples_stream, table_path
 from audience_pulse.streaming import jobs
@@ -28,7 +28,7 @@ def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_activity_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     work = new_work_dir(spark, "hourly-stream")
     out = jobs.hourly_activity_table(spark, f"{work}/out")
     _run(jobs.hourly_activity_stream(_samples(spark, tables_dir), t.entities, out, f"{work}/checkpoint"))
@@ -36,7 +36,7 @@ def hourly_activity_stream_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def trending_entities_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     work = new_work_dir(spark, "trending-stream")
     out = jobs.trending_table(spark, f"{work}/out")
     _run(jobs.trending_entities_stream(_samples(spark, tables_dir), t.entities, out, f"{work}/checkpoint"))
@@ -44,7 +44,7 @@ def trending_entities_stream_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def relative_activity_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     work = new_work_dir(spark, "relative-stream")
     out = jobs.relative_activity_table(spark, f"{work}/out")
     _run(jobs.relative_activity_stream(_samples(spark, tables_dir), t.entities, out, f"{work}/checkpoint"))
@@ -52,7 +52,7 @@ def relative_activity_stream_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def collection_status_stream_job(spark: SparkSession, tables_dir: str, tz: str = REPORT_TZ) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     work = new_work_dir(spark, "status-stream")
     out = jobs.collection_status_table(spark, f"{work}/out")
     _run(jobs.collection_status_stream(_samples(spark, tables_dir), t.entities, out, f"{work}/checkpoint"))
@@ -60,7 +60,7 @@ def collection_status_stream_job(spark: SparkSession, tables_dir: str, tz: str =
 
 
 def entity_snapshot_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _tables(spark, tables_dir)
+    open_tables(spark, tables_dir)
     work = new_work_dir(spark, "snapshot-stream")
     out = jobs.entity_snapshot_table(spark, f"{work}/out")
     _run(jobs.entity_snapshot_upsert(_samples(spark, tables_dir), out, f"{work}/checkpoint"))
@@ -69,7 +69,7 @@ def entity_snapshot_upsert_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def suppress_after_gone_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _tables(spark, tables_dir)
+    open_tables(spark, tables_dir)
     work = new_work_dir(spark, "suppress-stream")
     out = jobs.suppressed_table(spark, f"{work}/out")
     stream = read_responses(spark, table_path(tables_dir, "responses"), streaming=True)
@@ -79,7 +79,7 @@ def suppress_after_gone_stream_job(spark: SparkSession, tables_dir: str) -> Data
 
 
 def outage_windows_stream_job(spark: SparkSession, tables_dir: str, pause_ms: int = 120_000) -> DataFrame:
-    _tables(spark, tables_dir)
+    open_tables(spark, tables_dir)
     work = new_work_dir(spark, "outage-stream")
     out = jobs.outage_events_table(spark, f"{work}/out")
     stream = read_responses(spark, table_path(tables_dir, "responses"), streaming=True)
@@ -88,7 +88,7 @@ def outage_windows_stream_job(spark: SparkSession, tables_dir: str, pause_ms: in
 
 
 def ingest_responses_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
+    t = open_tables(spark, tables_dir)
     work = new_work_dir(spark, "ingest-stream")
     ingest = jobs.IngestStream(spark, f"{work}/store", t.entities, base_samples=t.samples)
     stream = read_responses(spark, table_path(tables_dir, "responses"), streaming=True)

@@ -131,3 +131,9 @@ def test_status_document(hand):
                                                       "accounts_active": 40, "subscribers": 200}}
     empty = json.loads(status.collection_status_document(entities, samples.where("false")).first()[0])
     assert empty == {"total_records": 0, "last_check": None}
+
+
+def test_named_series_matches_sql(spark, data_root):
+    from audience_pulse.operators.activity import NAMED_ACTIVITY_SERIES_SQL
+    base = f"{data_root}/sf0.01"
+    assert_same(R.named_activity_series_report(spark, base), base, NAMED_ACTIVITY_SERIES_SQL)

@@ -202,3 +202,13 @@ def test_gone_entities_match_brute_force(logs):
     got = {r.entity_id: tuple(r) for r in suppression.gone_entities(RS.classify_responses(t.responses),
                                                                      t.entities).collect()}
     assert got == want
+
+
+def test_dead_letter_summary_adds_up(logs, spark):
+    base, t, by_id = logs
+    letters = suppression.dead_letters(suppression.suppress_after_gone(RS.classify_responses(t.responses),
+                                                                       t.entities))
+    summary = suppression.dead_letter_summary(letters).collect()
+    assert sum(r.responses for r in summary) == letters.count()
+    assert {(r.outcome, r.content_type) for r in summary} == {
+        (r.outcome, r.content_type) for r in letters.select("outcome", "content_type").collect()}
