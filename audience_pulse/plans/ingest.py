@@ -59,10 +59,16 @@ def registry_table(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def new_rows(rows: DataFrame, existing: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is not stored yet, matched on (key, date) so that only
-    the dates present in ``rows`` are read from a date-partitioned store."""
+    """Rows whose key is not stored yet, matched on (key, date).
+
+    The distinct dates of ``rows`` (a calendar range, so a short list) are
+    collected first and the stored side is filtered to them, which a
+    date-partitioned store turns into partition pruning: a micro-batch reads
+    only the days it touches.  Copies of one response share ts_ms, hence date.
+    """
     dated = rows.withColumn("date", utc_day("ts_ms"))
-    old = existing.select(F.col(key), F.col("date"))
+    days = [r[0] for r in dated.select("date").distinct().collect()]
+    old = existing.where(F.col("date").isin(*days)).select(F.col(key), F.col("date"))
     return dated.join(old, [key, "date"], "left_anti")
 
 

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from audience_pulse import schemas
-from audience_pulse.functions import percent, ts_of_epoch_ms
+from audience_pulse.functions import percent, ts_of_epoch_ms, utc_day
 from audience_pulse.operators import health, responses, samples as sample_ops, status
 from audience_pulse.plans import ingest as batch_ingest
 from audience_pulse.sources.store import ChangelogTable, SegmentedTable, VersionedTable
@@ -272,7 +272,10 @@ class IngestStream:
 
     Layout under ``root``: ``registry`` (version 0 is the registry at first
     start; micro-batch ``b`` writes version ``b + 1``), ``samples`` and
-    ``dead_letters`` (segment ``b`` per micro-batch) and ``work``.
+    ``dead_letters`` (segment ``b + 1`` per micro-batch) and ``work``.  At
+    first start the existing sample table, if given, is copied once into the
+    store as segment 0, partitioned by date, so that each micro-batch checks
+    only the days it touches.
     """
 
     def __init__(self, spark: SparkSession, root: str, initial_entities: DataFrame,
@@ -280,19 +283,24 @@ class IngestStream:
         self.spark = spark
         self.root = root.rstrip("/")
         self.registry = batch_ingest.registry_table(spark, f"{self.root}/registry")
-        self.store = batch_ingest.SampleStore.at(spark, f"{self.root}/samples", base=base_samples)
+        self.store = batch_ingest.SampleStore.at(spark, f"{self.root}/samples")
         self.dead = batch_ingest.dead_letter_table(spark, f"{self.root}/dead_letters")
         if self.registry.latest() is None:
             self.registry.write(initial_entities, 0)
+        if base_samples is not None and 0 not in self.store.segments.committed():
+            dated = base_samples.select(*schemas.SAMPLE_COLUMNS).withColumn("date", utc_day("ts_ms"))
+            self.store.segments.append(dated.repartition("date"), 0)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         entities = self.registry.read(self.registry.latest_at_most(batch_id))
         batch_ingest.ingest(batch, entities, self.store, self.dead, self.registry,
-                            f"{self.root}/work/batch={batch_id}", segment=batch_id,
+                            f"{self.root}/work/batch={batch_id}", segment=batch_id + 1,
                             registry_version=batch_id + 1)
 
     def start(self, responses_stream: DataFrame, checkpoint: str, **trigger) -> StreamingQuery:
         return start(responses_stream, "append", checkpoint, self.process, **trigger)
 
     def appended_samples(self) -> DataFrame:
-        return self.store.segments.read()
+        """Samples added by the stream (segment 0, the starting table, excluded)."""
+        added = [i for i in self.store.segments.committed() if i > 0]
+        return self.store.segments.read(added)
