@@ -58,3 +58,24 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
                                               [samples.ts_ms, samples.sample_id], "pos", parts).collect()),
         ))
     assert results[0] == results[1]
+
+
+def test_wide_hourly_unpivots_to_long_form(spark, data_root):
+    from audience_pulse.plans.reports import COMPARED_NAMES
+    t = Tables(spark, f"{data_root}/sf0.01")
+    wide = activity.hourly_comparison(t.entities, t.samples, COMPARED_NAMES, None, "UTC").collect()
+    cells = {(n, r["dt_hour"]): r[n] for r in wide for n in COMPARED_NAMES if r[n] is not None}
+    long = {(r.name, r.dt_hour): r.active
+            for r in activity.hourly_activity(t.entities, t.samples).where(
+                activity.F.col("name").isin(*COMPARED_NAMES)).collect() if r.active is not None}
+    assert cells == long
+    spine = {r.dt_hour for r in activity.hour_spine(t.samples).collect()}
+    assert {r["dt_hour"] for r in wide} == spine
+
+
+def test_activity_range_law(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        t = Tables(spark, f"{data_root}/{scale}")
+        for r in activity.relative_activity(t.entities, t.samples).collect():
+            if r.active is not None:
+                assert r.active_min <= r.active + 1e-9 and r.active <= r.active_max + 1e-9

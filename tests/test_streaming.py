@@ -143,3 +143,38 @@ def test_ingest_stream_equals_batch(spark, data_root, tables, tmp_path):
     ingest.process(read_responses(spark, str(staging / last_file)), last)
     assert _rows(ingest.appended_samples()) == _rows(batch.samples)
     assert _rows(ingest.registry.read()) == _rows(batch.registry)
+
+
+def test_rows_beyond_the_lateness_allowance_are_dropped(spark, tables, tmp_path):
+    incoming = tmp_path / "in"
+    incoming.mkdir()
+    base = 1760000000000
+    entity = tables.entities.first().entity_id
+
+    def write(name, rows):
+        table = pa.Table.from_pylist([dict(zip(schemas.SAMPLE_COLUMNS, r)) for r in rows],
+                                     schema=pa.schema([("sample_id", pa.int64()), ("entity_id", pa.int64()),
+                                                       ("ts_ms", pa.int64()), ("subscribers", pa.int64()),
+                                                       ("accounts_active", pa.int64()), ("public_traffic", pa.bool_()),
+                                                       ("created_utc", pa.int64()), ("quarantine", pa.bool_()),
+                                                       ("accounts_active_is_fuzzed", pa.bool_())]))
+        pq.write_table(table, str(incoming / name))
+
+    out = J.hourly_activity_table(spark, str(tmp_path / "out"))
+
+    def run():
+        q = J.hourly_activity_stream(read_samples_stream(spark, str(incoming), 1), tables.entities, out,
+                                     str(tmp_path / "ck"), lateness="1 hour")
+        q.awaitTermination()
+
+    write("a.parquet", [(1, entity, base, 100, 10, None, None, None, None),
+                        (2, entity, base + 5 * 3600000, 100, 20, None, None, None, None)])
+    run()
+    write("b.parquet", [(3, entity, base + 5 * 3600000 + 1, 100, 40, None, None, None, None)])
+    run()
+    write("c.parquet", [(4, entity, base + 60000, 100, 90, None, None, None, None)])
+    run()
+    got = {r.dt_hour: r.active for r in J.hourly_activity_view(out).collect()}
+    first_hour = (base // 3600000) * 3600
+    assert got[first_hour] == pytest.approx(10.0)
+    assert got[first_hour + 5 * 3600] == pytest.approx(30.0)
