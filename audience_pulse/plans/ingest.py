@@ -5,9 +5,10 @@ Ingest routes every landed response once:
     read log -> classify and extract (one parse, map-only) -> collapse copies
     -> suppress after 'not found' -> new samples | dead letters | registry
 
-The classified log is written once to the job's work folder, so its three
-consumers read a narrow table instead of parsing the log three times, and a
-lost executor costs a re-read, not a re-parse.  New samples and dead letters
+The classified log is written once to the job's work folder, and so is the
+part of it that survives suppression, so the consumers read narrow tables
+instead of parsing the log or re-running the suppression join, and a lost
+executor costs a re-read, not a re-parse.  New samples and dead letters
 are anti-joined on (id, date) against what is already stored; the stores are
 partitioned by date, so the existing side is pruned to the dates in the batch.
 The registry is written last: if a run stops before that, rerunning it reads
@@ -58,7 +59,7 @@ def registry_table(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, root, schemas.ENTITIES)
 
 
-def new_rows(rows: DataFrame, existing: DataFrame, key: str) -> DataFrame:
+def new_rows(rows: DataFrame, existing: DataFrame, key: str, prune: bool = True) -> DataFrame:
     """Rows whose key is not stored yet, matched on (key, date).
 
     The distinct dates of ``rows`` (a calendar range, so a short list) are
@@ -67,8 +68,10 @@ def new_rows(rows: DataFrame, existing: DataFrame, key: str) -> DataFrame:
     only the days it touches.  Copies of one response share ts_ms, hence date.
     """
     dated = rows.withColumn("date", utc_day("ts_ms"))
-    days = [r[0] for r in dated.select("date").distinct().collect()]
-    old = existing.where(F.col("date").isin(*days)).select(F.col(key), F.col("date"))
+    old = existing.select(F.col(key), F.col("date"))
+    if prune:
+        days = [r[0] for r in dated.select("date").distinct().collect()]
+        old = old.where(F.col("date").isin(*days))
     return dated.join(old, [key, "date"], "left_anti")
 
 
@@ -106,14 +109,19 @@ def ingest(responses_df: DataFrame, entities: DataFrame, store: SampleStore, dea
     with the same numbers compares only against what was stored before them,
     so it rewrites the same rows.
     """
+    spark = responses_df.sparkSession
     classified = classify_once(responses_df, work_dir)
-    kept = suppression.suppress_after_gone(classified, entities)
+    kept_path = f"{work_dir}/kept"
+    suppression.suppress_after_gone(classified, entities).write.mode("overwrite").parquet(kept_path)
+    kept = spark.read.parquet(kept_path)
     seg = store.segments.next_segment() if segment is None else segment
-    fresh = new_rows(ok_samples(kept), store.read(with_date=True, below=seg), "sample_id")
+    stored = [i for i in store.segments.committed() if i < seg]
+    fresh = new_rows(ok_samples(kept), store.read(with_date=True, below=seg), "sample_id", prune=bool(stored))
     store.segments.append(fresh, seg)
     letters = kept.where(F.col("outcome").isin(*responses.DEAD_LETTER_OUTCOMES)).select(*schemas.CLASSIFIED_COLUMNS)
     earlier = [i for i in dead.committed() if i < seg]
-    fresh_letters = new_rows(letters, dead.read(earlier, keep_partition_columns=True), "response_id")
+    fresh_letters = new_rows(letters, dead.read(earlier, keep_partition_columns=True), "response_id",
+                             prune=bool(earlier))
     dead.append(fresh_letters, seg)
     updated = registry.deactivate_gone(entities, classified)
     version = registry_out.write(updated, registry_version)
@@ -123,7 +131,8 @@ def ingest(responses_df: DataFrame, entities: DataFrame, store: SampleStore, dea
 def append_samples(new_samples: DataFrame, store: SampleStore, segment: int | None = None) -> DataFrame:
     """Append samples whose id is not stored yet as one committed segment;
     returns the whole store after the append.  No deduplication by value."""
-    fresh = new_rows(new_samples.select(*schemas.SAMPLE_COLUMNS), store.read(with_date=True), "sample_id")
+    fresh = new_rows(new_samples.select(*schemas.SAMPLE_COLUMNS), store.read(with_date=True), "sample_id",
+                     prune=bool(store.segments.committed()))
     store.segments.append(fresh, segment)
     return store.read()
 

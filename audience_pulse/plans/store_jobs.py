@@ -34,7 +34,8 @@ def dead_letters_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "dead-letters")
     kept = suppression.suppress_after_gone(ingest.classify_once(t.responses, work), t.entities)
     table = ingest.dead_letter_table(spark, f"{work}/dead_letters")
-    fresh = ingest.new_rows(suppression.dead_letters(kept), table.read(keep_partition_columns=True), "response_id")
+    fresh = ingest.new_rows(suppression.dead_letters(kept), table.read(keep_partition_columns=True), "response_id",
+                            prune=bool(table.committed()))
     seg = table.append(fresh)
     return table.read([seg])
 
