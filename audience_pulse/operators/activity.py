@@ -189,7 +189,7 @@ def top_entities_by_hour(entities: DataFrame, samples: DataFrame, n: int = 10,
     return hourly.join(ids, "entity_id").select("rank", "name", "dt_hour", "active")
 
 
-# Reference SQL (DuckDB) for the tests; views are named after the tables.
+# The same results as DuckDB SQL over views named after the tables, used by the tests.
 _MEAN_S = "(sum(s.subscribers)::DOUBLE / count(s.subscribers))"
 _MEAN_A = "(sum(s.accounts_active)::DOUBLE / count(s.accounts_active))"
 

@@ -178,7 +178,7 @@ def narrow_classified(responses: DataFrame) -> DataFrame:
         *measured_fields(F.col(PARSED)))
 
 
-# Reference SQL (DuckDB) for the tests.  DuckDB's JSON reader differs from
+# DuckDB SQL for the tests.  DuckDB's JSON reader differs from
 # RFC 8259 in places, so these hold only for bodies that both engines read alike.
 DEDUPE_RESPONSES_SQL = """
 SELECT DISTINCT response_id, entity_id, ts_ms, status, content_type, body FROM responses

@@ -1,4 +1,4 @@
-"""Reports against their reference SQL, plus hand-worked cases."""
+"""Reports against SQL that states their results, plus hand-worked cases."""
 
 import pytest
 from pyspark.sql import functions as F

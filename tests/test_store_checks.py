@@ -1,4 +1,4 @@
-"""Sample-store checks and trend reports against their reference SQL."""
+"""Sample-store checks and trend reports against SQL that states their results."""
 
 import pytest
 
