@@ -93,8 +93,9 @@ def test_similarity_matches_pandas(frames):
             assert math.isclose(r.corr, both[r.name_a].corr(both[r.name_b]), abs_tol=1e-9)
 
 
-def test_clusters_are_a_fixed_point(spark, data_root):
-    t = Tables(spark, f"{data_root}/sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_clusters_are_a_fixed_point(spark, data_root, scale):
+    t = Tables(spark, f"{data_root}/{scale}")
     profiles = A.activity_profiles(t.entities, t.samples).toPandas().set_index("name")
     got = A.activity_profile_clusters(t.entities, t.samples, 6).toPandas().set_index("name")
     assert set(got.index) == set(profiles.index)
@@ -109,8 +110,9 @@ def test_clusters_are_a_fixed_point(spark, data_root):
     assert np.allclose(dist[np.arange(len(labels)), labels], got["distance"].to_numpy())
 
 
-def test_forecast_beats_last_value(spark, data_root):
-    t = Tables(spark, f"{data_root}/sf0.1")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_forecast_beats_last_value(spark, data_root, scale):
+    t = Tables(spark, f"{data_root}/{scale}")
     got = A.subscriber_forecast(t.entities, t.samples).toPandas()
     assert len(got) > 0
     samples = t.samples.toPandas().merge(t.entities.toPandas(), on="entity_id")
