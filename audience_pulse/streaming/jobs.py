@@ -72,13 +72,20 @@ HOURLY_CHANGES = T.StructType([T.StructField("name", T.StringType()), T.StructFi
 
 
 def hourly_activity_stream(samples: DataFrame, entities: DataFrame, out: ChangelogTable, checkpoint: str,
-                           lateness: str = "12 hours", **trigger) -> StreamingQuery:
-    """Per-entity hourly sums kept current in one-hour tumbling windows."""
+                           lateness: str = "12 hours", final_only: bool = False, **trigger) -> StreamingQuery:
+    """Per-entity hourly sums in one-hour tumbling windows.
+
+    By default every changed hour is written each micro-batch (all hours kept
+    current).  With ``final_only`` an hour is written once, when the watermark
+    passes its end and it can no longer change; hours still open when a run
+    stops are written by a later run.
+    """
     joined = _event_time(samples, lateness).join(entities.select("entity_id", "name"), "entity_id")
     agg = joined.groupBy(F.window(EVENT_TIME, "1 hour"), "name").agg(*_sums())
     rows = agg.select("name", F.unix_seconds(F.col("window.start")).alias("dt_hour"),
                       "sum_subscribers", "n_subscribers", "sum_active", "n_active")
-    return start(rows, "update", checkpoint, lambda df, bid: out.write_batch(df, bid), **trigger)
+    mode = "append" if final_only else "update"
+    return start(rows, mode, checkpoint, lambda df, bid: out.write_batch(df, bid), **trigger)
 
 
 def hourly_activity_table(spark: SparkSession, root: str) -> ChangelogTable:
@@ -96,14 +103,16 @@ TRENDING_CHANGES = T.StructType([T.StructField("name", T.StringType()), T.Struct
 
 
 def trending_entities_stream(samples: DataFrame, entities: DataFrame, out: ChangelogTable, checkpoint: str,
-                             lateness: str = "12 hours", **trigger) -> StreamingQuery:
-    """Relative activity over 24-hour windows starting every hour."""
+                             lateness: str = "12 hours", final_only: bool = False, **trigger) -> StreamingQuery:
+    """Relative activity over 24-hour windows starting every hour; with
+    ``final_only`` each window is written once, after it has closed."""
     joined = _event_time(samples, lateness).join(entities.select("entity_id", "name"), "entity_id")
     agg = joined.groupBy(F.window(EVENT_TIME, "24 hours", "1 hour"), "name").agg(
         F.count(F.lit(1)).alias("samples"), *_sums())
     rows = agg.select("name", F.unix_seconds(F.col("window.start")).alias("window_start"), "samples",
                       "sum_subscribers", "n_subscribers", "sum_active", "n_active")
-    return start(rows, "update", checkpoint, lambda df, bid: out.write_batch(df, bid), **trigger)
+    mode = "append" if final_only else "update"
+    return start(rows, mode, checkpoint, lambda df, bid: out.write_batch(df, bid), **trigger)
 
 
 def trending_table(spark: SparkSession, root: str) -> ChangelogTable:

@@ -178,3 +178,18 @@ def test_rows_beyond_the_lateness_allowance_are_dropped(spark, tables, tmp_path)
     first_hour = (base // 3600000) * 3600
     assert got[first_hour] == pytest.approx(10.0)
     assert got[first_hour + 5 * 3600] == pytest.approx(30.0)
+
+
+def test_final_only_hours_are_closed_and_exact(spark, data_root, tables, tmp_path):
+    incoming, staging = _feed(tmp_path, data_root, "samples", "ts_ms", parts=4)
+    out = J.hourly_activity_table(spark, str(tmp_path / "final"))
+    _run_twice(lambda: J.hourly_activity_stream(read_samples_stream(spark, str(incoming), 1), tables.entities, out,
+                                                str(tmp_path / "ck"), final_only=True), staging, incoming)
+    got = {(r.name, r.dt_hour): r.active for r in J.hourly_activity_view(out).collect()}
+    batch = {(r.name, r.dt_hour): r.active for r in activity.hourly_activity(tables.entities, tables.samples).collect()}
+    last_hour = max(h for _, h in batch)
+    assert got and set(got) <= set(batch)
+    for key, value in got.items():
+        assert value == pytest.approx(batch[key]) if value is not None else batch[key] is None
+    missing = set(batch) - set(got)
+    assert all(h > last_hour - 13 * 3600 for _, h in missing)
