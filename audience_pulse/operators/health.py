@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from audience_pulse import schemas
 from audience_pulse.functions import utc_day
 from audience_pulse.operators.responses import keep_outcomes
+from audience_pulse.operators.samples import consecutive_pairs
 from audience_pulse.operators.sequence import gap_sessions, max_before
 from audience_pulse.session import checkpoint_dir
 
@@ -65,6 +66,20 @@ def late_responses(responses: DataFrame, threshold_ms: int = 600_000,
         "response_id", "entity_id", "ts_ms", "high_ms", "lateness_ms")
 
 
+def poll_intervals(responses: DataFrame, long_ms: int = 3_600_000) -> DataFrame:
+    """Per entity, the time between consecutive distinct responses (by ts_ms,
+    ties by response_id): count, shortest, approximate median, longest, and how
+    many exceed ``long_ms``; shows whether the polling order reaches every
+    entity regularly."""
+    distinct = responses.select("response_id", "entity_id", "ts_ms").dropDuplicates(["response_id"])
+    pairs = consecutive_pairs(distinct, id_col="response_id")
+    gap = F.col("ts_ms") - F.col("prev_ts_ms")
+    return pairs.groupBy("entity_id").agg(
+        F.count(F.lit(1)).alias("intervals"), F.min(gap).alias("min_ms"),
+        F.percentile_approx(gap, 0.5, 10_000).alias("median_ms"), F.max(gap).alias("max_ms"),
+        F.count(F.when(gap > F.lit(long_ms), F.lit(1))).alias("long_intervals"))
+
+
 def poll_share_heavy_hitters(responses: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Entities with at least ``threshold`` of all distinct responses.
 

@@ -60,15 +60,19 @@ def created_utc_conflicts(samples: DataFrame) -> DataFrame:
     return per_entity.where(F.col("distinct_values") >= F.lit(2))
 
 
-def consecutive_pairs(samples: DataFrame, bucket_ms: int = MS_PER_HOUR) -> DataFrame:
-    """Each sample with the one before it in its entity's (ts_ms, sample_id) order.
+def consecutive_pairs(samples: DataFrame, bucket_ms: int = MS_PER_HOUR, id_col: str = "sample_id") -> DataFrame:
+    """Each row with the one before it in its entity's (ts_ms, id) order.
+
+    Output columns are named for samples (``prev_sample_id``, ``sample_id``)
+    whatever ``id_col`` is.
 
     Rows are ordered within (entity, time bucket), so a hot entity spreads over
     many tasks; the first row of each bucket is linked to the last row of the
     entity's previous non-empty bucket through a table of one row per
     (entity, bucket).
     """
-    s = samples.select("entity_id", "ts_ms", "sample_id").withColumn("_b", floor_div("ts_ms", bucket_ms))
+    s = samples.select("entity_id", "ts_ms", F.col(id_col).alias("sample_id")).withColumn(
+        "_b", floor_div("ts_ms", bucket_ms))
     w = Window.partitionBy("entity_id", "_b").orderBy("ts_ms", "sample_id")
     inner = (s.withColumn("prev_ts_ms", F.lag("ts_ms").over(w))
              .withColumn("prev_sample_id", F.lag("sample_id").over(w))
@@ -132,6 +136,27 @@ def latest_per_entity(samples: DataFrame) -> DataFrame:
     return agg.select("entity_id", *[F.col(f"s.{c}").alias(c) for c in cols])
 
 
+def audience_milestones(entities: DataFrame, samples: DataFrame) -> DataFrame:
+    """For each registered entity and power of ten 10^level (level 0 and up),
+    the first sample (by time, ties by id) whose audience reached it.
+
+    Each sample contributes one row per level it reaches (at most 19 for a
+    BIGINT audience); the first one per (entity, level) is a grouped minimum,
+    combined map-side.
+    """
+    measured = samples.where(F.col("subscribers") >= F.lit(1))
+    top = F.floor(F.log10(F.col("subscribers").cast("double"))).cast("int")
+    levels = measured.select("entity_id", "ts_ms", "sample_id", "subscribers",
+                             F.explode(F.sequence(F.lit(0), top)).alias("level"))
+    # log10 of a double can land just below an exact power of ten; keep only true crossings.
+    levels = levels.where(F.col("subscribers") >= F.pow(F.lit(10), F.col("level")).cast("bigint"))
+    first = levels.groupBy("entity_id", "level").agg(
+        F.min(F.struct("ts_ms", "sample_id", "subscribers")).alias("f"))
+    return first.join(entities.select("entity_id", "name"), "entity_id").select(
+        "name", "level", F.col("f.ts_ms").alias("first_ts_ms"), F.col("f.sample_id").alias("first_sample_id"),
+        F.col("f.subscribers").alias("subscribers"))
+
+
 ORPHAN_SAMPLES_SQL = """
 SELECT entity_id, count(*) AS samples, min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms,
        min(sample_id) AS first_sample_id, max(sample_id) AS last_sample_id

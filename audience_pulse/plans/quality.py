@@ -85,6 +85,15 @@ def late_responses_job(spark: SparkSession, tables_dir: str, threshold_ms: int =
     return health.late_responses(open_tables(spark, tables_dir).responses, threshold_ms)
 
 
+def poll_intervals_job(spark: SparkSession, tables_dir: str, long_ms: int = 3_600_000) -> DataFrame:
+    return health.poll_intervals(open_tables(spark, tables_dir).responses, long_ms)
+
+
+def audience_milestones_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = open_tables(spark, tables_dir)
+    return sample_ops.audience_milestones(t.entities, t.samples)
+
+
 def poll_share_heavy_hitters_job(spark: SparkSession, tables_dir: str, threshold: float = 0.01) -> DataFrame:
     return health.poll_share_heavy_hitters(open_tables(spark, tables_dir).responses, threshold)
 

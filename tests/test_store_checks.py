@@ -49,3 +49,36 @@ def test_gaps_do_not_depend_on_bucket_size(spark, sf001):
     day = {tuple(r) for r in S.consecutive_pairs(samples, 86_400_000).collect()}
     assert hour == minute == day
     assert len(hour) == samples.count() - samples.select("entity_id").distinct().count()
+
+
+def test_audience_milestones_match_pandas(spark, data_root):
+    from audience_pulse.sources.tables import Tables
+    t = Tables(spark, f"{data_root}/odd")
+    pdf = t.samples.toPandas().merge(t.entities.toPandas(), on="entity_id")
+    pdf = pdf[pdf["subscribers"].notna() & (pdf["subscribers"] >= 1)].sort_values(["ts_ms", "sample_id"])
+    want = {}
+    for r in pdf.itertuples():
+        level = 0
+        while 10 ** level <= r.subscribers:
+            want.setdefault((r.name, level), (int(r.ts_ms), int(r.sample_id), int(r.subscribers)))
+            level += 1
+    got = {(r.name, r.level): (r.first_ts_ms, r.first_sample_id, r.subscribers)
+           for r in S.audience_milestones(t.entities, t.samples).collect()}
+    assert got == want
+
+
+def test_poll_intervals_match_pandas(spark, data_root):
+    from audience_pulse.operators import health
+    from audience_pulse.sources.tables import Tables
+    t = Tables(spark, f"{data_root}/sf0.01")
+    pdf = t.responses.select("response_id", "entity_id", "ts_ms").dropDuplicates(["response_id"]).toPandas()
+    pdf = pdf.sort_values(["entity_id", "ts_ms", "response_id"])
+    pdf["gap"] = pdf.groupby("entity_id")["ts_ms"].diff()
+    gaps = pdf.dropna(subset=["gap"])
+    got = {r.entity_id: r for r in health.poll_intervals(t.responses).collect()}
+    assert set(got) == set(gaps["entity_id"])
+    for e, g in gaps.groupby("entity_id")["gap"]:
+        r = got[e]
+        assert (r.intervals, r.min_ms, r.max_ms, r.long_intervals) == (len(g), g.min(), g.max(), (g > 3600000).sum())
+        xs = sorted(g)
+        assert sum(x < r.median_ms for x in xs) <= 0.51 * len(xs) and sum(x <= r.median_ms for x in xs) >= 0.49 * len(xs)
