@@ -34,8 +34,13 @@ def _feed(tmp_path, data_root, name, key, parts=4, scale="sf0.01"):
 
 
 def _deliver(staging, incoming, names):
+    """Copy files in order with strictly increasing modification times, since
+    the file source takes the oldest files first and each entity's rows must
+    arrive in id order."""
     for n in names:
         shutil.copy(staging / n, incoming / n)
+        stamp = 1_700_000_000 + int(n.split("-")[1].split(".")[0])
+        os.utime(incoming / n, (stamp, stamp))
 
 
 def _run_twice(start_query, staging, incoming):
