@@ -15,6 +15,7 @@ safe.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,12 +41,16 @@ def value_blocks(df: DataFrame, lead: str, num_blocks: int | None = None,
         probs = [i / n for i in range(1, n)]
         source = (bounds_from if bounds_from is not None else df).select(lead)
         found = source.approxQuantile(lead, probs, 1.0 / (4 * n))
-        bounds = sorted({b for b in found if b is not None and b == b})
-    x = F.col(lead).cast("double")
-    block = F.lit(0)
-    for b in bounds:
-        block = block + (x > F.lit(float(b))).cast("int")
-    return df.withColumn(BLOCK, F.when(F.col(lead).isNull(), F.lit(-1)).otherwise(block))
+        bounds = sorted({float(b) for b in found if b is not None and b == b})
+    # A binary search over the bounds (Bucketizer) rather than one comparison
+    # per bound, so thousands of blocks stay cheap per row.
+    if not bounds:
+        return df.withColumn(BLOCK, F.when(F.col(lead).isNull(), F.lit(-1)).otherwise(F.lit(0)))
+    splits = [float("-inf"), *bounds, float("inf")]
+    keyed = df.withColumn("_lead", F.col(lead).cast("double"))
+    blocked = Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket", handleInvalid="keep").transform(keyed)
+    block = F.when(F.col(lead).isNull(), F.lit(-1)).otherwise(F.col("_bucket").cast("int"))
+    return blocked.withColumn(BLOCK, block).drop("_lead", "_bucket")
 
 
 def _before_in_block_order(per_block: DataFrame, value: str, name: str, how: str) -> DataFrame:
