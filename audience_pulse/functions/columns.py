@@ -88,14 +88,18 @@ def percent(num, den) -> Column:
     return F.try_divide(F.lit(100.0) * _c(num), _c(den).cast("double"))
 
 
-def mean(col) -> Column:
-    """Mean of the non-NULL values, as exact BIGINT sum over count.
+def exact_sum(col) -> Column:
+    """Exact sum of a BIGINT column as DECIMAL(30,0): no overflow even when one
+    group holds hundreds of billions of large values, and the same result
+    however rows are split across partitions."""
+    return F.sum(_c(col).cast("decimal(20,0)"))
 
-    Summing exactly (instead of in floating point) makes the result independent
-    of how rows are split across partitions.
-    """
+
+def mean(col) -> Column:
+    """Mean of the non-NULL values: the exact sum, converted to DOUBLE once,
+    over the count."""
     c = _c(col)
-    return F.try_divide(F.sum(c), F.count(c))
+    return F.try_divide(exact_sum(c).cast("double"), F.count(c))
 
 
 def strip_blank(col) -> Column:

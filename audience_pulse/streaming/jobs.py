@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from audience_pulse import schemas
-from audience_pulse.functions import percent, ts_of_epoch_ms, utc_day
+from audience_pulse.functions import exact_sum, percent, ts_of_epoch_ms, utc_day
 from audience_pulse.operators import health, responses, samples as sample_ops, status
 from audience_pulse.plans import ingest as batch_ingest
 from audience_pulse.sources.store import ChangelogTable, SegmentedTable, VersionedTable
@@ -53,17 +53,20 @@ def _event_time(df: DataFrame, lateness: str) -> DataFrame:
 
 
 def _sums() -> list:
-    return [F.sum("subscribers").alias("sum_subscribers"), F.count("subscribers").alias("n_subscribers"),
-            F.sum("accounts_active").alias("sum_active"), F.count("accounts_active").alias("n_active")]
+    return [exact_sum("subscribers").alias("sum_subscribers"), F.count("subscribers").alias("n_subscribers"),
+            exact_sum("accounts_active").alias("sum_active"), F.count("accounts_active").alias("n_active")]
+
+
+def _mean_of(total: str, n: str) -> F.Column:
+    return F.try_divide(F.col(total).cast("double"), F.col(n))
 
 
 def _active_from_sums() -> F.Column:
-    return percent(F.try_divide(F.col("sum_active"), F.col("n_active")),
-                   F.try_divide(F.col("sum_subscribers"), F.col("n_subscribers")))
+    return percent(_mean_of("sum_active", "n_active"), _mean_of("sum_subscribers", "n_subscribers"))
 
 
-SUMS = [T.StructField("sum_subscribers", T.LongType()), T.StructField("n_subscribers", T.LongType()),
-        T.StructField("sum_active", T.LongType()), T.StructField("n_active", T.LongType())]
+SUMS = [T.StructField("sum_subscribers", T.DecimalType(30, 0)), T.StructField("n_subscribers", T.LongType()),
+        T.StructField("sum_active", T.DecimalType(30, 0)), T.StructField("n_active", T.LongType())]
 
 # ------------------------------------------------------------ hourly activity
 
@@ -148,7 +151,7 @@ def relative_activity_table(spark: SparkSession, root: str) -> ChangelogTable:
 
 def relative_activity_view(out: ChangelogTable) -> DataFrame:
     cur = out.current()
-    s = F.try_divide(F.col("sum_subscribers"), F.col("n_subscribers"))
+    s = _mean_of("sum_subscribers", "n_subscribers")
     return cur.select(
         "name", "subscribers_min", "subscribers_max", _active_from_sums().alias("active"),
         percent("active_min_count", s).alias("active_min"), percent("active_max_count", s).alias("active_max"),
