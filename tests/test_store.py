@@ -99,3 +99,20 @@ def test_new_rows_read_only_the_touched_days(spark, data_root, tmp_path):
     assert "PartitionFilters: [isnotnull(date" in plan
     assert I.new_rows(one, store.read(with_date=True), "sample_id").count() == 0
     assert len(days) >= 1
+
+
+def test_response_log_round_trips_as_json_lines_and_as_stream(spark, data_root, tmp_path):
+    from audience_pulse.sources.tables import read_responses
+    src = f"{data_root}/odd/responses.parquet"
+    batch = read_responses(spark, src)
+    assert batch.schema == schemas.RESPONSES
+    batch.write.json(str(tmp_path / "jsonl"))
+    again = read_responses(spark, str(tmp_path / "jsonl"), fmt="json")
+    assert sorted(again.collect()) == sorted(batch.collect())
+    assert again.where("body = ''").count() == batch.where("body = ''").count() > 0
+    out = SegmentedTable(spark, str(tmp_path / "streamed"), schemas.RESPONSES)
+    q = (read_responses(spark, src, streaming=True).writeStream
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True)
+         .foreachBatch(lambda df, bid: out.append(df, bid)).start())
+    q.awaitTermination()
+    assert sorted(out.read().collect()) == sorted(batch.collect())
