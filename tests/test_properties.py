@@ -79,3 +79,22 @@ def test_activity_range_law(spark, data_root):
         for r in activity.relative_activity(t.entities, t.samples).collect():
             if r.active is not None:
                 assert r.active_min <= r.active + 1e-9 and r.active <= r.active_max + 1e-9
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    from audience_pulse.operators import samples as SO, status as ST, trends as TR
+    from audience_pulse.plans import quality as Q, reports as R, stream_jobs as SJ
+    from tests.oracle import assert_same
+    base = f"{data_root}/sf0.01"
+    cases = [(R.activity_series_report, activity.ACTIVITY_SERIES_SQL), (R.hour_spine_report, activity.HOUR_SPINE_SQL),
+             (R.collection_status_report, ST.COLLECTION_STATUS_SQL), (Q.daily_rollup_job, TR.DAILY_ROLLUP_SQL),
+             (Q.weekday_hour_profile_job, TR.WEEKDAY_HOUR_PROFILE_SQL),
+             (Q.collection_coverage_job, SO.COLLECTION_COVERAGE_SQL),
+             (SJ.hourly_activity_stream_job, activity.HOURLY_ACTIVITY_SQL.replace(
+                 "WHERE (s.ts_ms // 3600000) * 3600 >= 1760961630\n", ""))]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        for job, sql in cases:
+            assert_same(job(spark, base), base, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
