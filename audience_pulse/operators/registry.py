@@ -103,3 +103,19 @@ def poll_queue(entities: DataFrame, samples: DataFrame, num_blocks: int | None =
     return global_row_number(queue, "last_ts_ms", order, "position", num_blocks).select(
         "entity_id", "name", "last_ts_ms", "position")
 
+
+
+def registry_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What changed between two registry versions, one row per changed entity:
+    'added', 'deactivated', 'reactivated', 'renamed' or 'removed' (the
+    registry rules only ever add and deactivate, so the others flag a fault)."""
+    b = before.select("entity_id", F.col("name").alias("name_before"), F.col("is_active").alias("active_before"))
+    a = after.select("entity_id", F.col("name").alias("name_after"), F.col("is_active").alias("active_after"))
+    joined = b.join(a, "entity_id", "full")
+    change = (F.when(F.col("name_before").isNull(), F.lit("added"))
+              .when(F.col("name_after").isNull(), F.lit("removed"))
+              .when(F.col("name_before") != F.col("name_after"), F.lit("renamed"))
+              .when(F.col("active_before") & ~F.col("active_after"), F.lit("deactivated"))
+              .when(~F.col("active_before") & F.col("active_after"), F.lit("reactivated")))
+    return joined.select("entity_id", F.coalesce("name_after", "name_before").alias("name"),
+                         change.alias("change")).where(F.col("change").isNotNull())

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from audience_pulse import schemas
-from audience_pulse.operators import responses, suppression
+from audience_pulse.operators import registry, responses, suppression
 from audience_pulse.plans import ingest
 from audience_pulse.plans.reports import open_tables
 from audience_pulse.session import new_work_dir
@@ -83,3 +83,9 @@ def registry_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = _registry_versions(spark, t.entities, "registry-refresh")
     narrow = ingest.classify_once(t.responses, new_work_dir(spark, "refresh-log"))
     return ingest.refresh_registry(t.watchlist, narrow, table.read(0), table)
+
+
+def registry_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run one registry refresh and report what it changed against the current registry."""
+    refreshed = registry_refresh_job(spark, tables_dir)
+    return registry.registry_changes(open_tables(spark, tables_dir).entities, refreshed)

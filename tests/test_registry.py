@@ -101,3 +101,21 @@ def test_watchlist_text_file(spark, tmp_path):
     lines = read_watchlist_text(spark, str(path))
     got = [tuple(r) for r in G.parse_watchlist(lines).orderBy("line_no").collect()]
     assert got == [(2, "alpha"), (4, "beta")]
+
+
+def test_registry_changes(spark):
+    before = spark.createDataFrame([(1, "a", True), (2, "b", True), (3, "c", False)], schemas.ENTITIES)
+    after = spark.createDataFrame([(1, "a", False), (2, "b", True), (3, "c", False), (4, "d", True)],
+                                  schemas.ENTITIES)
+    got = sorted(tuple(r) for r in G.registry_changes(before, after).collect())
+    assert got == [(1, "a", "deactivated"), (4, "d", "added")]
+    assert G.registry_changes(after, after).count() == 0
+
+
+def test_registry_changes_job_reports_the_refresh(spark, data_root):
+    from audience_pulse.plans import store_jobs
+    t = Tables(spark, f"{data_root}/sf0.01")
+    changes = {r.change for r in store_jobs.registry_changes_job(spark, f"{data_root}/sf0.01").collect()}
+    assert changes <= {"added", "deactivated"}
+    added = store_jobs.registry_changes_job(spark, f"{data_root}/sf0.01").where("change = 'added'").count()
+    assert added == G.register_entities(t.entities, t.watchlist).count()
