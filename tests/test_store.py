@@ -116,3 +116,11 @@ def test_response_log_round_trips_as_json_lines_and_as_stream(spark, data_root,
          .foreachBatch(lambda df, bid: out.append(df, bid)).start())
     q.awaitTermination()
     assert sorted(out.read().collect()) == sorted(batch.collect())
+
+
+def test_command_line_runner(spark, data_root, tmp_path):
+    from audience_pulse.__main__ import main
+    out = str(tmp_path / "ra")
+    main(["reports.relative_activity_report", f"{data_root}/sf0.001", out])
+    assert spark.read.parquet(out).count() == Tables(spark, f"{data_root}/sf0.001").entities.join(
+        Tables(spark, f"{data_root}/sf0.001").samples.select("entity_id").distinct(), "entity_id").count()
