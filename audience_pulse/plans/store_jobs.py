@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from audience_pulse import schemas
-from audience_pulse.operators import registry, responses, suppression
+from audience_pulse.operators import registry, suppression
 from audience_pulse.plans import ingest
 from audience_pulse.plans.reports import open_tables
 from audience_pulse.session import new_work_dir

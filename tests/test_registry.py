@@ -1,7 +1,6 @@
 """Watch list and registry maintenance."""
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from audience_pulse import schemas

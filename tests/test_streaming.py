@@ -8,8 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from audience_pulse import schemas
-from audience_pulse.operators import activity, health, responses as RS, samples as S, status, suppression
-from audience_pulse.operators import registry as G
+from audience_pulse.operators import activity, health, responses as RS, samples as S, status
 from audience_pulse.plans import ingest as I
 from audience_pulse.sources.tables import Tables, read_responses, read_samples_stream
 from audience_pulse.streaming import jobs as J
