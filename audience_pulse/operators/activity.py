@@ -243,6 +243,20 @@ WHERE (s.ts_ms // 3600000) * 3600 >= 1760961630
 GROUP BY e.name, dt_hour
 """
 
+HOURLY_ACTIVITY_ALL_HOURS_SQL = f"""
+SELECT e.name, (s.ts_ms // 3600000) * 3600 AS dt_hour,
+       100.0::DOUBLE * {_MEAN_A} / nullif({_MEAN_S}, 0) AS active
+FROM samples s JOIN entities e USING (entity_id)
+GROUP BY e.name, dt_hour
+"""
+
+TRENDING_WINDOWS_SQL = f"""
+SELECT e.name, (s.ts_ms // 3600000) * 3600 - 3600 * k.range AS window_start, count(*) AS samples,
+       100.0::DOUBLE * {_MEAN_A} / nullif({_MEAN_S}, 0) AS active
+FROM samples s JOIN entities e USING (entity_id) CROSS JOIN range(0, 24) AS k
+GROUP BY e.name, window_start
+"""
+
 HOUR_SPINE_SQL = """
 SELECT DISTINCT (ts_ms // 3600000) * 3600 AS dt_hour,
        strftime(timezone('America/New_York', to_timestamp((ts_ms // 3600000) * 3600)), '%Y-%m-%d %H:%M:%S') AS dt

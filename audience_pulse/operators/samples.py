@@ -227,3 +227,20 @@ SELECT sample_id, entity_id, ts_ms, subscribers, accounts_active, public_traffic
        accounts_active_is_fuzzed
 FROM samples
 """
+
+LATEST_PER_ENTITY_SQL = """
+SELECT entity_id, sample_id, ts_ms, subscribers, accounts_active, public_traffic, created_utc, quarantine,
+       accounts_active_is_fuzzed
+FROM samples
+QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY sample_id DESC) = 1
+"""
+
+AUDIENCE_MILESTONES_SQL = """
+SELECT e.name, CAST(l.range AS INTEGER) AS level,
+       arg_min(s.ts_ms, (s.ts_ms, s.sample_id)) AS first_ts_ms,
+       arg_min(s.sample_id, (s.ts_ms, s.sample_id)) AS first_sample_id,
+       arg_min(s.subscribers, (s.ts_ms, s.sample_id)) AS subscribers
+FROM samples s JOIN entities e USING (entity_id) CROSS JOIN range(0, 19) AS l
+WHERE s.subscribers >= CAST(10 AS BIGINT) ** l.range
+GROUP BY e.name, l.range
+"""

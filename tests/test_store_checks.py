@@ -82,3 +82,8 @@ def test_poll_intervals_match_pandas(spark, data_root):
         assert (r.intervals, r.min_ms, r.max_ms, r.long_intervals) == (len(g), g.min(), g.max(), (g > 3600000).sum())
         xs = sorted(g)
         assert sum(x < r.median_ms for x in xs) <= 0.51 * len(xs) and sum(x <= r.median_ms for x in xs) >= 0.49 * len(xs)
+
+
+def test_audience_milestones_match_sql(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    assert_same(Q.audience_milestones_job(spark, base), base, S.AUDIENCE_MILESTONES_SQL)

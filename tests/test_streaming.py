@@ -197,3 +197,16 @@ def test_final_only_hours_are_closed_and_exact(spark, data_root, tables, tmp_pat
         assert value == pytest.approx(batch[key]) if value is not None else batch[key] is None
     missing = set(batch) - set(got)
     assert all(h > last_hour - 13 * 3600 for _, h in missing)
+
+
+@pytest.mark.parametrize("job,sql", [
+    ("hourly_activity_stream_job", "HOURLY_ACTIVITY_ALL_HOURS_SQL"),
+    ("trending_entities_stream_job", "TRENDING_WINDOWS_SQL"),
+    ("entity_snapshot_upsert_job", "LATEST_PER_ENTITY_SQL"),
+])
+def test_stream_jobs_match_sql(spark, data_root, job, sql):
+    from audience_pulse.plans import stream_jobs
+    from tests.oracle import assert_same
+    base = f"{data_root}/sf0.01"
+    text = getattr(activity, sql, None) or getattr(S, sql)
+    assert_same(getattr(stream_jobs, job)(spark, base), base, text)
