@@ -57,32 +57,27 @@ def samples_compaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.compact_samples(t.samples, out).select(*schemas.SAMPLE_COLUMNS)
 
 
-def _registry_versions(spark: SparkSession, current: DataFrame, label: str) -> VersionedTable:
-    """A registry history in a fresh folder, seeded with the current registry as version 0."""
-    work = new_work_dir(spark, label)
-    table = ingest.registry_table(spark, f"{work}/registry")
-    table.write(current, 0)
-    return table
+def _registry_store(spark: SparkSession, label: str) -> VersionedTable:
+    """A registry history in a fresh folder.  The current registry (the input
+    table) is the previous version and stays readable where it is."""
+    return ingest.registry_table(spark, f"{new_work_dir(spark, label)}/registry")
 
 
 def watchlist_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
-    table = _registry_versions(spark, t.entities, "watchlist-sync")
-    return ingest.sync_registry(t.watchlist, table.read(0), table)
+    return ingest.sync_registry(t.watchlist, t.entities, _registry_store(spark, "watchlist-sync"))
 
 
 def deactivate_gone_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
-    table = _registry_versions(spark, t.entities, "deactivate")
     narrow = ingest.classify_once(t.responses, new_work_dir(spark, "deactivate-log"))
-    return ingest.deactivate_registry(narrow, table.read(0), table)
+    return ingest.deactivate_registry(narrow, t.entities, _registry_store(spark, "deactivate"))
 
 
 def registry_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
-    table = _registry_versions(spark, t.entities, "registry-refresh")
     narrow = ingest.classify_once(t.responses, new_work_dir(spark, "refresh-log"))
-    return ingest.refresh_registry(t.watchlist, narrow, table.read(0), table)
+    return ingest.refresh_registry(t.watchlist, narrow, t.entities, _registry_store(spark, "registry-refresh"))
 
 
 def registry_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
