@@ -28,6 +28,7 @@ def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_activity_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly relative activity per entity, kept current while samples arrive."""
     t = open_tables(spark, tables_dir)
     work = new_work_dir(spark, "hourly-stream")
     out = jobs.hourly_activity_table(spark, f"{work}/out")
@@ -36,6 +37,7 @@ def hourly_activity_stream_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def trending_entities_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relative activity per entity over 24-hour windows sliding by an hour, kept current."""
     t = open_tables(spark, tables_dir)
     work = new_work_dir(spark, "trending-stream")
     out = jobs.trending_table(spark, f"{work}/out")
@@ -44,6 +46,7 @@ def trending_entities_stream_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def relative_activity_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship report kept current while samples arrive."""
     t = open_tables(spark, tables_dir)
     work = new_work_dir(spark, "relative-stream")
     out = jobs.relative_activity_table(spark, f"{work}/out")
@@ -52,6 +55,7 @@ def relative_activity_stream_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def collection_status_stream_job(spark: SparkSession, tables_dir: str, tz: str = REPORT_TZ) -> DataFrame:
+    """The status row kept current while samples arrive."""
     t = open_tables(spark, tables_dir)
     work = new_work_dir(spark, "status-stream")
     out = jobs.collection_status_table(spark, f"{work}/out")
@@ -60,6 +64,7 @@ def collection_status_stream_job(spark: SparkSession, tables_dir: str, tz: str =
 
 
 def entity_snapshot_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A table of each entity's latest sample (by id), upserted per micro-batch."""
     open_tables(spark, tables_dir)
     work = new_work_dir(spark, "snapshot-stream")
     out = jobs.entity_snapshot_table(spark, f"{work}/out")
@@ -69,6 +74,7 @@ def entity_snapshot_upsert_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def suppress_after_gone_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses up to each entity's first 'not found', with per-entity stream state."""
     open_tables(spark, tables_dir)
     work = new_work_dir(spark, "suppress-stream")
     out = jobs.suppressed_table(spark, f"{work}/out")
@@ -79,6 +85,7 @@ def suppress_after_gone_stream_job(spark: SparkSession, tables_dir: str) -> Data
 
 
 def outage_windows_stream_job(spark: SparkSession, tables_dir: str, pause_ms: int = 120_000) -> DataFrame:
+    """Outage windows over the server errors landed by the response stream."""
     open_tables(spark, tables_dir)
     work = new_work_dir(spark, "outage-stream")
     out = jobs.outage_events_table(spark, f"{work}/out")
@@ -88,6 +95,7 @@ def outage_windows_stream_job(spark: SparkSession, tables_dir: str, pause_ms: in
 
 
 def ingest_responses_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuous ingest of the response log; returns the samples it appended."""
     t = open_tables(spark, tables_dir)
     work = new_work_dir(spark, "ingest-stream")
     ingest = jobs.IngestStream(spark, f"{work}/store", t.entities, base_samples=t.samples)
