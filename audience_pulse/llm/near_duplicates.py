@@ -34,8 +34,8 @@ LINK = 80
 #: Tables of up to this many narrow rows (some 30 MB) are broadcast; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
-#: New pivots of a region in each pass after the first.
-PIVOTS = 12
+#: New pivots of a region in its second pass; each later pass takes three times as many.
+PIVOTS = 10
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """The distinct shingles of each text as sorted 64-bit hashes; a shorter text is one shingle, without words none."""
@@ -99,17 +99,32 @@ def _nodes_with_company(docs: DataFrame) -> DataFrame:
 
 
 def _regions(sets: DataFrame) -> DataFrame:
-    """(region, node, n): each node in the regions of its rarest shingles, one more than a partner may lack.
+    """(region, node, n, rank): each node in the regions of its rarest shingles, one more than a partner may lack.
 
-    Short hashes name the regions; where two shingles share one, their regions merge.
+    `rank` counts the node's rarer shingles.  Short hashes name the regions; where two
+    shingles share one, their regions merge.
     """
     rows = sets.select("node", F.explode("shingles").alias("shingle")).select("node", F.hash("shingle").alias("region"))
     counts = rows.groupBy("region").count().where("count > 1")
     shared = rows.join(counts, "region").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("count", "region"))).alias("shared"))
-    shared = shared.join(sets.select("node", F.size("shingles").alias("n")), "node")
-    left = _may_differ(F.col("n")) + 1 - (F.col("n") - F.size("shared"))
-    return (shared.where(left > 0).select("node", "n", F.explode(F.slice("shared", 1, left.cast("int"))).alias("x"))
-            .select("x.region", "node", "n").distinct())
+    shared = shared.join(sets.select("node", F.size("shingles").alias("n")), "node").withColumn("own", F.col("n") - F.size("shared"))
+    left = _may_differ(F.col("n")) + 1 - F.col("own")
+    return (shared.where(left > 0).select("node", "n", "own", F.posexplode(F.slice("shared", 1, left.cast("int"))).alias("at", "x"))
+            .select("x.region", "node", "n", (F.col("own") + F.col("at")).alias("rank")))
+
+
+def _can_link(x: str, y: str) -> Column:
+    """Whether two members can be linked if the region's shingle is the rarest one they share.
+
+    All rarer shingles of either are then missing in the other.
+    """
+    common = F.least(F.col(f"{x}n") - F.col(f"{x}rank"), F.col(f"{y}n") - F.col(f"{y}rank"))
+    return 100 * common >= LINK * (F.col(f"{x}n") + F.col(f"{y}n") - common)
+
+
+def _leads() -> Column:
+    """Of two linked members, one at least has this few rarer shingles where they first meet."""
+    return (100 + LINK) * F.col("rank") <= (100 - LINK) * F.col("n")
 
 
 def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -143,42 +158,43 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _join_regions(regions: DataFrame, sets: DataFrame) -> DataFrame | None:
-    """(a, b): links that connect all linked nodes, or None without any."""
-    alike = lambda n, m: (100 * F.least(n, m) >= LINK * F.greatest(n, m))
-    regions = stored(regions, "regions")
-    first = regions.groupBy("region").agg(F.min(F.struct("node", "n")).alias("p")).select(
-        "region", F.col("p.node").alias("pivot"), F.col("p.n").alias("pivot_n"))
-    tried = stored(_similarities(regions.join(first, "region").where(
-        (F.col("node") != F.col("pivot")) & alike(F.col("n"), F.col("pivot_n"))).select("node", "pivot").distinct(), sets), "pivot-pairs")
+def _join_regions(regions: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b): links that connect all linked nodes."""
+    regions = stored(regions.withColumn("leads", _leads()), "regions")
+    first = regions.where("leads").groupBy("region").agg(F.min(F.struct("node", "n", "rank")).alias("p")).select(
+        "region", F.col("p.node").alias("pivot"), F.col("p.n").alias("p_n"), F.col("p.rank").alias("p_rank"))
+    members = regions.join(first, "region").where(F.col("node") != F.col("pivot"))
+    tried = stored(_similarities(members.where(_can_link("", "p_")).select("node", "pivot").distinct(), sets), "pivot-pairs")
     links = tried.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-    rest = regions.join(first, "region").where(F.col("node") != F.col("pivot")).join(
-        tried.select("node", "pivot", "distance"), ["node", "pivot"], "left").select("region", "node", "n", "distance")
+    rest = members.join(tried.select("node", "pivot", "distance"), ["node", "pivot"], "left").select(
+        "region", "node", "n", "rank", "leads", "distance")
     turn = 0
     while True:
-        labels = components(links)
-        rest = rest.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        rest = stored(rest, "region-rest")
-        parts = rest.groupBy("region", "component").agg(F.count("*").alias("size"), F.min(F.struct("node", "n", "distance")).alias("p"))
-        whole = parts.groupBy("region").agg(F.count("*").alias("parts"), F.max_by("component", "size").alias("largest")).where("parts > 1")
         turn += 1
-        # All members outside the largest part must have been pivots before a region is done.
-        chosen = parts.join(whole, "region").where(F.col("component") != F.col("largest")).where(
-            unit_hash(turn, F.col("component")) * F.col("parts") < PIVOTS).select(
-            "region", F.col("component").alias("pivot_component"), "p")
-        chosen = stored(chosen, "region-pivots")
-        rest = stored(rest.join(whole.select("region"), "region", "left_semi"), "region-rest")
-        if rest.isEmpty():
+        rest = rest.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        rest = stored(rest, "region-rest")
+        parts = rest.groupBy("region", "component").agg(F.count("*").alias("size"), F.count_if("leads").alias("leading"))
+        state = parts.groupBy("region").agg(F.count("*").alias("parts"), F.sum("leading").alias("leading"),
+                                            (F.sum("size") - F.max("size")).alias("outside"),
+                                            F.max_by("component", F.struct("size", "component")).alias("largest"))
+        # A region is done when one component is left, or no leading member.  Pivots come from the smaller group.
+        state = stored(state.where("parts > 1 and leading > 0"), "region-state")
+        if state.isEmpty():
             return links
-        pairs = rest.join(chosen, "region").where(
-            (F.col("component") != F.col("pivot_component")) & alike(F.col("n"), F.col("p.n"))
-            & F.coalesce(F.abs(F.col("distance") - F.col("p.distance")) <= 1.000001 - LINK / 100, F.lit(True)))
-        pairs = pairs.select(F.greatest("node", "p.node").alias("node"), F.least("node", "p.node").alias("pivot")).distinct()
-        pairs = pairs.join(tried.select("node", "pivot"), ["node", "pivot"], "left_anti")
-        new = stored(_similarities(pairs, sets), "pivot-pairs")
+        rest = rest.join(state, "region")
+        by_lead = F.col("leading") <= F.col("outside")
+        eligible = F.when(by_lead, F.col("leads")).otherwise(F.col("component") != F.col("largest"))
+        pivots = stored(rest.where(eligible & (unit_hash(turn, F.col("node")) * F.least("leading", "outside") < PIVOTS * 3 ** (turn - 1))).select(
+            "region", *[F.col(c).alias(f"p_{c}") for c in ("node", "n", "rank", "distance", "component")]), "region-pivots")
+        rest = rest.drop("parts", "leading", "outside", "largest")
+        near = F.abs(F.col("distance") - F.col("p_distance")) <= 1.000001 - LINK / 100
+        pairs = rest.join(pivots, "region").where(
+            (F.col("component") != F.col("p_component")) & _can_link("", "p_") & F.coalesce(near, F.lit(True)))
+        pairs = pairs.select(F.greatest("node", "p_node").alias("node"), F.least("node", "p_node").alias("pivot")).distinct()
+        new = stored(_similarities(pairs.join(tried.select("node", "pivot"), ["node", "pivot"], "left_anti"), sets), "pivot-pairs")
         tried = tried.unionByName(new)
         links = links.union(new.where("linked").select("node", "pivot"))
-        rest = rest.join(chosen.select("region", F.col("p.node").alias("node")), ["region", "node"], "left_anti")
+        rest = rest.join(pivots.select("region", F.col("p_node").alias("node")), ["region", "node"], "left_anti").drop("component")
 
 
 def set_groups(docs: DataFrame) -> DataFrame:
