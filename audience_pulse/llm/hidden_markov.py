@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
-from audience_pulse.llm.tables import read, stored
+from audience_pulse.llm.tables import held_out, read, stored
 from audience_pulse.llm.word_arrays import NOT_BLANK, Block, blocks
 
 #: Added to each word's count.
@@ -252,11 +252,6 @@ def score(docs: DataFrame, words: Words, model: Model, vocabulary: DataFrame) ->
         (F.col("s.model") + more).alias("score"))
 
 
-def held_out(doc_id: Column, parts: int) -> Column:
-    """One part in `parts` of all documents, by a checksum of their id; never those without an id."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == 0, F.lit(False))
-
-
 def likelihood_scores(spark: SparkSession, tables: str) -> DataFrame:
     """log10 probability of every document under the model and under plain word counts.
 

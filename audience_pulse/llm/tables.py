@@ -50,3 +50,8 @@ def lower_ascii(text: Column) -> Column:
 def unit_hash(seed: int, *columns: Column) -> Column:
     """A number in [0, 1) that depends on the seed and the columns alone."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) * F.lit(2.0 ** -53)
+
+
+def held_out(doc_id: Column, parts: int) -> Column:
+    """Whether a document is kept from learning: one in `parts`, by a checksum of its id; never without an id."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == 0, F.lit(False))

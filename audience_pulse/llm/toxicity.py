@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from audience_pulse.llm.tables import read, stored, unit_hash
+from audience_pulse.llm.tables import held_out, read, stored, unit_hash
 
 #: Words of the lexicon from the start, with the weight of a plain insult.
 SEED_WORDS = ("clown", "disgusting", "dumb", "filth", "idiot", "imbecile", "jerk", "loser", "moron", "pathetic",
@@ -162,11 +162,6 @@ def train(docs: DataFrame, labels: DataFrame, most_documents: int = 100_000, see
     return ToxicityModel(lexicon, float(fit.intercept), tuple(map(float, fit.coefficients)))
 
 
-def held_out(doc_id: Column, parts: int) -> Column:
-    """One part in `parts` of all documents, by a checksum of their id; never those without an id."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == 0, F.lit(False))
-
-
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """A toxicity score for every document.  A fifth of the documents is held out from learning."""
     docs = read(spark, tables, "documents").select("doc_id", "text")

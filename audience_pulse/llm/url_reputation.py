@@ -36,6 +36,11 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return out
 
 
+def shown_document(url: Column) -> Column:
+    """The number of the document that a page shows: the second part of its path, as in `/en/25`; else NULL."""
+    return F.regexp_extract(path_of(url), r"^/[^/]*/(\d{1,18})(?:\D|$)", 1).try_cast("long")
+
+
 def registered_domain(host: Column) -> Column:
     """The last two labels of a host."""
     return F.substring_index(host, ".", -2)
@@ -99,13 +104,9 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], mos
 
 
 def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Allow or block every page URL.  A page's outcome is the quality label of the document it shows.
-
-    The document's number is the second part of the path, as in `/en/25`.
-    """
+    """Allow or block every page URL.  A page's outcome is the quality label of the document it shows."""
     pages = read(spark, tables, "pages").select("page_id", "url")
-    shown = F.regexp_extract(path_of(F.col("url")), r"^/[^/]*/(\d{1,18})(?:\D|$)", 1)
     labels = read(spark, tables, "labels").groupBy("doc_id").agg((1 - F.min("quality")).cast("long").alias("bad"))
-    outcomes = pages.select(host_of(F.col("url")).alias("host"), shown.try_cast("long").alias("doc_id"))
+    outcomes = pages.select(host_of(F.col("url")).alias("host"), shown_document(F.col("url")).alias("doc_id"))
     outcomes = outcomes.join(labels, "doc_id").where(F.col("bad").isNotNull()).select("host", "bad")
     return judge_urls(pages, outcomes, RULES).select("page.page_id", "host", "path", "rule", "verdict", "bad_bound")
