@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from audience_pulse.llm.tables import read, stored, unit_hash
+from audience_pulse.llm.tables import read, small_side, stored, unit_hash
 from audience_pulse.llm.word_arrays import NOT_BLANK, blocks, mix, windows
 
 SHINGLE_WORDS = 5
@@ -31,9 +31,6 @@ SHINGLE_WORDS = 5
 #: Least similarity of a link, in per cent.
 LINK = 80
 
-#: Tables of up to this many narrow rows (some 30 MB) are broadcast; larger ones are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
-
 #: New pivots of a region in its second pass; each later pass takes three times as many.
 PIVOTS = 10
 
@@ -81,10 +78,6 @@ def _may_differ(n: Column) -> Column:
     return n - F.ceil(n * LINK / 100)
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def _nodes_with_company(docs: DataFrame) -> DataFrame:
     """(node, key, first_id, n): distinct sets that aren't too peculiar to have a partner."""
     outlines = docs.select("doc_id", outline("text").alias("o")).select("doc_id", "o.*").where("n > 0")
@@ -201,7 +194,7 @@ def set_groups(docs: DataFrame) -> DataFrame:
     """(key, component): for shingle sets linked with others, by the hash of the set."""
     near = stored(_nodes_with_company(docs), "shingle-nodes")
     keyed = docs.select("doc_id", "text", outline("text")["key"].alias("key"))
-    texts = keyed.join(_small(near.withColumnRenamed("key", "node_key")),
+    texts = keyed.join(small_side(near.withColumnRenamed("key", "node_key")),
                        (F.col("key") == F.col("node_key")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
     sets = stored(texts.select("node", shingles("text").alias("shingles")), "shingle-sets")
     links = _join_regions(_regions(sets), sets)
@@ -235,7 +228,7 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
         F.count("*").alias("rows"))
     kept = stored(kept.select(F.col("doc_id").alias("kept_id"), F.col("key").alias("kept_key"), "n_shingles", "rows"), "kept-documents")
     rows = docs.select(F.struct("*").alias("doc"), outline("text")["key"].alias("key")).join(
-        kept, F.col("doc.doc_id").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("kept_key")))
+        small_side(kept), F.col("doc.doc_id").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("kept_key")))
     single = (F.col("rows") == 1) | (F.col("n_shingles") == 0)
     repeated = rows.where(~single).withColumn("id", F.col("doc.doc_id")).dropDuplicates(["id", "key"])
     return rows.where(single).select("doc.*").unionByName(repeated.select("doc.*"))

@@ -42,6 +42,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{path}/table")
 
 
+#: Tables of up to this many narrow rows (some 60 MB) are broadcast; larger ones are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """`df`, to be broadcast in a join if its rows are few enough; it should be a written table."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def lower_ascii(text: Column) -> Column:
     """A-Z in lower case; all other characters stay."""
     return F.translate(text, UPPER, LOWER)
