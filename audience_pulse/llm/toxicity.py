@@ -27,6 +27,9 @@ SEED_WORDS = ("clown", "disgusting", "dumb", "filth", "idiot", "imbecile", "jerk
               "scum", "stupid", "trash", "vermin", "worthless")
 SEED_WEIGHT = 3.0
 
+#: Intercept and weights where there are too few labelled documents to fit them.
+UNFITTED = -4.0, (1.5, 1.0)
+
 #: Harmless phrases that contain such words.
 EXCEPTIONS = ("trash can", "trash bag", "trash bin", "clown fish", "circus clown", "sore loser clause")
 
@@ -153,10 +156,12 @@ def train(docs: DataFrame, labels: DataFrame, most_documents: int = 100_000, see
                                                            F.count_if(F.col("toxic") == 0).alias("clean")).collect()}
     lexicon = learn_lexicon(counts, sum(r.toxic for r in sizes.values()), sum(r.clean for r in sizes.values()))
     if len(sizes) < 2 or not all(r.toxic and r.clean for r in sizes.values()):
-        return ToxicityModel(lexicon, -4.0, (1.5, 1.0))
+        return ToxicityModel(lexicon, *UNFITTED)
     half = learn_lexicon(counts.where("part = 0"), sizes[0].toxic, sizes[0].clean)
     rows = match_lexicon(docs.join(F.broadcast(labels.where("part = 1")), "doc_id"), half)
     rows = stored(rows.select("doc.toxic", features(F.col("match")).alias("x")), "toxicity-features")
+    if rows.select("toxic").distinct().count() < 2:
+        return ToxicityModel(lexicon, *UNFITTED)
     fit = LogisticRegression(featuresCol="features", labelCol="toxic", regParam=1e-3).fit(
         rows.select(F.col("toxic").cast("double"), array_to_vector("x").alias("features")))
     return ToxicityModel(lexicon, float(fit.intercept), tuple(map(float, fit.coefficients)))
