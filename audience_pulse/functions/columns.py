@@ -17,7 +17,8 @@ EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 # Characters stripped from both ends of a watch-list line: tab, line feed,
 # vertical tab, form feed, carriage return, line and paragraph separators,
 # every space separator (category Zs) and the byte-order mark.
-BLANK_CLASS = r"[\t\n\x{0B}\f\r\x{2028}\x{2029}\p{Zs}\x{FEFF}]"
+BLANKS = ("\t\n\x0b\f\r\u2028\u2029 \u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+          "\u202f\u205f\u3000\ufeff")
 
 
 def _c(col) -> Column:
@@ -105,7 +106,7 @@ def mean(col) -> Column:
 def strip_blank(col) -> Column:
     """Remove white space, line and paragraph separators and byte-order marks
     from both ends of a text."""
-    return F.regexp_replace(_c(col), f"^{BLANK_CLASS}+|{BLANK_CLASS}+$", "")
+    return F.trim(_c(col), F.lit(BLANKS))
 
 
 def ts_of_epoch_ms(ts_ms="ts_ms") -> Column:

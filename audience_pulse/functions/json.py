@@ -74,7 +74,7 @@ def count_value(field) -> Column:
     t = variant_type(f)
     as_text = F.try_variant_get(f, "$", "string")
     return (F.when(is_number(t), F.try_variant_get(f, "$", "bigint"))
-            .when((t == "STRING") & as_text.rlike(r"^[+-]?[0-9]+$"), as_text.try_cast("bigint")))
+            .when((t == "STRING") & as_text.rlike(r"^[+-]?[0-9]+\z"), as_text.try_cast("bigint")))
 
 
 def flag_value(field) -> Column:

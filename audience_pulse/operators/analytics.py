@@ -120,11 +120,10 @@ def activity_profiles(entities: DataFrame, samples: DataFrame) -> DataFrame:
 
 
 def _dist2(dims: list, centroid: list) -> Column:
-    total = F.lit(0.0)
-    for d, c in zip(dims, centroid):
-        diff = F.col(d) - F.lit(float(c))
-        total = total + diff * diff
-    return total
+    """Squared distance to a centroid.  The centroid is one array value, so that
+    each pass runs the same compiled code."""
+    squares = F.zip_with(F.array(*dims), F.lit([float(c) for c in centroid]), lambda x, c: (x - c) * (x - c))
+    return F.aggregate(squares, F.lit(0.0), lambda total, x: total + x)
 
 
 def _nearest(dims: list, centroids: list) -> Column:
@@ -133,17 +132,17 @@ def _nearest(dims: list, centroids: list) -> Column:
                                  for j, c in enumerate(centroids)]))["j"]
 
 
-def kmeans_fixed_point(points: DataFrame, key: str, dims: list, k: int, max_iter: int = 100):
+def kmeans_fixed_point(points: DataFrame, key: str, dims: list, k: int):
     """Lloyd iterations until no point changes cluster.
 
     Returns (assigned points, centroids).  Seeds are chosen by farthest-point
-    order starting from the smallest key, so runs are repeatable.  An empty
+    order starting from the smallest key, so runs are repeatable.  With fewer
+    distinct points than ``k``, each gets a cluster of its own.  An empty
     cluster is re-seeded with the point farthest from its centroid.
     """
     checkpoint_dir(points.sparkSession)
     pts = points.select(key, *dims).checkpoint(eager=True)
-    n = pts.count()
-    k = min(k, n)
+    k = min(k, pts.select(*dims).distinct().count())
     if k == 0:
         return pts.withColumn("cluster", F.lit(None).cast("int")), []
     first = pts.orderBy(key).limit(1).collect()[0]
@@ -154,7 +153,7 @@ def kmeans_fixed_point(points: DataFrame, key: str, dims: list, k: int, max_iter
         far = pts.orderBy(near.desc(), F.col(key)).limit(1).collect()[0]
         centroids.append([far[d] for d in dims])
     assign_prev = _nearest(dims, centroids)
-    for _ in range(max_iter):
+    while True:
         cur = pts.withColumn("_prev", assign_prev)
         means = cur.groupBy("_prev").agg(*[F.avg(d).alias(d) for d in dims]).collect()
         new_centroids = [c[:] for c in centroids]
@@ -260,14 +259,3 @@ def subscriber_forecast(entities: DataFrame, samples: DataFrame, holdout_days: i
                  .otherwise(p["naive"]))
     return out.join(_names(entities), "entity_id").select(
         "name", "day", predicted.cast("double").alias("predicted"), F.col("actual").cast("double").alias("actual"))
-
-
-ACTIVITY_PERCENTILES_EXACT_SQL = """
-SELECT e.name, count(*) AS n,
-       quantile_disc(100.0::DOUBLE * s.accounts_active / nullif(s.subscribers, 0), 0.5) AS p50,
-       quantile_disc(100.0::DOUBLE * s.accounts_active / nullif(s.subscribers, 0), 0.9) AS p90,
-       quantile_disc(100.0::DOUBLE * s.accounts_active / nullif(s.subscribers, 0), 0.99) AS p99
-FROM samples s JOIN entities e USING (entity_id)
-WHERE s.accounts_active IS NOT NULL AND s.subscribers IS NOT NULL AND s.subscribers <> 0
-GROUP BY e.name
-"""

@@ -34,7 +34,7 @@ DEAD_LETTER_OUTCOMES = ["parse_error", "missing_data"]
 
 # A JSON string reads as a number when, stripped of white space, it is a
 # decimal number with optional sign, fraction and exponent.
-_NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMERIC_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def dedupe_responses(responses: DataFrame) -> DataFrame:
@@ -120,6 +120,12 @@ def classify_responses(responses: DataFrame, dedupe: bool = True) -> DataFrame:
     return classify_parsed(responses).select(*schemas.CLASSIFIED_COLUMNS)
 
 
+def outcomes(responses: DataFrame) -> DataFrame:
+    """(response_id, entity_id, ts_ms, outcome), one row per response.  Copies are dropped
+    after classification, so no body is shuffled."""
+    return classify_parsed(responses).select("response_id", "entity_id", "ts_ms", "outcome").dropDuplicates(["response_id"])
+
+
 def measured_fields(parsed: Column) -> list:
     """Typed columns of the six measured fields of ``data``."""
     cols = {}
@@ -155,17 +161,6 @@ def field_extraction_quality(classified: DataFrame) -> DataFrame:
     return exploded.groupBy("field", "state").agg(F.count(F.lit(1)).alias("responses"))
 
 
-def spread(responses: DataFrame) -> DataFrame:
-    """Hash-partition the log by response_id when it has fewer input splits
-    than the session has cores (a few large files), so parsing uses every
-    core; copies of a response land together.  A log with enough splits is
-    returned unchanged."""
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() < cores:
-        return responses.repartition(cores, "response_id")
-    return responses
-
-
 def narrow_classified(responses: DataFrame) -> DataFrame:
     """Classification plus typed fields in one pass, keeping the body only
     where it is needed (dead letters).  Rows are not deduplicated; copies are
@@ -176,10 +171,3 @@ def narrow_classified(responses: DataFrame) -> DataFrame:
         "response_id", "entity_id", "ts_ms", "status", "content_type",
         F.when(keep_body, F.col("body")).alias("body"), "outcome",
         *measured_fields(F.col(PARSED)))
-
-
-# DuckDB SQL for the tests.  DuckDB's JSON reader differs from
-# RFC 8259 in places, so these hold only for bodies that both engines read alike.
-DEDUPE_RESPONSES_SQL = """
-SELECT DISTINCT response_id, entity_id, ts_ms, status, content_type, body FROM responses
-"""

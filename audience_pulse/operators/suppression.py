@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from audience_pulse import schemas
 from audience_pulse.functions import utc_day
 from audience_pulse.operators.responses import DEAD_LETTER_OUTCOMES, keep_outcomes
+from audience_pulse.session import written
 
 
 def first_gone(classified: DataFrame) -> DataFrame:
@@ -29,10 +30,10 @@ def first_gone(classified: DataFrame) -> DataFrame:
 def suppress_after_gone(classified: DataFrame, entities: DataFrame) -> DataFrame:
     """Rows of registered active entities up to and including each entity's
     first gone response; order is by response_id, not time."""
-    active = entities.where(F.col("is_active")).select("entity_id")
-    kept = classified.join(active, "entity_id", "left_semi")
-    cut = first_gone(kept).select("entity_id", "first_gone_response_id")
-    joined = kept.join(cut, "entity_id", "left")
+    active = entities.where(F.col("is_active")).select("entity_id").distinct()
+    cut = written(active.join(first_gone(classified), "entity_id", "left").select(
+        "entity_id", "first_gone_response_id"), "first-gone")
+    joined = classified.join(cut, "entity_id")
     out = joined.where(F.col("first_gone_response_id").isNull()
                        | (F.col("response_id") <= F.col("first_gone_response_id")))
     return out.select(*[c for c in classified.columns])
@@ -49,7 +50,7 @@ def dead_letters(suppressed: DataFrame) -> DataFrame:
 def gone_entities(classified: DataFrame, entities: DataFrame) -> DataFrame:
     """Entities that answered 'not found': when it first happened, the last ok
     before it, and how many responses (and ok ones) came after."""
-    fg = first_gone(classified)
+    fg = written(first_gone(classified), "first-gone")
     rows = classified.select("entity_id", "response_id", "ts_ms", "outcome").join(fg, "entity_id")
     is_ok = F.col("outcome") == F.lit("ok")
     before = F.col("response_id") < F.col("first_gone_response_id")

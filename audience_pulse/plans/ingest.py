@@ -59,27 +59,30 @@ def registry_table(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, root, schemas.ENTITIES)
 
 
-def new_rows(rows: DataFrame, existing: DataFrame, key: str, prune: bool = True) -> DataFrame:
+def new_rows(rows: DataFrame, existing: DataFrame, key: str) -> DataFrame:
     """Rows whose key is not stored yet, matched on (key, date).
 
     The distinct dates of ``rows`` (a calendar range, so a short list) are
-    collected first and the stored side is filtered to them, which a
-    date-partitioned store turns into partition pruning: a micro-batch reads
-    only the days it touches.  Copies of one response share ts_ms, hence date.
+    collected first with their time range.  The stored side is filtered to both,
+    so a partitioned store reads only those days and a plain table skips row
+    groups outside the range.  Copies of one response share ts_ms, hence date.
     """
     dated = rows.withColumn("date", utc_day("ts_ms"))
-    old = existing.select(F.col(key), F.col("date"))
-    if prune:
-        days = [r[0] for r in dated.select("date").distinct().collect()]
-        old = old.where(F.col("date").isin(*days))
+    times = dated.groupBy("date").agg(F.min("ts_ms").alias("first"), F.max("ts_ms").alias("last")).where("date is not null").collect()
+    old = existing.where(F.col("date").isin([r["date"] for r in times])
+                         & F.col("ts_ms").between(min((r["first"] for r in times), default=0), max((r["last"] for r in times), default=0)))
+    old = old.select(F.col(key), F.col("date"))
     return dated.join(old, [key, "date"], "left_anti")
 
 
-def classify_once(responses_df: DataFrame, work_dir: str) -> DataFrame:
+def classify_once(responses_df: DataFrame, work_dir: str, parse_partitions: int | None = None) -> DataFrame:
     """The log classified and typed in one pass, copies collapsed, written to
-    ``work_dir`` and read back."""
+    ``work_dir`` and read back.  ``parse_partitions`` deals the log out anew
+    before parsing, for logs that lie in a few large files."""
     spark = responses_df.sparkSession
-    narrow = responses.narrow_classified(responses.spread(responses_df)).distinct()
+    if parse_partitions:
+        responses_df = responses_df.repartition(parse_partitions, "response_id")
+    narrow = responses.narrow_classified(responses_df).distinct()
     path = f"{work_dir}/classified"
     narrow.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -115,13 +118,11 @@ def ingest(responses_df: DataFrame, entities: DataFrame, store: SampleStore, dea
     suppression.suppress_after_gone(classified, entities).write.mode("overwrite").parquet(kept_path)
     kept = spark.read.parquet(kept_path)
     seg = store.segments.next_segment() if segment is None else segment
-    stored = [i for i in store.segments.committed() if i < seg]
-    fresh = new_rows(ok_samples(kept), store.read(with_date=True, below=seg), "sample_id", prune=bool(stored))
+    fresh = new_rows(ok_samples(kept), store.read(with_date=True, below=seg), "sample_id")
     store.segments.append(fresh, seg)
     letters = kept.where(F.col("outcome").isin(*responses.DEAD_LETTER_OUTCOMES)).select(*schemas.CLASSIFIED_COLUMNS)
     earlier = [i for i in dead.committed() if i < seg]
-    fresh_letters = new_rows(letters, dead.read(earlier, keep_partition_columns=True), "response_id",
-                             prune=bool(earlier))
+    fresh_letters = new_rows(letters, dead.read(earlier, keep_partition_columns=True), "response_id")
     dead.append(fresh_letters, seg)
     updated = registry.deactivate_gone(entities, classified)
     version = registry_out.write(updated, registry_version)
@@ -131,8 +132,7 @@ def ingest(responses_df: DataFrame, entities: DataFrame, store: SampleStore, dea
 def append_samples(new_samples: DataFrame, store: SampleStore, segment: int | None = None) -> DataFrame:
     """Append samples whose id is not stored yet as one committed segment;
     returns the whole store after the append.  No deduplication by value."""
-    fresh = new_rows(new_samples.select(*schemas.SAMPLE_COLUMNS), store.read(with_date=True), "sample_id",
-                     prune=bool(store.segments.committed()))
+    fresh = new_rows(new_samples.select(*schemas.SAMPLE_COLUMNS), store.read(with_date=True), "sample_id")
     store.segments.append(fresh, segment)
     return store.read()
 

@@ -46,7 +46,7 @@ def classify_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_samples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed sample rows from the ``ok`` responses: sample_id is the response_id."""
     t = open_tables(spark, tables_dir)
-    return responses.extract_samples(responses.classify_parsed(responses.dedupe_responses(t.responses)))
+    return responses.extract_samples(responses.classify_parsed(t.responses)).dropDuplicates(["sample_id"])
 
 
 def field_extraction_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,12 +89,12 @@ def outage_windows_job(spark: SparkSession, tables_dir: str, pause_ms: int = 120
 
 def outcome_daily_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses and distinct entities per UTC day and outcome."""
-    return health.outcome_daily_counts(responses.classify_responses(open_tables(spark, tables_dir).responses))
+    return health.outcome_daily_counts(responses.outcomes(open_tables(spark, tables_dir).responses))
 
 
 def entity_outcome_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per entity: responses, count per outcome, failure share and time span."""
-    return health.entity_outcome_summary(responses.classify_responses(open_tables(spark, tables_dir).responses))
+    return health.entity_outcome_summary(responses.outcomes(open_tables(spark, tables_dir).responses))
 
 
 def late_responses_job(spark: SparkSession, tables_dir: str, threshold_ms: int = 600_000) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from audience_pulse import schemas
-from audience_pulse.operators import registry, suppression
+from audience_pulse.operators import registry, responses, suppression
 from audience_pulse.plans import ingest
 from audience_pulse.plans.reports import open_tables
 from audience_pulse.session import new_work_dir
@@ -34,8 +34,7 @@ def dead_letters_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "dead-letters")
     kept = suppression.suppress_after_gone(ingest.classify_once(t.responses, work), t.entities)
     table = ingest.dead_letter_table(spark, f"{work}/dead_letters")
-    fresh = ingest.new_rows(suppression.dead_letters(kept), table.read(keep_partition_columns=True), "response_id",
-                            prune=bool(table.committed()))
+    fresh = ingest.new_rows(suppression.dead_letters(kept), table.read(keep_partition_columns=True), "response_id")
     seg = table.append(fresh)
     return table.read([seg])
 
@@ -70,13 +69,13 @@ def watchlist_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def deactivate_gone_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
-    narrow = ingest.classify_once(t.responses, new_work_dir(spark, "deactivate-log"))
+    narrow = responses.classify_parsed(t.responses).select("entity_id", "outcome")
     return ingest.deactivate_registry(narrow, t.entities, _registry_store(spark, "deactivate"))
 
 
 def registry_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = open_tables(spark, tables_dir)
-    narrow = ingest.classify_once(t.responses, new_work_dir(spark, "refresh-log"))
+    narrow = responses.classify_parsed(t.responses).select("entity_id", "outcome")
     return ingest.refresh_registry(t.watchlist, narrow, t.entities, _registry_store(spark, "registry-refresh"))
 
 

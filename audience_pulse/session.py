@@ -8,11 +8,10 @@ setting gets a fresh private folder, so tests and notebooks work unchanged.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the library relies on: repeated JSON keys keep their last value, and
 # adaptive execution re-plans joins (broadcast only below the measured size
@@ -74,9 +73,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the checkpoint folder for one run of one job."""
+    """A new folder name under the checkpoint folder for one run of one job; the first write creates it."""
     root = checkpoint_dir(spark)
-    path = f"{root}/audience_pulse/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/audience_pulse/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back, so that joins know its size
+    and can split a hot key on the other side."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,8 +6,8 @@ import math
 import re
 
 SERVER, PARSE, GONE, MISSING, OK = "server_error", "parse_error", "gone", "missing_data", "ok"
-_INT_TEXT = re.compile(r"^[+-]?[0-9]+$")
-_NUM_TEXT = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+_INT_TEXT = re.compile(r"[+-]?[0-9]+")
+_NUM_TEXT = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 _BLANK = "\t\n\x0b\x0c\r  ﻿                　"
 
 
@@ -35,7 +35,7 @@ def outcome(status, content_type, body):
             return GONE, v
         if isinstance(e, str):
             t = e.strip(_BLANK)
-            if _NUM_TEXT.match(t) and float(t) == 404.0:
+            if _NUM_TEXT.fullmatch(t) and float(t) == 404.0:
                 return GONE, v
     if not isinstance(v, dict) or v.get("data") is None:
         return MISSING, v
@@ -52,7 +52,7 @@ def count_of(x):
             return None
         t = math.trunc(x)
         return t if -2**63 <= t < 2**63 else None
-    if isinstance(x, str) and _INT_TEXT.match(x):
+    if isinstance(x, str) and _INT_TEXT.fullmatch(x):
         t = int(x)
         return t if -2**63 <= t < 2**63 else None
     return None
