@@ -73,20 +73,20 @@ def activity_similarity(entities: DataFrame, samples: DataFrame, names: list) ->
     """Pearson correlation of hourly activity for every pair of the chosen
     registered names, over the hours where both have a value.
 
-    The hourly series are pivoted into one column per name, so each pair is
+    The hourly series are pivoted into one column per entity id, so each pair is
     one ``corr`` aggregate over hours; no pairs of rows are formed.
     """
     chosen = entities.where(F.col("name").isin(*names)).select("entity_id", "name")
-    registered = sorted(r[0] for r in chosen.select("name").collect())
-    ids = F.broadcast(chosen)
-    hourly = hourly_activity_by_id(samples.join(ids.select("entity_id"), "entity_id", "left_semi"))
-    wide = hourly.join(ids, "entity_id").groupBy("dt_hour").pivot("name", registered).agg(F.first("active"))
-    pairs = list(itertools.combinations(registered, 2))
+    registered = {r["name"]: r["entity_id"] for r in chosen.orderBy("name").collect()}
+    ids = F.broadcast(chosen.select("entity_id"))
+    hourly = hourly_activity_by_id(samples.join(ids, "entity_id", "left_semi"))
+    wide = hourly.groupBy("dt_hour").pivot("entity_id", list(registered.values())).agg(F.first("active"))
+    pairs = list(itertools.combinations(sorted(registered), 2))
     if not pairs:
         return entities.sparkSession.createDataFrame([], "name_a string, name_b string, hours bigint, corr double")
     aggs = []
     for i, (a, b) in enumerate(pairs):
-        ca, cb = F.col(f"`{a}`"), F.col(f"`{b}`")
+        ca, cb = F.col(str(registered[a])), F.col(str(registered[b]))
         aggs.append(F.count(F.when(ca.isNotNull() & cb.isNotNull(), F.lit(1))).alias(f"h{i}"))
         aggs.append(F.corr(ca, cb).alias(f"c{i}"))
     row = wide.agg(*aggs)

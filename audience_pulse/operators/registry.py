@@ -15,6 +15,7 @@ from audience_pulse import schemas
 from audience_pulse.functions import strip_blank
 from audience_pulse.operators.responses import keep_outcomes
 from audience_pulse.operators.sequence import global_row_number
+from audience_pulse.session import written
 
 
 def parse_watchlist(watchlist: DataFrame) -> DataFrame:
@@ -95,13 +96,19 @@ def name_case_conflicts(entities: DataFrame) -> DataFrame:
 
 def poll_queue(entities: DataFrame, samples: DataFrame, num_blocks: int | None = None) -> DataFrame:
     """Active entities in polling order: never sampled first, then the longest
-    since their last sample, then by id; ``position`` is 1..n without gaps."""
+    since their last sample, then by id; ``position`` is 1..n without gaps.
+
+    The queue is written once, so samples are aggregated once.  Entities without
+    a sample are numbered by id on their own, as they have no time to spread them.
+    """
     last = samples.groupBy("entity_id").agg(F.max("ts_ms").alias("last_ts_ms"))
     active = entities.where(F.col("is_active")).select("entity_id", "name")
-    queue = active.join(last, "entity_id", "left")
-    order = [F.col("last_ts_ms").asc_nulls_first(), F.col("entity_id").asc()]
-    return global_row_number(queue, "last_ts_ms", order, "position", num_blocks).select(
-        "entity_id", "name", "last_ts_ms", "position")
+    queue = written(active.join(last, "entity_id", "left"), "poll-queue")
+    never, sampled = queue.where(F.col("last_ts_ms").isNull()), queue.where(F.col("last_ts_ms").isNotNull())
+    first = global_row_number(never, "entity_id", [F.col("entity_id")], "position", num_blocks)
+    then = global_row_number(sampled, "last_ts_ms", [F.col("last_ts_ms"), F.col("entity_id")], "position", num_blocks)
+    then = then.withColumn("position", F.col("position") + F.lit(never.count()))
+    return first.unionByName(then).select("entity_id", "name", "last_ts_ms", "position")
 
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audience_pulse import schemas
@@ -20,6 +20,15 @@ from audience_pulse.functions import MS_PER_HOUR, floor_div, utc_day, utc_hour_o
 COPY_KEY = ["entity_id", "ts_ms", *schemas.MEASURE_COLUMNS]
 
 
+def time_order() -> Column:
+    """One number that orders samples by time, then id (ids aren't negative).
+
+    Aggregates ordered by it hash their groups; ordered by a struct they would sort all rows.
+    """
+    wide = "decimal(19,0)"
+    return (F.col("ts_ms").cast(wide) * F.lit(10 ** 18).cast(wide) * 10 + F.col("sample_id")).cast("decimal(38,0)")
+
+
 def orphan_samples(entities: DataFrame, samples: DataFrame) -> DataFrame:
     """Per entity_id with samples but no registry row: count, time and id range."""
     per_entity = samples.groupBy("entity_id").agg(
@@ -79,14 +88,12 @@ def consecutive_pairs(samples: DataFrame, bucket_ms: int = MS_PER_HOUR, id_col:
              .where(F.col("prev_sample_id").isNotNull())
              .select("entity_id", "prev_ts_ms", "prev_sample_id", "ts_ms", "sample_id"))
     ends = s.groupBy("entity_id", "_b").agg(
-        F.min(F.struct("ts_ms", "sample_id")).alias("first"),
-        F.max(F.struct("ts_ms", "sample_id")).alias("last"))
+        F.min("ts_ms").alias("ts_ms"), F.min_by("sample_id", time_order()).alias("sample_id"),
+        F.max("ts_ms").alias("last_ts_ms"), F.max_by("sample_id", time_order()).alias("last_sample_id"))
     wb = Window.partitionBy("entity_id").orderBy("_b")
-    linked = ends.withColumn("prev", F.lag("last").over(wb)).where(F.col("prev").isNotNull())
-    boundary = linked.select("entity_id", F.col("prev.ts_ms").alias("prev_ts_ms"),
-                             F.col("prev.sample_id").alias("prev_sample_id"),
-                             F.col("first.ts_ms").alias("ts_ms"), F.col("first.sample_id").alias("sample_id"))
-    return inner.unionByName(boundary)
+    linked = ends.withColumns({"prev_ts_ms": F.lag("last_ts_ms").over(wb), "prev_sample_id": F.lag("last_sample_id").over(wb)})
+    boundary = linked.where(F.col("prev_sample_id").isNotNull())
+    return inner.unionByName(boundary.select(*inner.columns))
 
 
 def sample_gaps(samples: DataFrame, min_gap_ms: int = MS_PER_HOUR) -> DataFrame:
@@ -132,29 +139,26 @@ def entity_snapshot(entities: DataFrame, samples: DataFrame) -> DataFrame:
 def latest_per_entity(samples: DataFrame) -> DataFrame:
     """Per entity_id, all columns of its sample with the highest sample_id."""
     cols = [c for c in schemas.SAMPLE_COLUMNS if c != "entity_id"]
-    agg = samples.groupBy("entity_id").agg(F.max_by(F.struct(*cols), F.col("sample_id")).alias("s"))
-    return agg.select("entity_id", *[F.col(f"s.{c}").alias(c) for c in cols])
+    return samples.groupBy("entity_id").agg(*[F.max_by(c, "sample_id").alias(c) for c in cols])
 
 
 def audience_milestones(entities: DataFrame, samples: DataFrame) -> DataFrame:
     """For each registered entity and power of ten 10^level (level 0 and up),
     the first sample (by time, ties by id) whose audience reached it.
 
-    Each sample contributes one row per level it reaches (at most 19 for a
-    BIGINT audience); the first one per (entity, level) is a grouped minimum,
-    combined map-side.
+    Samples are first reduced to one per entity and highest level reached; only
+    those are expanded to the levels below (at most 19 for a BIGINT audience).
     """
-    measured = samples.where(F.col("subscribers") >= F.lit(1))
-    top = F.floor(F.log10(F.col("subscribers").cast("double"))).cast("int")
-    levels = measured.select("entity_id", "ts_ms", "sample_id", "subscribers",
-                             F.explode(F.sequence(F.lit(0), top)).alias("level"))
-    # log10 of a double can land just below an exact power of ten; keep only true crossings.
-    levels = levels.where(F.col("subscribers") >= F.pow(F.lit(10), F.col("level")).cast("bigint"))
-    first = levels.groupBy("entity_id", "level").agg(
-        F.min(F.struct("ts_ms", "sample_id", "subscribers")).alias("f"))
+    def first_per_level(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("entity_id", "level").agg(
+            *[F.min_by(c, time_order()).alias(c) for c in ("ts_ms", "sample_id", "subscribers")])
+
+    # The number of digits gives the level exactly, where a logarithm may be off by one.
+    digits = F.length(F.col("subscribers").cast("string"))
+    top = first_per_level(samples.where(F.col("subscribers") >= F.lit(1)).withColumn("level", digits - 1))
+    first = first_per_level(top.withColumn("level", F.explode(F.sequence(F.lit(0), F.col("level")))))
     return first.join(entities.select("entity_id", "name"), "entity_id").select(
-        "name", "level", F.col("f.ts_ms").alias("first_ts_ms"), F.col("f.sample_id").alias("first_sample_id"),
-        F.col("f.subscribers").alias("subscribers"))
+        "name", "level", F.col("ts_ms").alias("first_ts_ms"), F.col("sample_id").alias("first_sample_id"), "subscribers")
 
 
 ORPHAN_SAMPLES_SQL = """

@@ -60,14 +60,22 @@ def _before_in_block_order(per_block: DataFrame, value: str, name: str, how: str
 
 
 def global_row_number(df: DataFrame, lead: str, order: list, name: str = "position",
-                      num_blocks: int | None = None) -> DataFrame:
+                      num_blocks: int | None = None, within: list | None = None) -> DataFrame:
     """Add the 1-based position of each row in ``order``, which must be total
-    and start with column ``lead`` (ascending, NULLs first)."""
+    and start with column ``lead`` (ascending, NULLs first).
+
+    With ``within``, rows are numbered anew for each value of those columns.
+    """
+    keys = [*(within or []), BLOCK]
     blocks = value_blocks(df, lead, num_blocks)
-    in_block = blocks.withColumn("_rn", F.row_number().over(Window.partitionBy(BLOCK).orderBy(*order)))
-    per_block = blocks.groupBy(BLOCK).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = _before_in_block_order(per_block, "_n", "_off", "sum")
-    return (in_block.join(offsets, BLOCK)
+    in_block = blocks.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    per_block = blocks.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    if within:
+        before = Window.partitionBy(*within).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_block.select(*keys, F.sum("_n").over(before).alias("_off"))
+    else:
+        offsets = _before_in_block_order(per_block, "_n", "_off", "sum")
+    return (in_block.join(offsets, keys)
             .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn")).cast("bigint"))
             .drop(BLOCK, "_rn", "_off"))
 

@@ -21,16 +21,14 @@ def _latest_registered(entities: DataFrame, samples: DataFrame):
     Counting and picking the latest sample happen per entity first (combined
     map-side), so only one row per entity meets the registry.
     """
-    last = F.struct("sample_id", "ts_ms", "accounts_active", "subscribers")
+    values = ("ts_ms", "accounts_active", "subscribers")
     per_entity = samples.groupBy("entity_id").agg(
-        F.count(F.lit(1)).alias("n"), F.max_by(last, F.col("sample_id")).alias("latest"))
+        F.count(F.lit(1)).alias("n"), F.max("sample_id").alias("latest_id"),
+        *[F.max_by(c, "sample_id").alias(c) for c in values])
     tagged = per_entity.join(entities.select("entity_id", "name"), "entity_id", "left")
-    pick = F.struct("name", F.col("latest.ts_ms").alias("ts_ms"),
-                    F.col("latest.accounts_active").alias("accounts_active"),
-                    F.col("latest.subscribers").alias("subscribers"))
     return tagged.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_records"),
-        F.max_by(pick, F.when(F.col("name").isNotNull(), F.col("latest.sample_id"))).alias("last"),
+        F.max_by(F.struct("name", *values), F.when(F.col("name").isNotNull(), F.col("latest_id"))).alias("last"),
     )
 
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from audience_pulse.functions import local_hour_of_day, percent, utc_day, utc_hour_of_day, utc_weekday
 from audience_pulse.operators.activity import activity_aggregates
+from audience_pulse.operators.samples import time_order
+from audience_pulse.operators.sequence import global_row_number
+from audience_pulse.session import written
 
 
 def _names(entities: DataFrame) -> DataFrame:
@@ -29,12 +32,13 @@ def daily_rollup(entities: DataFrame, samples: DataFrame) -> DataFrame:
 def daily_activity_rank(entities: DataFrame, samples: DataFrame) -> DataFrame:
     """Each day's league table by relative activity (ties by name); unique ranks.
 
-    A day's table has one row per entity sampled that day, so the window holds
-    at most the registry size.
+    A day's table has one row per entity sampled that day.  It is ranked in
+    blocks of similar activity, so a large registry spreads over many tasks.
     """
     rows = daily_rollup(entities, samples).where(F.col("active").isNotNull())
-    w = Window.partitionBy("day").orderBy(F.col("active").desc(), F.col("name").asc())
-    return rows.select("day", "name", "active", F.row_number().over(w).cast("int").alias("rank"))
+    rows = written(rows.select("day", "name", "active", (-F.col("active")).alias("_falling")), "daily-activity")
+    ranked = global_row_number(rows, "_falling", [F.col("_falling"), F.col("name")], "rank", within=["day"])
+    return ranked.select("day", "name", "active", F.col("rank").cast("int").alias("rank"))
 
 
 def rank_movers(entities: DataFrame, samples: DataFrame) -> DataFrame:
@@ -53,14 +57,12 @@ def subscriber_growth(entities: DataFrame, samples: DataFrame) -> DataFrame:
     """Audience change between each entity's first and last measured sample
     (by time, ties by id)."""
     measured = samples.where(F.col("subscribers").isNotNull())
-    order = F.struct("ts_ms", "sample_id")
     per = measured.groupBy("entity_id").agg(
-        F.min(order).alias("_first"), F.min_by("subscribers", order).alias("first_subscribers"),
-        F.max(order).alias("_last"), F.max_by("subscribers", order).alias("last_subscribers"))
+        F.min("ts_ms").alias("first_ts_ms"), F.min_by("subscribers", time_order()).alias("first_subscribers"),
+        F.max("ts_ms").alias("last_ts_ms"), F.max_by("subscribers", time_order()).alias("last_subscribers"))
     change = F.col("last_subscribers") - F.col("first_subscribers")
     return per.join(_names(entities), "entity_id").select(
-        "name", F.col("_first.ts_ms").alias("first_ts_ms"), "first_subscribers",
-        F.col("_last.ts_ms").alias("last_ts_ms"), "last_subscribers",
+        "name", "first_ts_ms", "first_subscribers", "last_ts_ms", "last_subscribers",
         change.alias("change"), percent(change, "first_subscribers").alias("growth_pct"))
 
 

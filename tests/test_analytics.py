@@ -132,3 +132,11 @@ def test_forecast_beats_last_value(spark, data_root, scale):
             ours.append((abs(g["predicted"] - g["actual"]) / g["actual"].abs()).mean())
             naive.append((abs(last - g["actual"]) / g["actual"].abs()).mean())
     assert np.median(ours) <= np.median(naive)
+
+
+def test_similarity_of_names_that_differ_by_case(spark):
+    entities = spark.createDataFrame([(1, "news", True), (2, "News", True), (3, "a`b", True)], "entity_id long, name string, is_active boolean")
+    rows = [(e * 10 + h, e, h * 3600000, 100, 10 + h * (1 if e < 3 else -1)) for e in (1, 2, 3) for h in range(4)]
+    samples = spark.createDataFrame(rows, "sample_id long, entity_id long, ts_ms long, subscribers long, accounts_active long")
+    got = {(r.name_a, r.name_b): round(r["corr"], 6) for r in A.activity_similarity(entities, samples, ["news", "News", "a`b"]).collect()}
+    assert got == {("News", "a`b"): -1.0, ("News", "news"): 1.0, ("a`b", "news"): -1.0}

@@ -52,3 +52,12 @@ def test_body_is_parsed_once_per_row(spark, sf001):
             assert df._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
     finally:
         spark.conf.unset("spark.sql.debug.maxToStringFields")
+
+
+GROUPED_REPORTS = [R.collection_status_report, R.latest_sample_report, Q.entity_snapshot_job, Q.subscriber_growth_job,
+                   Q.sample_gaps_job, Q.poll_intervals_job, Q.audience_milestones_job]
+
+
+@pytest.mark.parametrize("job", GROUPED_REPORTS, ids=[j.__name__ for j in GROUPED_REPORTS])
+def test_groups_of_samples_are_hashed_not_sorted(spark, sf001, job):
+    assert "SortAggregate(key=[entity_id" not in _plan(job(spark, sf001))
