@@ -1,8 +1,9 @@
 """Writing jobs over a folder of tables.
 
-The tables under ``tables_dir`` are the current state (registry, sample store,
-landed log).  Each run writes into a fresh folder under the session's shared
-checkpoint folder and returns what it wrote, read back from storage.
+The tables under ``tables_dir`` are the starting state (registry, sample store,
+landed log).  Each run adds to what earlier runs left in the folder ``store`` and
+returns what it wrote, read back from storage.  Without ``store``, it writes into
+a fresh folder under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -17,69 +18,73 @@ from audience_pulse.session import new_work_dir
 from audience_pulse.sources.store import VersionedTable
 
 
-def ingest_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_responses_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Batch ingest of the landed log; returns the new samples."""
     t = open_tables(spark, tables_dir)
     work = new_work_dir(spark, "ingest")
-    store = ingest.SampleStore.at(spark, f"{work}/samples", base=t.samples)
-    result = ingest.ingest(t.responses, t.entities, store, ingest.dead_letter_table(spark, f"{work}/dead_letters"),
-                           ingest.registry_table(spark, f"{work}/registry"), work)
-    return result.samples
+    entities, history = _registry(spark, t.entities, store or work)
+    samples = ingest.SampleStore.at(spark, f"{store or work}/samples", base=t.samples)
+    dead = ingest.dead_letter_table(spark, f"{store or work}/dead_letters")
+    return ingest.ingest(t.responses, entities, samples, dead, history, work).samples
 
 
-def dead_letters_store_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dead_letters_store_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Write the dead letters of the landed log as a table keyed by response_id
     and return it."""
     t = open_tables(spark, tables_dir)
     work = new_work_dir(spark, "dead-letters")
     kept = suppression.suppress_after_gone(ingest.classify_once(t.responses, work), t.entities)
-    table = ingest.dead_letter_table(spark, f"{work}/dead_letters")
+    table = ingest.dead_letter_table(spark, f"{store or work}/dead_letters")
     fresh = ingest.new_rows(suppression.dead_letters(kept), table.read(keep_partition_columns=True), "response_id")
     seg = table.append(fresh)
     return table.read([seg])
 
 
-def append_samples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def append_samples_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Append the samples newly extracted from the log to the store; returns the store."""
     t = open_tables(spark, tables_dir)
     work = new_work_dir(spark, "append")
     kept = suppression.suppress_after_gone(ingest.classify_once(t.responses, work), t.entities)
-    store = ingest.SampleStore.at(spark, f"{work}/samples", base=t.samples)
-    return ingest.append_samples(ingest.ok_samples(kept), store)
+    samples = ingest.SampleStore.at(spark, f"{store or work}/samples", base=t.samples)
+    return ingest.append_samples(ingest.ok_samples(kept), samples)
 
 
-def samples_compaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def samples_compaction_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Rewrite the sample store into sorted date partitions; returns the new version."""
     t = open_tables(spark, tables_dir)
-    work = new_work_dir(spark, "compaction")
+    work = store or new_work_dir(spark, "compaction")
     out = VersionedTable(spark, f"{work}/samples", schemas.SAMPLES)
     return ingest.compact_samples(t.samples, out).select(*schemas.SAMPLE_COLUMNS)
 
 
-def _registry_store(spark: SparkSession, label: str) -> VersionedTable:
-    """A registry history in a fresh folder.  The current registry (the input
-    table) is the previous version and stays readable where it is."""
-    return ingest.registry_table(spark, f"{new_work_dir(spark, label)}/registry")
+def _registry(spark: SparkSession, initial: DataFrame, root: str) -> tuple[DataFrame, VersionedTable]:
+    """The current registry, ``initial`` before the first version, and its history under ``root``."""
+    history = ingest.registry_table(spark, f"{root}/registry")
+    return (initial if history.latest() is None else history.read()), history
 
 
-def watchlist_sync_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def watchlist_sync_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     t = open_tables(spark, tables_dir)
-    return ingest.sync_registry(t.watchlist, t.entities, _registry_store(spark, "watchlist-sync"))
+    current, history = _registry(spark, t.entities, store or new_work_dir(spark, "watchlist-sync"))
+    return ingest.sync_registry(t.watchlist, current, history)
 
 
-def deactivate_gone_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def deactivate_gone_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     t = open_tables(spark, tables_dir)
     narrow = responses.classify_parsed(t.responses).select("entity_id", "outcome")
-    return ingest.deactivate_registry(narrow, t.entities, _registry_store(spark, "deactivate"))
+    current, history = _registry(spark, t.entities, store or new_work_dir(spark, "deactivate"))
+    return ingest.deactivate_registry(narrow, current, history)
 
 
-def registry_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def registry_refresh_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     t = open_tables(spark, tables_dir)
     narrow = responses.classify_parsed(t.responses).select("entity_id", "outcome")
-    return ingest.refresh_registry(t.watchlist, narrow, t.entities, _registry_store(spark, "registry-refresh"))
+    current, history = _registry(spark, t.entities, store or new_work_dir(spark, "registry-refresh"))
+    return ingest.refresh_registry(t.watchlist, narrow, current, history)
 
 
-def registry_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def registry_changes_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Run one registry refresh and report what it changed against the current registry."""
-    refreshed = registry_refresh_job(spark, tables_dir)
-    return registry.registry_changes(open_tables(spark, tables_dir).entities, refreshed)
+    root = store or new_work_dir(spark, "registry-changes")
+    before, _ = _registry(spark, open_tables(spark, tables_dir).entities, root)
+    return registry.registry_changes(before, registry_refresh_job(spark, tables_dir, root))

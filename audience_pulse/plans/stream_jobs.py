@@ -1,9 +1,11 @@
 """Streaming jobs over a folder of tables, run until the input is processed.
 
 Each run reads a table under ``tables_dir`` as a stream (new files of the
-table's folder), keeps its checkpoint and output in a fresh folder under the
-session's shared checkpoint folder, processes everything available, and
-returns the output table as a DataFrame.
+table's folder), processes everything available, and returns the output table
+as a DataFrame.  Checkpoint and output lie in the folder ``store``, so a later
+run with the same folder goes on where this one stopped; each job needs a folder
+of its own.  Without ``store``, they lie in a fresh folder under the session's
+shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -27,56 +29,56 @@ def _samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_samples_stream(spark, table_path(tables_dir, "samples"))
 
 
-def hourly_activity_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_activity_stream_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Hourly relative activity per entity, kept current while samples arrive."""
     t = open_tables(spark, tables_dir)
-    work = new_work_dir(spark, "hourly-stream")
+    work = store or new_work_dir(spark, "hourly-stream")
     out = jobs.hourly_activity_table(spark, f"{work}/out")
     _run(jobs.hourly_activity_stream(_samples(spark, tables_dir), t.entities, out, f"{work}/checkpoint"))
     return jobs.hourly_activity_view(out)
 
 
-def trending_entities_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trending_entities_stream_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Relative activity per entity over 24-hour windows sliding by an hour, kept current."""
     t = open_tables(spark, tables_dir)
-    work = new_work_dir(spark, "trending-stream")
+    work = store or new_work_dir(spark, "trending-stream")
     out = jobs.trending_table(spark, f"{work}/out")
     _run(jobs.trending_entities_stream(_samples(spark, tables_dir), t.entities, out, f"{work}/checkpoint"))
     return jobs.trending_view(out)
 
 
-def relative_activity_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def relative_activity_stream_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """The flagship report kept current while samples arrive."""
     t = open_tables(spark, tables_dir)
-    work = new_work_dir(spark, "relative-stream")
+    work = store or new_work_dir(spark, "relative-stream")
     out = jobs.relative_activity_table(spark, f"{work}/out")
     _run(jobs.relative_activity_stream(_samples(spark, tables_dir), t.entities, out, f"{work}/checkpoint"))
     return jobs.relative_activity_view(out)
 
 
-def collection_status_stream_job(spark: SparkSession, tables_dir: str, tz: str = REPORT_TZ) -> DataFrame:
+def collection_status_stream_job(spark: SparkSession, tables_dir: str, tz: str = REPORT_TZ, store: str | None = None) -> DataFrame:
     """The status row kept current while samples arrive."""
     t = open_tables(spark, tables_dir)
-    work = new_work_dir(spark, "status-stream")
+    work = store or new_work_dir(spark, "status-stream")
     out = jobs.collection_status_table(spark, f"{work}/out")
     _run(jobs.collection_status_stream(_samples(spark, tables_dir), t.entities, out, f"{work}/checkpoint"))
     return jobs.collection_status_view(out, tz)
 
 
-def entity_snapshot_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def entity_snapshot_upsert_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """A table of each entity's latest sample (by id), upserted per micro-batch."""
     open_tables(spark, tables_dir)
-    work = new_work_dir(spark, "snapshot-stream")
+    work = store or new_work_dir(spark, "snapshot-stream")
     out = jobs.entity_snapshot_table(spark, f"{work}/out")
     _run(jobs.entity_snapshot_upsert(_samples(spark, tables_dir), out, f"{work}/checkpoint"))
     return out.read().select("entity_id", "sample_id", "ts_ms", "subscribers", "accounts_active",
                              "public_traffic", "created_utc", "quarantine", "accounts_active_is_fuzzed")
 
 
-def suppress_after_gone_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def suppress_after_gone_stream_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Responses up to each entity's first 'not found', with per-entity stream state."""
     open_tables(spark, tables_dir)
-    work = new_work_dir(spark, "suppress-stream")
+    work = store or new_work_dir(spark, "suppress-stream")
     out = jobs.suppressed_table(spark, f"{work}/out")
     stream = read_responses(spark, table_path(tables_dir, "responses"), streaming=True)
     classified = responses.classify_responses(stream, dedupe=False)
@@ -84,20 +86,20 @@ def suppress_after_gone_stream_job(spark: SparkSession, tables_dir: str) -> Data
     return jobs.suppressed_view(out)
 
 
-def outage_windows_stream_job(spark: SparkSession, tables_dir: str, pause_ms: int = 120_000) -> DataFrame:
+def outage_windows_stream_job(spark: SparkSession, tables_dir: str, pause_ms: int = 120_000, store: str | None = None) -> DataFrame:
     """Outage windows over the server errors landed by the response stream."""
     open_tables(spark, tables_dir)
-    work = new_work_dir(spark, "outage-stream")
+    work = store or new_work_dir(spark, "outage-stream")
     out = jobs.outage_events_table(spark, f"{work}/out")
     stream = read_responses(spark, table_path(tables_dir, "responses"), streaming=True)
     _run(jobs.outage_events_stream(stream, out, f"{work}/checkpoint"))
     return jobs.outage_windows_view(out, pause_ms)
 
 
-def ingest_responses_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_responses_stream_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Continuous ingest of the response log; returns the samples it appended."""
     t = open_tables(spark, tables_dir)
-    work = new_work_dir(spark, "ingest-stream")
+    work = store or new_work_dir(spark, "ingest-stream")
     ingest = jobs.IngestStream(spark, f"{work}/store", t.entities, base_samples=t.samples)
     stream = read_responses(spark, table_path(tables_dir, "responses"), streaming=True)
     _run(ingest.start(stream, f"{work}/checkpoint"))
