@@ -59,6 +59,7 @@ def prior_strength(hosts: DataFrame, share: float) -> float:
 
     This is the moment estimate for a beta-binomial distribution, kept between 1 and 1000.
     """
+    hosts = hosts.where(F.col("labelled") > 0)
     spread, pages, count = hosts.agg(F.sum((F.col("bad") - share * F.col("labelled")) ** 2 / F.col("labelled")),
                                      F.sum("labelled"), F.count("*")).first()
     if not count or pages == count:
@@ -67,14 +68,19 @@ def prior_strength(hosts: DataFrame, share: float) -> float:
     return min(1000.0, max(1.0, 1 / likeness - 1)) if likeness > 0 else 1000.0
 
 
-def host_reputation(outcomes: DataFrame, caution: float = 1.64) -> DataFrame:
-    """(host, labelled, bad_share, bad_bound) from one row per labelled page (host, bad 0/1).
+def host_reputation(outcomes: DataFrame, asked: DataFrame, caution: float = 1.64) -> DataFrame:
+    """(host, labelled, bad_share, bad_bound) for the hosts of `outcomes` and of `asked` (host).
+
+    `outcomes` has one row per labelled page: host and bad (0 or 1).  A host without
+    any has the share of its domain, or of the next level that has labelled pages.
 
     Each level's share is a beta-binomial posterior mean whose prior has the mean of
     the level above and the weight that `prior_strength` finds; the suffixes' prior is
     the overall share.  `bad_bound` lies `caution` posterior deviations below the share.
     """
-    hosts = stored(outcomes.groupBy("host").agg(F.sum("bad").alias("bad"), F.count("*").alias("labelled")), "host-outcomes")
+    rows = outcomes.select("host", F.col("bad").cast("long").alias("bad"), F.lit(1).alias("pages")).union(
+        asked.select("host", F.lit(0).cast("long"), F.lit(0)))
+    hosts = stored(rows.groupBy("host").agg(F.sum("bad").alias("bad"), F.sum("pages").alias("labelled")), "host-outcomes")
     hosts = hosts.withColumns({"domain": registered_domain(F.col("host")), "suffix": suffix_of(F.col("host"))})
     total = lambda of, name: of.groupBy(name).agg(F.sum("bad").alias(f"{name}_bad"), F.sum("labelled").alias(f"{name}_pages"))
     overall = hosts.agg((F.sum("bad") + 1) / (F.sum("labelled") + 2)).first()[0] or 0.5
@@ -92,9 +98,12 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: dict[str, str], mos
     """`pages` as structs `page` with `host`, `path`, `rule`, `bad_bound` and `verdict` (allow or block).
 
     `outcomes` has one row per labelled page: host and bad (0 or 1).  Hosts without a
-    labelled page, and URLs without a host, are allowed unless a rule blocks them.
+    labelled page are judged by their domain, suffix or all pages.  URLs without a host
+    are allowed unless a rule blocks them.
     """
-    known = stored(host_reputation(outcomes.where(F.col("host") != "")), "host-reputation")
+    named = F.col("host") != ""
+    asked = pages.select(host_of(F.col("url")).alias("host"))
+    known = stored(host_reputation(outcomes.where(named), asked.where(named)), "host-reputation")
     rows = pages.select(F.struct("*").alias("page"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     rows = rows.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     rows = rows.join(known.select("host", "bad_bound"), "host", "left")

@@ -136,6 +136,16 @@ def test_hosts_are_judged_by_outcomes_and_rules(spark):
         urls[4][0]: ("net/", "block"), None: (None, "allow")}
 
 
+def test_hosts_without_labelled_pages_are_judged_by_their_domain_and_suffix(spark):
+    outcomes = [(f"h{k}.good.org", 0) for k in range(20) for _ in range(10)] + [(f"h{k}.bad.org", 1) for k in range(4) for _ in range(10)]
+    outcomes += [(f"www.b{k}.biz", 1) for k in range(4) for _ in range(10)]
+    urls = ["http://new.bad.org/", "http://new.good.org/", "http://new.org/", "http://new.biz/", "http://new.info/"]
+    found = url_reputation.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"),
+                                      spark.createDataFrame(outcomes, "host string, bad int"), {}).collect()
+    assert all(r.bad_bound is not None for r in found)
+    assert {r.page.url: r.verdict for r in found} == dict(zip(urls, ["block", "allow", "allow", "block", "allow"]))
+
+
 def test_likelihood_beats_word_counts_on_held_out_texts(spark, docs, empty):
     text = lambda k: " ".join(f"{'ab'[k % 2]}{random.Random(k * 99 + j).randrange(30)}" for j in range(60))
     rows = spark.createDataFrame([(k, text(k), "en", "s", 1, "") for k in range(400)], SCHEMA)
