@@ -1,11 +1,11 @@
 """A hidden Markov language model, trained over the cluster, that gives exact text likelihoods.
 
-The model emits symbols: the most frequent words have one each, all others share a fixed
-number of classes by hash.  A word of a class then has its smoothed share of the class.
-So the model stays small while word counts grow with the corpus.  Baum-Welch trains it:
-each partition adds up expected counts under the current model, a grouped sum joins them,
-and the sums are the next model.  The likelihood of a text comes from the scaled forward
-recursion over all of its words.
+Baum-Welch first finds the states with a small set of symbols: the most frequent words
+have one each, all others share a fixed number of classes by hash.  Each partition adds up
+expected counts under the current model, a grouped sum joins them, and the sums are the
+next model.  A last step does the same for every single word, so each word of the corpus
+gets emissions of its own, in a table that grows with the vocabulary.  The likelihood of a
+text comes from the scaled forward recursion over all of its words.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from audience_pulse.llm.word_arrays import NOT_BLANK, Block, blocks
 #: Added to each word's count.
 SMOOTHING = 0.1
 
+#: How many occurrences the overall shares of the states weigh in the shares of one word.
+STATE_PRIOR = 1.0
+
 #: Training reads the corpus in stretches of so many words, a few hundred side by side.
 STRETCH, SIDE_BY_SIDE = 256, 512
 
@@ -54,20 +57,24 @@ class Words:
     def size(self) -> int:
         return self.own + len(self.class_total) + 1
 
-    def encode(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Symbol and known count (or 0) of each word."""
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word stands in `hashes`, and whether it is there at all."""
         if not len(self.hashes):
-            return self.own + (hashes % np.uint64(len(self.class_total))).astype(np.int64), np.zeros(len(hashes), np.int64)
+            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        here = self.hashes[at] == hashes
-        symbol = np.where(here, self.symbols[at], -1)
+        return at, self.hashes[at] == hashes
+
+    def encode(self, hashes: np.ndarray, at: np.ndarray, here: np.ndarray) -> np.ndarray:
+        """Symbol of each word, from what `find` says."""
+        symbol = np.full(len(hashes), -1)
+        symbol[here] = self.symbols[at[here]]
         classes = self.own + (hashes % np.uint64(len(self.class_total))).astype(np.int64)
-        return np.where(symbol >= 0, symbol, classes), np.where(here, self.counts[at], 0)
+        return np.where(symbol >= 0, symbol, classes)
 
 
 @dataclass
 class Model:
-    """Probabilities: first state, next state by state, and symbol by state (one row per symbol)."""
+    """Probabilities: first state, next state by state, and symbol by state (one row per symbol, the end last)."""
 
     start: np.ndarray
     move: np.ndarray
@@ -116,8 +123,8 @@ def _first_model(words: Words, states: int, seed: int) -> Model:
     return Model(np.full(states, 1 / states), move, emit / emit.sum(0))
 
 
-def expected_counts(stream: np.ndarray, model: Model, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions for columns of symbols; after an `end` a new text starts."""
+def _state_chances(stream: np.ndarray, model: Model, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Chance of each state at each place of columns of symbols, and expected moves; after an `end` a new text starts."""
     length, width = stream.shape
     states = len(model.start)
     emit = model.emit[stream]
@@ -139,10 +146,27 @@ def expected_counts(stream: np.ndarray, model: Model, end: int) -> tuple[np.ndar
         moves += np.where(ends[t], 0.0, ahead[t]).T @ later
         back = np.where(ends[t], 1.0, later @ model.move.T)
         chance[t] = ahead[t] * back
-    starts = chance[1:][ends[:-1, :, 0]].sum(0)
-    flat, weights = stream.ravel(), chance.reshape(-1, states)
-    emits = np.stack([np.bincount(flat, weights[:, k], len(model.emit)) for k in range(states)], 1)
-    return starts, moves * model.move, emits
+    return chance, moves * model.move
+
+
+def _add_up(places: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the rows of `weights` for each place below `size`."""
+    return np.stack([np.bincount(places, column, size) for column in weights.T], 1)
+
+
+def expected_counts(stream: np.ndarray, model: Model, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected starts, moves and emissions for columns of symbols; after an `end` a new text starts."""
+    chance, moves = _state_chances(stream, model, end)
+    starts = chance[1:][stream[:-1] == end].sum(0)
+    return starts, moves, _add_up(stream.ravel(), chance.reshape(-1, len(model.start)), len(model.emit))
+
+
+def _pieces(stream: np.ndarray) -> Iterator[np.ndarray]:
+    """Consecutive parts of a stream as columns of up to `STRETCH` symbols."""
+    for at in range(0, len(stream), STRETCH * SIDE_BY_SIDE):
+        part = stream[at:at + STRETCH * SIDE_BY_SIDE]
+        whole = len(part) // STRETCH * STRETCH
+        yield from (piece for piece in (part[:whole].reshape(-1, STRETCH).T, part[whole:, None]) if piece.size)
 
 
 def _improve(encoded: DataFrame, model: Model, end: int) -> Model:
@@ -150,14 +174,9 @@ def _improve(encoded: DataFrame, model: Model, end: int) -> Model:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            stream = batch.column(0).flatten().to_numpy()
-            for at in range(0, len(stream), STRETCH * SIDE_BY_SIDE):
-                part = stream[at:at + STRETCH * SIDE_BY_SIDE]
-                whole = len(part) // STRETCH * STRETCH
-                for piece in (part[:whole].reshape(-1, STRETCH).T, part[whole:, None]):
-                    if piece.size:
-                        new = np.concatenate([x.ravel() for x in expected_counts(piece, model, end)])
-                        total = new if total is None else total + new
+            for piece in _pieces(batch.column(0).flatten().to_numpy()):
+                new = np.concatenate([x.ravel() for x in expected_counts(piece, model, end)])
+                total = new if total is None else total + new
         if total is not None:
             yield pa.record_batch([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["cell", "count"])
 
@@ -177,7 +196,7 @@ def train(docs: DataFrame, words: Words, states: int = 8, passes: int = 5, seed:
         out = []
         for block in blocks(texts):
             hashes, bounds = _words_of(block)
-            symbols = np.insert(words.encode(hashes)[0], bounds[1:], words.size - 1).astype(np.int32)
+            symbols = np.insert(words.encode(hashes, *words.find(hashes)), bounds[1:], words.size - 1).astype(np.int32)
             out.append(pa.ListArray.from_arrays(pa.array((bounds + np.arange(len(bounds))).astype(np.int32)), pa.array(symbols)))
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
 
@@ -209,47 +228,126 @@ def log_likelihoods(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> np
     return out
 
 
-_SCORED = StructType([StructField("n_words", LongType()), StructField("n_known", LongType()),
-                      StructField("base", DoubleType()), StructField("model", DoubleType()), StructField("rare", ArrayType(LongType()))])
+@dataclass
+class Emissions:
+    """How much likelier each state makes a word than its share of all words does.
+
+    `frequent` has a row for each of `Words.hashes`, then one for unseen words; `end` is for
+    the end of a text.  `others` (word, count, ratios) holds all words, to be joined.
+    """
+
+    frequent: np.ndarray
+    end: np.ndarray
+    others: DataFrame
+
 
+def _count_states(docs: DataFrame, words: Words, model: Model) -> DataFrame:
+    """(word, count, s0, s1, ...): how often each word occurs, and is expected in each state; NULL is the end of a text."""
+    names, known = [f"s{k}" for k in range(len(model.start))], len(words.hashes)
 
-def score(docs: DataFrame, words: Words, model: Model, vocabulary: DataFrame) -> DataFrame:
+    def rows(word: pa.Array, count: np.ndarray, chances: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([word, pa.array(count), *map(pa.array, chances.T.copy())], ["word", "count", *names])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, sums = np.zeros(known + 1, np.int64), np.zeros((known + 1, len(names)))
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                hashes, bounds = _words_of(block)
+                at, here = words.find(hashes)
+                places = np.insert(np.where(here, at, -1), bounds[1:], known)
+                stream = np.insert(words.encode(hashes, at, here), bounds[1:], words.size - 1)
+                chances = np.concatenate([_state_chances(x, model, words.size - 1)[0].swapaxes(0, 1).reshape(-1, len(names))
+                                          for x in _pieces(stream)])
+                frequent = places >= 0
+                numbers += np.bincount(places[frequent], minlength=known + 1)
+                sums += _add_up(places[frequent], chances[frequent], known + 1)
+                if not here.all():
+                    yield rows(pa.array(hashes[~here].view(np.int64)), np.ones((~here).sum(), np.int64), chances[~frequent])
+        found = np.flatnonzero(numbers)
+        word = np.append(words.hashes, np.uint64(0)).view(np.int64)[found]
+        yield rows(pa.array(word, mask=found == known), numbers[found], sums[found])
+
+    counted = docs.select("text").mapInArrow(count, ", ".join(["word long", "count long", *(f"{x} double" for x in names)]))
+    return counted.groupBy("word").agg(*[F.sum(x).alias(x) for x in ("count", *names)])
+
+
+def learn_emissions(docs: DataFrame, words: Words, model: Model) -> Emissions:
+    """One Baum-Welch step for the emissions of every word of `docs`.
+
+    A word's shares of the states are smoothed towards those of all words.  The ratios are
+    scaled so that the probabilities of all words, an unseen one and the end sum to 1 in each state.
+    """
+    counts = stored(_count_states(docs, words, model), "word-states")
+    names = counts.columns[2:]
+    sums = np.array([x or 0.0 for x in counts.agg(*[F.sum(x) for x in names]).first()])
+    overall = (sums + 1) / (sums + 1).sum()
+    shares = [(F.col(x) + STATE_PRIOR * float(p)) / (F.col("count") + STATE_PRIOR) for x, p in zip(names, overall)]
+    mass = counts.agg(*[F.sum((F.col("count") + SMOOTHING) * x) for x in shares]).first()
+    mass = np.array([x or 0.0 for x in mass]) + SMOOTHING * overall
+    mass /= words.total + SMOOTHING * (words.distinct + 1)
+    ratios = counts.select("word", "count", F.array(*[(x / float(m)).cast("float") for x, m in zip(shares, mass)]).alias("ratios"))
+    named = ratios.where(F.col("word").isNotNull())
+    top = named.orderBy(F.desc("count"), "word").limit(len(words.hashes)).toPandas()
+    order = np.argsort(top["word"].to_numpy(np.int64).view(np.uint64))
+    unseen = overall / mass
+    end = ratios.where(F.col("word").isNull()).first()
+    return Emissions(np.array([*top["ratios"].iloc[order], unseen], np.float64), np.array(end.ratios) if end else unseen, named)
+
+
+_READ = StructType([StructField("n_words", LongType()), StructField("n_known", LongType()), StructField("base", DoubleType()),
+                    StructField("places", ArrayType(IntegerType())), StructField("rare", ArrayType(LongType()))])
+
+
+def score(docs: DataFrame, words: Words, model: Model, emissions: Emissions) -> DataFrame:
     """`docs` as structs `doc` with `n_tokens`, `n_known`, `base_score` and `score`, log10 probabilities of whole texts.
 
-    Tasks know the frequent words.  The others are looked up in `vocabulary` by a join.
+    Tasks know the frequent words.  The others are looked up in `emissions` by a join.
     """
-    class_size = np.log10(words.class_total + SMOOTHING * (words.class_distinct + 1))
     unseen = float(np.log10(SMOOTHING))
 
-    @F.arrow_udf(_SCORED)
-    def scores(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf(_READ)
+    def read_words(texts: pa.Array) -> pa.Array:
         out = []
         for block in blocks(texts):
             hashes, bounds = _words_of(block)
-            symbols, counts = words.encode(hashes)
-            weight = np.log10(counts + SMOOTHING)
-            shared = symbols >= words.own
-            in_class = np.where(shared, weight - class_size[np.where(shared, symbols - words.own, 0)], 0.0)
-            likely = log_likelihoods(symbols, bounds, model)
+            at, here = words.find(hashes)
+            weight = np.full(len(hashes), unseen)
+            weight[here] = np.log10(words.counts[at[here]] + SMOOTHING)
             sums = lambda x: np.diff(np.concatenate(([0], np.cumsum(x)))[bounds])
-            rare = counts == 0
-            rare_ends = np.concatenate(([0], np.cumsum(rare)))[bounds].astype(np.int32)
+            rare_ends = np.concatenate(([0], np.cumsum(~here)))[bounds].astype(np.int32)
+            places = np.where(here, at, len(words.hashes)).astype(np.int32)
             out.append(pa.StructArray.from_arrays(
-                [pa.array(np.diff(bounds)), pa.array(sums(~rare)), pa.array(sums(weight)), pa.array(likely + sums(in_class)),
-                 pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(hashes[rare].view(np.int64)))], _SCORED.names))
+                [pa.array(np.diff(bounds)), pa.array(sums(here)), pa.array(sums(weight)),
+                 pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(places)),
+                 pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(hashes[~here].view(np.int64)))], _READ.names))
         return pa.concat_arrays(out) if out else pa.array([], pa.struct([]))
 
-    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"), scores("text").alias("s"))
-                  .withColumn("doc", F.col("doc").dropFields("text")), "text-scores")
-    rare = rows.select("row", F.explode("s.rare").alias("word")).join(vocabulary, "word").groupBy("row").agg(
-        F.count("*").alias("n"), F.sum(F.log10(F.col("count") + SMOOTHING) - unseen).alias("more"))
-    more, end = F.coalesce("more", F.lit(0.0)), int(words.texts > 0)
+    frequent, end = emissions.frequent, emissions.end
+
+    @F.arrow_udf(DoubleType())
+    def gain(places: pa.Array, found: pa.Array) -> pa.Array:
+        ends = lambda lists: np.concatenate(([0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))).astype(np.int64)
+        symbols, bounds, rows = places.flatten().to_numpy().astype(np.int64), ends(places), ends(found)
+        found = found.flatten()
+        rare = np.flatnonzero(symbols == len(frequent) - 1)
+        first = np.searchsorted(rare, bounds[:-1])
+        symbols[rare[np.repeat(first, np.diff(rows)) + found.field("at").to_numpy()]] = len(frequent) + np.arange(len(found))
+        ratios = found.field("ratios").flatten().to_numpy().reshape(-1, len(end))
+        return pa.array(log_likelihoods(symbols, bounds, Model(model.start, model.move, np.concatenate((frequent, ratios, end[None])))))
+
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"), read_words("text").alias("s"))
+                  .withColumn("doc", F.col("doc").dropFields("text")), "text-words")
+    rare = rows.select("row", F.posexplode("s.rare").alias("at", "word")).join(emissions.others, "word").groupBy("row").agg(
+        F.count("*").alias("n"), F.sum(F.log10(F.col("count") + SMOOTHING) - unseen).alias("more"),
+        F.collect_list(F.struct("at", "ratios")).alias("found"))
+    more, ended = F.coalesce("more", F.lit(0.0)), int(words.texts > 0)
     size = float(np.log10(words.total + SMOOTHING * (words.distinct + 1)))
     n_tokens = F.col("s.n_words") + 1
-    return rows.join(rare, "row", "left").select(
-        "doc", n_tokens.alias("n_tokens"), (F.col("s.n_known") + F.coalesce("n", F.lit(0)) + end).alias("n_known"),
+    scored = rows.join(rare, "row", "left").select(
+        "doc", n_tokens.alias("n_tokens"), (F.col("s.n_known") + F.coalesce("n", F.lit(0)) + ended).alias("n_known"),
         (F.col("s.base") + more + float(np.log10(words.texts + SMOOTHING)) - n_tokens * size).alias("base_score"),
-        (F.col("s.model") + more).alias("score"))
+        gain("s.places", "found").alias("gain"))
+    return scored.select("doc", "n_tokens", "n_known", "base_score", (F.col("base_score") + F.col("gain")).alias("score"))
 
 
 def likelihood_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -261,6 +359,7 @@ def likelihood_scores(spark: SparkSession, tables: str) -> DataFrame:
     training = docs.where(~held_out(F.col("doc_id"), 10))
     vocabulary = stored(count_words(training), "vocabulary")
     words = gather_words(vocabulary, training.count())
-    scored = score(docs, words, train(training, words), vocabulary)
+    model = train(training, words)
+    scored = score(docs, words, model, learn_emissions(training, words, model))
     return scored.select("doc.doc_id", held_out(F.col("doc.doc_id"), 10).alias("held_out"), "n_tokens", "n_known",
                          F.lit(words.total).cast("long").alias("train_tokens"), "base_score", "score")

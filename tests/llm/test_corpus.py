@@ -152,12 +152,38 @@ def test_likelihood_beats_word_counts_on_held_out_texts(spark, docs, empty):
     for train, test in ((rows.where("doc_id < 300"), rows.where("doc_id >= 300")), (rows, docs), (empty, docs)):
         vocabulary = hidden_markov.count_words(train)
         known = hidden_markov.gather_words(vocabulary, train.count(), own=50)
-        scored = hidden_markov.score(test, known, hidden_markov.train(train, known, passes=8), vocabulary)
+        model = hidden_markov.train(train, known, passes=8)
+        scored = hidden_markov.score(test, known, model, hidden_markov.learn_emissions(train, known, model))
         assert scored.count() == test.count()
         if test is not docs:
             assert scored.where("score > base_score + 10").count() == 100
 
 
+def test_words_of_one_class_have_emissions_of_their_own(spark):
+    """Texts keep to one of two sets of words; only four words are symbols, and most are too rare for tasks to hold."""
+    text = lambda k, j: " ".join(f"{'ab'[k % 2]}{random.Random(k * 99 + i + j).randrange(40)}" if i % 3 else f"{'xy'[k % 2]}" for i in range(60))
+    rows = spark.createDataFrame([(k, text(k, 0)) for k in range(300)], "doc_id int, text string")
+    vocabulary = hidden_markov.count_words(rows)
+    scores = []
+    for held in (10, 1000):
+        known = hidden_markov.gather_words(vocabulary, rows.count(), known=held, own=2, classes=1)
+        model = hidden_markov.train(rows, known, states=2, passes=8)
+        emissions = hidden_markov.learn_emissions(rows, known, model)
+        asked = spark.createDataFrame([(0, "a1 a2 a3 a4 a5 a6 a7 a8"), (1, "a1 b2 a3 b4 a5 b6 a7 b8"), (2, "a1 new a2"), (3, None)], rows.schema)
+        found = {r.doc.doc_id: r for r in hidden_markov.score(asked, known, model, emissions).collect()}
+        assert found[0].score - found[0].base_score > found[1].score - found[1].base_score + 2
+        assert found[2].n_known == 3
+        scores.append([found[k].score for k in range(4)])
+        ratios = {r.word: (r["count"], r.ratios) for r in emissions.others.collect()}
+        assert len(ratios) == vocabulary.count() == 82
+        size = known.total + hidden_markov.SMOOTHING * (known.distinct + 1)
+        for k in range(2):
+            total = sum((n + hidden_markov.SMOOTHING) * x[k] for n, x in ratios.values())
+            total += (known.texts + hidden_markov.SMOOTHING) * emissions.end[k] + hidden_markov.SMOOTHING * emissions.frequent[-1][k]
+            assert total / size == pytest.approx(1, abs=1e-5)
+    assert scores[0] == pytest.approx(scores[1], abs=1e-4)
+
+
 def test_languages(spark, docs, empty):
     known = spark.createDataFrame([("de", "der hund und die katze", "de", "a.de"), ("fr", "le chien et la souris", None, None)] * 9,
                                   "lang string, text string, declared string, host string")
