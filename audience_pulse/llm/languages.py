@@ -87,14 +87,14 @@ def _smoothed(counts: Column, prior: Column, strength: float) -> Column:
     return F.coalesce(F.zip_with(counts, prior, lambda n, p: (n + strength * p) / (total + strength)), prior)
 
 
-def identify(docs: DataFrame, labels: DataFrame, most_languages: int = 200, strength: float = 5.0) -> DataFrame:
+def identify(docs: DataFrame, labels: DataFrame, strength: float = 5.0) -> DataFrame:
     """(doc_id, lang, probability) for each row of `docs` (doc_id, text, declared, host).
 
-    `labels` (doc_id, lang, text, declared, host) are documents of known language; the
-    `most_languages` most frequent ones are told apart.  `declared` and `host` may be
-    NULL, and a NULL text says nothing.  Without labels, `lang` is NULL.
+    `labels` (doc_id, lang, text, declared, host) are documents of known language; all
+    their languages are told apart.  `declared` and `host` may be NULL, and a NULL text
+    says nothing.  Without labels, `lang` is NULL.
     """
-    sizes = labels.where(F.col("lang").isNotNull()).groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
+    sizes = labels.where(F.col("lang").isNotNull()).groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     if not sizes:
         return docs.select("doc_id", F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability"))
     languages, total = [r.lang for r in sizes], sum(r["count"] for r in sizes)

@@ -194,6 +194,13 @@ def test_languages(spark, docs, empty):
     assert languages.identify(asked, known.limit(0)).count() == 3
 
 
+def test_rare_languages_are_told_apart_from_many(spark):
+    known = [(f"l{k:03d}", f"{chr(0x4E00 + k) * 9}", None, None) for k in range(205) for _ in range(1 + (k < 204))]
+    schema = "lang string, text string, declared string, host string"
+    asked = spark.createDataFrame([(204, chr(0x4E00 + 204) * 9, None, None)], "doc_id int, text string, declared string, host string")
+    assert languages.identify(asked, spark.createDataFrame(known, schema)).first().lang == "l204"
+
+
 def test_pipeline_keeps_the_columns(spark, data_root):
     docs = corpus_pipeline.run(spark, f"{data_root}/odd")
     assert docs.columns == spark.read.parquet(f"{data_root}/odd/documents.parquet").columns and docs.count() > 500
