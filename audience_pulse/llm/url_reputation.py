@@ -16,6 +16,15 @@ from audience_pulse.llm.tables import lower_ascii, read, stored
 #: Verdict for hosts (and their subdomains) and the start of the path; the longest rule that fits wins.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
+#: Suffixes of two labels under which anyone can register a domain.
+PUBLIC_SUFFIXES = [f"{name}.{country}" for country, names in {
+    "ar": "com net org gob edu", "au": "com net org edu gov id asn", "br": "com net org gov edu", "cn": "com net org gov edu ac",
+    "hk": "com net org gov edu", "id": "co or ac go web", "il": "co org net ac gov", "in": "co net org gov ac edu firm gen ind",
+    "jp": "co or ne ac go ed gr ad lg", "kr": "co or ne re go ac pe", "mx": "com net org gob edu", "my": "com net org gov edu",
+    "nz": "co net org ac govt geek gen school", "pl": "com net org edu gov", "sg": "com net org gov edu", "th": "co or ac go in net",
+    "tr": "com net org gov edu", "tw": "com net org gov edu", "ua": "com net org gov edu", "uk": "co org me ltd plc net ac gov sch nhs",
+    "za": "co net org ac gov web"}.items() for name in names.split()]
+
 
 def host_of(url: Column) -> Column:
     """The part after the first '://' up to a slash, question mark or hash; empty without '://'."""
@@ -42,8 +51,9 @@ def shown_document(url: Column) -> Column:
 
 
 def registered_domain(host: Column) -> Column:
-    """The last two labels of a host."""
-    return F.substring_index(host, ".", -2)
+    """The last two labels of a host, or three if the last two are a public suffix."""
+    last = F.substring_index(host, ".", -2)
+    return F.when(last.isin(PUBLIC_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(last)
 
 
 def suffix_of(host: Column) -> Column:

@@ -146,6 +146,12 @@ def test_hosts_without_labelled_pages_are_judged_by_their_domain_and_suffix(spar
     assert {r.page.url: r.verdict for r in found} == dict(zip(urls, ["block", "allow", "allow", "block", "allow"]))
 
 
+def test_registered_domains_under_public_suffixes(spark):
+    domains = {"www.a.co.uk": "a.co.uk", "b.com.au": "b.com.au", "co.uk": "co.uk", "x.y.example.com": "example.com", "org": "org", None: None}
+    hosts = spark.createDataFrame([(h,) for h in domains], "host string")
+    assert {r[0]: r[1] for r in hosts.select("host", url_reputation.registered_domain(hosts.host)).collect()} == domains
+
+
 def test_likelihood_beats_word_counts_on_held_out_texts(spark, docs, empty):
     text = lambda k: " ".join(f"{'ab'[k % 2]}{random.Random(k * 99 + j).randrange(30)}" for j in range(60))
     rows = spark.createDataFrame([(k, text(k), "en", "s", 1, "") for k in range(400)], SCHEMA)
