@@ -55,7 +55,10 @@ def _ratio_columns(stats: DataFrame) -> list:
 
 
 def relative_activity_unordered(entities: DataFrame, samples: DataFrame) -> DataFrame:
-    stats = activity_aggregates(samples, ["entity_id"])
+    return _relative_activity(entities, activity_aggregates(samples, ["entity_id"]))
+
+
+def _relative_activity(entities: DataFrame, stats: DataFrame) -> DataFrame:
     joined = stats.join(entities.select("entity_id", "name"), "entity_id")
     return joined.select(
         "name",
@@ -72,8 +75,12 @@ def relative_activity(entities: DataFrame, samples: DataFrame) -> DataFrame:
     Entities without samples and samples without a registry row give no row;
     inactive entities are included.
     """
-    return relative_activity_unordered(entities, samples).orderBy(
-        F.col("active").desc_nulls_last(), F.col("name").asc())
+    return relative_activity_of(entities, activity_aggregates(samples, ["entity_id"]))
+
+
+def relative_activity_of(entities: DataFrame, stats: DataFrame) -> DataFrame:
+    """relative_activity from one row per entity with the columns of ``activity_aggregates``."""
+    return _relative_activity(entities, stats).orderBy(F.col("active").desc_nulls_last(), F.col("name").asc())
 
 
 def relative_activity_range(entities: DataFrame, samples: DataFrame,
@@ -133,6 +140,12 @@ def hourly_activity(entities: DataFrame, samples: DataFrame, since_s: int | None
         "name", "dt_hour", "active")
 
 
+def hourly_activity_of(entities: DataFrame, stats: DataFrame) -> DataFrame:
+    """hourly_activity from one row per entity and hour with the columns of ``activity_aggregates``."""
+    return stats.join(entities.select("entity_id", "name"), "entity_id").select(
+        "name", "dt_hour", percent("active_mean", "subscribers_mean").alias("active"))
+
+
 def hour_spine(samples: DataFrame, since_s: int | None = None, tz: str = "UTC") -> DataFrame:
     """Every UTC hour holding a sample of any entity, with its local-time label.
 

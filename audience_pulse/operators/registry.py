@@ -8,6 +8,8 @@ are soft-deleted (``is_active`` false) and keep their history.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +69,12 @@ def deactivate_gone(entities: DataFrame, classified: DataFrame) -> DataFrame:
                          (F.col("is_active") & F.col("_gone_id").isNull()).alias("is_active"))
 
 
+def has_gone(entities: DataFrame, classified: DataFrame) -> bool:
+    """Whether any active entity has a gone response."""
+    gone = keep_outcomes(classified.select("entity_id", "outcome"), ["gone"])
+    return not entities.where(F.col("is_active")).join(gone, "entity_id", "left_semi").isEmpty()
+
+
 def registry_refresh(entities: DataFrame, watchlist: DataFrame, classified: DataFrame) -> DataFrame:
     """One maintenance cycle: register new names, then deactivate gone entities."""
     return deactivate_gone(watchlist_sync(entities, watchlist), classified)
@@ -111,6 +119,18 @@ def poll_queue(entities: DataFrame, samples: DataFrame, num_blocks: int | None =
     return first.unionByName(then).select("entity_id", "name", "last_ts_ms", "position")
 
 
+def merged_ids(registries: list[DataFrame]) -> DataFrame:
+    """(source, old_id, entity_id, name, is_active): the rows of several registries under common ids.
+
+    A name, compared exactly, has one id.  Ids are 1 to n, by the smallest id that any
+    registry gave the name.  An entity that is inactive anywhere is inactive.
+    """
+    rows = [r.select(F.lit(k).alias("source"), F.col("entity_id").alias("old_id"), "name", "is_active") for k, r in enumerate(registries)]
+    listed = reduce(DataFrame.union, rows)
+    names = written(listed.groupBy("name").agg(F.min("old_id").alias("_first"), F.bool_and("is_active").alias("is_active")), "names")
+    numbered = global_row_number(names, "_first", [F.col("_first"), F.col("name")], "entity_id")
+    return listed.drop("is_active").join(numbered, "name").select("source", "old_id", "entity_id", "name", "is_active")
+
 
 def registry_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """What changed between two registry versions, one row per changed entity:

@@ -9,8 +9,7 @@ The classified log is written once to the job's work folder, and so is the
 part of it that survives suppression, so the consumers read narrow tables
 instead of parsing the log or re-running the suppression join, and a lost
 executor costs a re-read, not a re-parse.  New samples and dead letters
-are anti-joined on (id, date) against what is already stored; the stores are
-partitioned by date, so the existing side is pruned to the dates in the batch.
+are anti-joined by id against what is already stored, within their range of ids.
 The registry is written last: if a run stops before that, rerunning it reads
 the same registry and writes the same rows.
 """
@@ -39,16 +38,17 @@ class SampleStore:
     def at(cls, spark: SparkSession, root: str, base: DataFrame | None = None) -> "SampleStore":
         return cls(SegmentedTable(spark, root, schemas.SAMPLES, ["date"]), base)
 
-    def read(self, with_date: bool = False, below: int | None = None) -> DataFrame:
+    def read(self, below: int | None = None) -> DataFrame:
         """Base rows plus committed segments (only those numbered below ``below``)."""
         ids = [i for i in self.segments.committed() if below is None or i < below]
-        stored = self.segments.read(ids, keep_partition_columns=with_date)
-        if self.base is None:
-            return stored
-        base = self.base.select(*schemas.SAMPLE_COLUMNS)
-        if with_date:
-            base = base.withColumn("date", utc_day("ts_ms"))
-        return base.unionByName(stored)
+        stored = self.segments.read(ids)
+        return stored if self.base is None else self.base.select(*schemas.SAMPLE_COLUMNS).unionByName(stored)
+
+    def start_with(self, samples: DataFrame) -> None:
+        """Copy ``samples`` into the empty store as segment 0, by date and spread over all tasks."""
+        if 0 not in self.segments.committed():
+            dated = samples.select(*schemas.SAMPLE_COLUMNS).withColumn("date", utc_day("ts_ms"))
+            self.segments.append(dated.repartitionByRange("date", "entity_id", "ts_ms"), 0)
 
 
 def dead_letter_table(spark: SparkSession, root: str) -> SegmentedTable:
@@ -60,19 +60,14 @@ def registry_table(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def new_rows(rows: DataFrame, existing: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is not stored yet, matched on (key, date).
+    """``rows`` with their ``date``, without those whose key is stored already, under whatever time.
 
-    The distinct dates of ``rows`` (a calendar range, so a short list) are
-    collected first with their time range.  The stored side is filtered to both,
-    so a partitioned store reads only those days and a plain table skips row
-    groups outside the range.  Copies of one response share ts_ms, hence date.
+    Only ids within the range of the new ones are read.  Ids are given in landing order,
+    so their range skips most row groups of a large store.
     """
-    dated = rows.withColumn("date", utc_day("ts_ms"))
-    times = dated.groupBy("date").agg(F.min("ts_ms").alias("first"), F.max("ts_ms").alias("last")).where("date is not null").collect()
-    old = existing.where(F.col("date").isin([r["date"] for r in times])
-                         & F.col("ts_ms").between(min((r["first"] for r in times), default=0), max((r["last"] for r in times), default=0)))
-    old = old.select(F.col(key), F.col("date"))
-    return dated.join(old, [key, "date"], "left_anti")
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    stored = existing.where(F.col(key).between(F.lit(low), F.lit(high))).select(key)
+    return rows.withColumn("date", utc_day("ts_ms")).join(stored, key, "left_anti")
 
 
 def classify_once(responses_df: DataFrame, work_dir: str, parse_partitions: int | None = None) -> DataFrame:
@@ -110,7 +105,8 @@ def ingest(responses_df: DataFrame, entities: DataFrame, store: SampleStore, dea
 
     ``segment`` and ``registry_version`` name what this run writes; a rerun
     with the same numbers compares only against what was stored before them,
-    so it rewrites the same rows.
+    so it rewrites the same rows.  Without numbers, a run that finds nothing new
+    leaves the stores as they are.
     """
     spark = responses_df.sparkSession
     classified = classify_once(responses_df, work_dir)
@@ -118,21 +114,22 @@ def ingest(responses_df: DataFrame, entities: DataFrame, store: SampleStore, dea
     suppression.suppress_after_gone(classified, entities).write.mode("overwrite").parquet(kept_path)
     kept = spark.read.parquet(kept_path)
     seg = store.segments.next_segment() if segment is None else segment
-    fresh = new_rows(ok_samples(kept), store.read(with_date=True, below=seg), "sample_id")
+    fresh = new_rows(ok_samples(kept), store.read(below=seg), "sample_id")
     store.segments.append(fresh, seg)
     letters = kept.where(F.col("outcome").isin(*responses.DEAD_LETTER_OUTCOMES)).select(*schemas.CLASSIFIED_COLUMNS)
     earlier = [i for i in dead.committed() if i < seg]
-    fresh_letters = new_rows(letters, dead.read(earlier, keep_partition_columns=True), "response_id")
+    fresh_letters = new_rows(letters, dead.read(earlier), "response_id")
     dead.append(fresh_letters, seg)
-    updated = registry.deactivate_gone(entities, classified)
-    version = registry_out.write(updated, registry_version)
+    version = registry_out.latest() if registry_version is None else None
+    if version is None or registry.has_gone(entities, classified):
+        version = registry_out.write(registry.deactivate_gone(entities, classified), registry_version)
     return IngestResult(store.segments.read([seg]), dead.read([seg]), registry_out.read(version), seg, version)
 
 
 def append_samples(new_samples: DataFrame, store: SampleStore, segment: int | None = None) -> DataFrame:
     """Append samples whose id is not stored yet as one committed segment;
     returns the whole store after the append.  No deduplication by value."""
-    fresh = new_rows(new_samples.select(*schemas.SAMPLE_COLUMNS), store.read(with_date=True), "sample_id")
+    fresh = new_rows(new_samples.select(*schemas.SAMPLE_COLUMNS), store.read(), "sample_id")
     store.segments.append(fresh, segment)
     return store.read()
 

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from audience_pulse.operators import analytics, health, registry, responses, samples as sample_ops
+from audience_pulse.operators import analytics, gaps, health, registry, responses, samples as sample_ops
 from audience_pulse.operators import suppression, trends
 from audience_pulse.plans.ingest import classify_once
 from audience_pulse.plans.reports import COMPARED_NAMES, REPORT_TZ, open_tables
-from audience_pulse.session import new_work_dir
+from audience_pulse.session import new_work_dir, written
 from audience_pulse.sources.tables import read_responses, table_path
 
 
@@ -87,6 +87,12 @@ def outage_windows_job(spark: SparkSession, tables_dir: str, pause_ms: int = 120
     return health.outage_windows_of_errors(responses.server_errors(t.responses), pause_ms)
 
 
+def gap_causes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each hole in an entity's series: failed polls by outcome, and time lost to outages."""
+    outcomes = written(responses.outcomes(open_tables(spark, tables_dir).responses), "outcomes")
+    return gaps.gap_causes(outcomes)
+
+
 def outcome_daily_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses and distinct entities per UTC day and outcome."""
     return health.outcome_daily_counts(responses.outcomes(open_tables(spark, tables_dir).responses))

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from audience_pulse import schemas
 from audience_pulse.operators import registry, responses, suppression
 from audience_pulse.plans import ingest
+from audience_pulse.plans.collector import HourlyRollup, publish_reports
 from audience_pulse.plans.reports import open_tables
 from audience_pulse.session import new_work_dir
-from audience_pulse.sources.store import VersionedTable
+from audience_pulse.sources.store import Publication, VersionedTable
 
 
 def ingest_responses_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -35,7 +36,7 @@ def dead_letters_store_job(spark: SparkSession, tables_dir: str, store: str | No
     work = new_work_dir(spark, "dead-letters")
     kept = suppression.suppress_after_gone(ingest.classify_once(t.responses, work), t.entities)
     table = ingest.dead_letter_table(spark, f"{store or work}/dead_letters")
-    fresh = ingest.new_rows(suppression.dead_letters(kept), table.read(keep_partition_columns=True), "response_id")
+    fresh = ingest.new_rows(suppression.dead_letters(kept), table.read(), "response_id")
     seg = table.append(fresh)
     return table.read([seg])
 
@@ -88,3 +89,22 @@ def registry_changes_job(spark: SparkSession, tables_dir: str, store: str | None
     root = store or new_work_dir(spark, "registry-changes")
     before, _ = _registry(spark, open_tables(spark, tables_dir).entities, root)
     return registry.registry_changes(before, registry_refresh_job(spark, tables_dir, root))
+
+
+def hourly_rollup_refresh_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Ingest the landed log and bring the kept hourly totals up to date from the new samples; returns all totals."""
+    t = open_tables(spark, tables_dir)
+    root = store or new_work_dir(spark, "hourly-totals")
+    samples = ingest.SampleStore.at(spark, f"{root}/samples", base=t.samples)
+    totals = HourlyRollup(spark, f"{root}/hourly_totals")
+    totals.follow(samples)
+    entities, history = _registry(spark, t.entities, root)
+    ingest.ingest(t.responses, entities, samples, ingest.dead_letter_table(spark, f"{root}/dead_letters"), history,
+                  new_work_dir(spark, "ingest"))
+    return totals.follow(samples)
+
+
+def publish_reports_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Publish the chart reports and the status from one state of the tables; returns what was published."""
+    t = open_tables(spark, tables_dir)
+    return publish_reports(t.entities, t.samples, Publication(spark, store or new_work_dir(spark, "publication")))

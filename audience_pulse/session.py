@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,10 +75,32 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or path
 
 
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new folder name under the checkpoint folder for one run of one job; the first write creates it."""
-    root = checkpoint_dir(spark)
-    return f"{root}/audience_pulse/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_dir(spark)}/audience_pulse/{label}-{uuid.uuid4().hex[:12]}"
+    if _scratch.get() is not None:
+        _scratch.get().append(path)
+    return path
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders made inside, once all that reads them is done.
+
+    Jobs that run again and again use this around steps that end in a stored table.
+    """
+    made = []
+    token = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        for folder in map(hadoop, made):
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def written(df: DataFrame, label: str) -> DataFrame:

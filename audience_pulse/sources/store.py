@@ -129,30 +129,28 @@ class SegmentedTable(_Committed):
 
     def append(self, df: DataFrame, segment: int | None = None) -> int:
         """Write ``df`` as one segment and commit it; rewriting a segment id
-        replaces that segment, so a retried append writes nothing twice."""
+        replaces that segment, so a retried append writes nothing twice.
+        Without rows there is nothing to commit."""
         seg = self.next_segment() if segment is None else segment
         cols = [f.name for f in self.schema.fields] + self.partition_by
         writer = df.select(*cols).write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.segment_path(seg))
-        self._commit(seg)
+        if not self.read([seg]).isEmpty():
+            self._commit(seg)
         return seg
 
-    def read(self, segments: list[int] | None = None, keep_partition_columns: bool = False) -> DataFrame:
+    def read(self, segments: list[int] | None = None) -> DataFrame:
         ids = self.committed() if segments is None else segments
         if not ids:
-            empty = self.spark.createDataFrame([], self.schema)
-            for c in self.partition_by if keep_partition_columns else []:
-                empty = empty.withColumn(c, F.lit(None).cast("date"))
-            return empty
+            return self.spark.createDataFrame([], self.schema)
         fields = list(self.schema.fields)
         read_schema = T.StructType(fields + [T.StructField("segment", T.LongType())]
                                    + [T.StructField(c, T.DateType()) for c in self.partition_by])
         df = (self.spark.read.schema(read_schema).option("basePath", self.root)
               .parquet(*[self.segment_path(i) for i in ids]))
-        cols = [f.name for f in fields] + (self.partition_by if keep_partition_columns else [])
-        return df.select(*cols)
+        return df.select(*[f.name for f in fields])
 
 
 class ChangelogTable(SegmentedTable):
@@ -163,14 +161,18 @@ class ChangelogTable(SegmentedTable):
     a replayed batch rewrites the same segment, so it adds nothing twice.
     ``compact`` folds all segments up to a batch into one base version, after
     which readers start from that base instead of every older segment.
+
+    With ``newest_by``, the current row of a key is the one with the highest value
+    of that column instead, whichever batch brought it.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list,
-                 compact_every: int | None = 100):
+                 compact_every: int | None = 100, newest_by: str = "batch_id"):
         super().__init__(spark, root, T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())]))
         self.keys = keys
         self.value_schema = schema
         self.compact_every = compact_every
+        self.newest_by = newest_by
         self.bases = VersionedTable(spark, f"{self.root}/_base", self.schema)
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
@@ -183,9 +185,9 @@ class ChangelogTable(SegmentedTable):
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = [f.name for f in self.schema.fields if f.name not in self.keys]
         if not self.keys:
-            latest = rows.agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+            latest = rows.agg(F.max_by(F.struct(*values), F.col(self.newest_by)).alias("v"))
             return latest.where(F.col("v").isNotNull()).select(*[F.col(f"v.{c}").alias(c) for c in values])
-        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(self.newest_by)).alias("v"))
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
     def _rows(self) -> DataFrame:
@@ -211,3 +213,30 @@ class ChangelogTable(SegmentedTable):
         folded = self._latest(self._rows().where(F.col("batch_id") <= F.lit(upto)))
         self.bases.write(folded, upto)
         return upto
+
+
+class Publication(_Committed):
+    """Several tables that appear together.
+
+    Each publication is a folder with one table per name.  Its commit marker is written
+    after the last of them, and until then readers keep the publication before.
+    """
+
+    def latest(self) -> int | None:
+        done = self.committed()
+        return done[-1] if done else None
+
+    def publish(self, tables: dict[str, DataFrame]) -> int:
+        current = self.latest()
+        number = 0 if current is None else current + 1
+        for name, table in tables.items():
+            table.write.mode("overwrite").parquet(f"{self.root}/publication={number}/{name}")
+        self._commit(number)
+        return number
+
+    def read(self, name: str, number: int | None = None) -> DataFrame:
+        """A table of the newest publication, or of the one given."""
+        number = self.latest() if number is None else number
+        if number is None:
+            raise FileNotFoundError(f"nothing published under {self.root}")
+        return self.spark.read.parquet(f"{self.root}/publication={number}/{name}")

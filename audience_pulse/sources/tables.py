@@ -56,11 +56,12 @@ def read_samples_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 def read_watchlist_text(spark: SparkSession, path: str) -> DataFrame:
     """A watch-list text file as ``(line_no, line)`` rows, numbered from 1.
 
+    Lines end at a line feed, a carriage return or both.
     The file is read whole per file so that line numbers are exact; a watch
     list is a hand-edited file of at most a few hundred thousand lines.
     """
     text = spark.read.text(path, wholetext=True)
-    lines = text.select(F.posexplode(F.split(F.col("value"), "\n", -1)).alias("pos", "line"))
+    lines = text.select(F.posexplode(F.split(F.col("value"), "\r\n?|\n", -1)).alias("pos", "line"))
     return lines.select((F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
 

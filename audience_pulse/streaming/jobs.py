@@ -31,6 +31,7 @@ from audience_pulse import schemas
 from audience_pulse.functions import exact_sum, percent, ts_of_epoch_ms, utc_day
 from audience_pulse.operators import health, responses, samples as sample_ops, status
 from audience_pulse.plans import ingest as batch_ingest
+from audience_pulse.session import new_work_dir, scratch
 from audience_pulse.sources.store import ChangelogTable, SegmentedTable, VersionedTable
 
 EVENT_TIME = "_event_time"
@@ -284,10 +285,9 @@ class IngestStream:
 
     Layout under ``root``: ``registry`` (version 0 is the registry at first
     start; micro-batch ``b`` writes version ``b + 1``), ``samples`` and
-    ``dead_letters`` (segment ``b + 1`` per micro-batch) and ``work``.  At
-    first start the existing sample table, if given, is copied once into the
-    store as segment 0, partitioned by date, so that each micro-batch checks
-    only the days it touches.
+    ``dead_letters`` (segment ``b + 1`` per micro-batch).  At first start the
+    existing sample table, if given, is copied once into the store as segment
+    0.  A micro-batch removes its work folders when it is done.
     """
 
     def __init__(self, spark: SparkSession, root: str, initial_entities: DataFrame,
@@ -299,15 +299,14 @@ class IngestStream:
         self.dead = batch_ingest.dead_letter_table(spark, f"{self.root}/dead_letters")
         if self.registry.latest() is None:
             self.registry.write(initial_entities, 0)
-        if base_samples is not None and 0 not in self.store.segments.committed():
-            dated = base_samples.select(*schemas.SAMPLE_COLUMNS).withColumn("date", utc_day("ts_ms"))
-            self.store.segments.append(dated.repartition("date"), 0)
+        if base_samples is not None:
+            self.store.start_with(base_samples)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         entities = self.registry.read(self.registry.latest_at_most(batch_id))
-        batch_ingest.ingest(batch, entities, self.store, self.dead, self.registry,
-                            f"{self.root}/work/batch={batch_id}", segment=batch_id + 1,
-                            registry_version=batch_id + 1)
+        with scratch(self.spark):
+            batch_ingest.ingest(batch, entities, self.store, self.dead, self.registry, new_work_dir(self.spark, "ingest"),
+                                segment=batch_id + 1, registry_version=batch_id + 1)
 
     def start(self, responses_stream: DataFrame, checkpoint: str, **trigger) -> StreamingQuery:
         return start(responses_stream, "append", checkpoint, self.process, **trigger)

@@ -88,17 +88,17 @@ def test_changelog_compaction_keeps_current_values(spark, tmp_path):
     assert sorted(tuple(r) for r in log.current().collect()) == [("a", 2), ("b", 3)]
 
 
-def test_new_rows_read_only_the_touched_days(spark, data_root, tmp_path):
-    from audience_pulse.functions import utc_day
+def test_new_rows_are_matched_by_id_alone(spark, data_root, tmp_path):
     t = Tables(spark, f"{data_root}/sf0.01")
     store = I.SampleStore.at(spark, str(tmp_path / "s"))
-    store.segments.append(t.samples.withColumn("date", utc_day("ts_ms")), 0)
-    one = t.samples.orderBy("sample_id").limit(3)
-    days = {r[0] for r in one.select(utc_day("ts_ms")).collect()}
-    plan = I.new_rows(one, store.read(with_date=True), "sample_id")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(date" in plan
-    assert I.new_rows(one, store.read(with_date=True), "sample_id").count() == 0
-    assert len(days) >= 1
+    store.start_with(t.samples)
+    few = t.samples.orderBy("sample_id").limit(3)
+    plan = I.new_rows(few, store.read(), "sample_id")._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(sample_id" in plan
+    another_day = few.withColumn("ts_ms", F.col("ts_ms") + 3 * 86_400_000)
+    assert I.new_rows(few, store.read(), "sample_id").count() == 0
+    assert I.append_samples(another_day, store).count() == t.samples.count()
+    assert I.append_samples(another_day.limit(0), store).count() == t.samples.count()
 
 
 def test_response_log_round_trips_as_json_lines_and_as_stream(spark, data_root, tmp_path):
