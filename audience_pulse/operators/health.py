@@ -36,6 +36,19 @@ def outage_windows_of_errors(errors: DataFrame, pause_ms: int = 120_000,
         F.count(F.lit(1)).alias("errors")).select("start_ms", "end_ms", "errors")
 
 
+def merge_windows(windows: DataFrame, num_blocks: int | None = None) -> DataFrame:
+    """Outage windows (start_ms, end_ms, errors) that may overlap or touch, merged where they do.
+
+    So windows found over parts of the errors give those over all of them.
+    """
+    order = [F.col("start_ms"), F.col("end_ms")]
+    rows = max_before(windows, "start_ms", order, "end_ms", "_ended", num_blocks)
+    apart = F.col("_ended").isNull() | (F.col("start_ms") > F.col("_ended"))
+    rows = max_before(rows.withColumn("_begins", F.when(apart, F.col("start_ms"))), "start_ms", order, "_begins", "_begun", num_blocks)
+    return rows.groupBy(F.coalesce("_begins", "_begun").alias("start_ms")).agg(
+        F.max("end_ms").alias("end_ms"), F.sum("errors").alias("errors"))
+
+
 def outcome_daily_counts(classified: DataFrame) -> DataFrame:
     """Responses and distinct entities per UTC day and outcome."""
     return classified.groupBy(utc_day("ts_ms").alias("day"), "outcome").agg(

@@ -71,12 +71,12 @@ def entity_snapshot_upsert_job(spark: SparkSession, tables_dir: str, store: str
     work = store or new_work_dir(spark, "snapshot-stream")
     out = jobs.entity_snapshot_table(spark, f"{work}/out")
     _run(jobs.entity_snapshot_upsert(_samples(spark, tables_dir), out, f"{work}/checkpoint"))
-    return out.read().select("entity_id", "sample_id", "ts_ms", "subscribers", "accounts_active",
+    return out.current().select("entity_id", "sample_id", "ts_ms", "subscribers", "accounts_active",
                              "public_traffic", "created_utc", "quarantine", "accounts_active_is_fuzzed")
 
 
 def suppress_after_gone_stream_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Responses up to each entity's first 'not found', with per-entity stream state."""
+    """Responses up to each entity's first 'not found', remembered between micro-batches."""
     open_tables(spark, tables_dir)
     work = store or new_work_dir(spark, "suppress-stream")
     out = jobs.suppressed_table(spark, f"{work}/out")
@@ -87,13 +87,13 @@ def suppress_after_gone_stream_job(spark: SparkSession, tables_dir: str, store:
 
 
 def outage_windows_stream_job(spark: SparkSession, tables_dir: str, pause_ms: int = 120_000, store: str | None = None) -> DataFrame:
-    """Outage windows over the server errors landed by the response stream."""
+    """Outage windows, kept current while responses arrive."""
     open_tables(spark, tables_dir)
     work = store or new_work_dir(spark, "outage-stream")
-    out = jobs.outage_events_table(spark, f"{work}/out")
+    out = jobs.OutageStream(spark, f"{work}/out", pause_ms)
     stream = read_responses(spark, table_path(tables_dir, "responses"), streaming=True)
-    _run(jobs.outage_events_stream(stream, out, f"{work}/checkpoint"))
-    return jobs.outage_windows_view(out, pause_ms)
+    _run(out.start(stream, f"{work}/checkpoint"))
+    return out.windows.read()
 
 
 def ingest_responses_stream_job(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:

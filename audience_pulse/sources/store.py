@@ -190,14 +190,15 @@ class ChangelogTable(SegmentedTable):
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col(self.newest_by)).alias("v"))
         return latest.select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
-    def _rows(self) -> DataFrame:
-        base = self.bases.latest()
-        newer = [i for i in self.committed() if base is None or i > base]
+    def _rows(self, before: int | None = None) -> DataFrame:
+        base = self.bases.latest() if before is None else self.bases.latest_at_most(before - 1)
+        newer = [i for i in self.committed() if (base is None or i > base) and (before is None or i < before)]
         rows = self.read(newer)
         return rows if base is None else self.bases.read(base).unionByName(rows)
 
-    def current(self) -> DataFrame:
-        latest = self._latest(self._rows())
+    def current(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that batch ``before`` found."""
+        latest = self._latest(self._rows(before))
         return latest.select(*[f.name for f in self.value_schema.fields])
 
     def compact(self) -> int | None:

@@ -12,26 +12,24 @@ where it left off and never counts a row twice.
   watermark so that state for closed windows is dropped.
 * Ingest runs the batch routing on each micro-batch, reading the registry
   version written by the previous micro-batch.
-* Suppression keeps one number per entity (its first 'not found' id) in
-  ``applyInPandasWithState``.
+* Suppression and outage windows keep small tables of their own, which each
+  micro-batch reads as the one before left them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from audience_pulse import schemas
-from audience_pulse.functions import exact_sum, percent, ts_of_epoch_ms, utc_day
-from audience_pulse.operators import health, responses, samples as sample_ops, status
+from audience_pulse.functions import exact_sum, percent, ts_of_epoch_ms
+from audience_pulse.operators import health, responses, samples as sample_ops, status, suppression
 from audience_pulse.plans import ingest as batch_ingest
-from audience_pulse.session import new_work_dir, scratch
+from audience_pulse.session import new_work_dir, scratch, written
 from audience_pulse.sources.store import ChangelogTable, SegmentedTable, VersionedTable
 
 EVENT_TIME = "_event_time"
@@ -102,29 +100,38 @@ def hourly_activity_view(out: ChangelogTable) -> DataFrame:
 
 # ----------------------------------------------------------- trending windows
 
-TRENDING_CHANGES = T.StructType([T.StructField("name", T.StringType()), T.StructField("window_start", T.LongType()),
+TRENDING_CHANGES = T.StructType([T.StructField("name", T.StringType()), T.StructField("dt_hour", T.LongType()),
                                  T.StructField("samples", T.LongType()), *SUMS])
 
+WINDOW_HOURS = 24
+
 
 def trending_entities_stream(samples: DataFrame, entities: DataFrame, out: ChangelogTable, checkpoint: str,
                              lateness: str = "12 hours", final_only: bool = False, **trigger) -> StreamingQuery:
-    """Relative activity over 24-hour windows starting every hour; with
-    ``final_only`` each window is written once, after it has closed."""
+    """Hourly sums for 24-hour windows that start every hour.
+
+    A sample changes one hour here, not the 24 windows that hold it; windows are added up from
+    their hours when they are read.  With ``final_only`` an hour counts once it has closed.
+    """
     joined = _event_time(samples, lateness).join(entities.select("entity_id", "name"), "entity_id")
-    agg = joined.groupBy(F.window(EVENT_TIME, "24 hours", "1 hour"), "name").agg(
-        F.count(F.lit(1)).alias("samples"), *_sums())
-    rows = agg.select("name", F.unix_seconds(F.col("window.start")).alias("window_start"), "samples",
+    agg = joined.groupBy(F.window(EVENT_TIME, "1 hour"), "name").agg(F.count(F.lit(1)).alias("samples"), *_sums())
+    rows = agg.select("name", F.unix_seconds(F.col("window.start")).alias("dt_hour"), "samples",
                       "sum_subscribers", "n_subscribers", "sum_active", "n_active")
     mode = "append" if final_only else "update"
     return start(rows, mode, checkpoint, lambda df, bid: out.write_batch(df, bid), **trigger)
 
 
 def trending_table(spark: SparkSession, root: str) -> ChangelogTable:
-    return ChangelogTable(spark, root, TRENDING_CHANGES, ["name", "window_start"])
+    return ChangelogTable(spark, root, TRENDING_CHANGES, ["name", "dt_hour"])
 
 
 def trending_view(out: ChangelogTable) -> DataFrame:
-    return out.current().select("name", "window_start", "samples", _active_from_sums().alias("active"))
+    """Every window with a sample, from the current hours."""
+    hour = F.col("dt_hour")
+    starts = F.explode(F.sequence(hour - 3600 * (WINDOW_HOURS - 1), hour, F.lit(3600).cast("bigint")))
+    sums = ["samples", *[f.name for f in SUMS]]
+    windows = out.current().withColumn("window_start", starts).groupBy("name", "window_start").agg(*[F.sum(c).alias(c) for c in sums])
+    return windows.select("name", "window_start", "samples", _active_from_sums().alias("active"))
 
 
 # ---------------------------------------------------------- relative activity
@@ -189,62 +196,48 @@ def collection_status_view(out: ChangelogTable, tz: str = "UTC") -> DataFrame:
 
 # ------------------------------------------------------------ entity snapshot
 
-def entity_snapshot_upsert(samples: DataFrame, out: VersionedTable, checkpoint: str, **trigger) -> StreamingQuery:
+def entity_snapshot_upsert(samples: DataFrame, out: ChangelogTable, checkpoint: str, **trigger) -> StreamingQuery:
     """Merge each micro-batch into a current-state table keyed by entity_id.
 
-    Micro-batch ``b`` reads the newest version written before it and writes
-    version ``b + 1``; a row is replaced only by a sample with a higher id, so
-    arrival order and replays do not change the result.  The table holds one
-    row per entity, so rewriting it per micro-batch is bounded by the registry.
+    Only entities that have a sample in the micro-batch are written.  The sample with the
+    highest id counts, so arrival order and replays do not change the result.
     """
-    if out.latest() is None:
-        out.write(samples.sparkSession.createDataFrame([], schemas.SAMPLES), 0)
+    return start(samples, "append", checkpoint, lambda df, bid: out.write_batch(sample_ops.latest_per_entity(df), bid), **trigger)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = out.read(out.latest_at_most(batch_id))
-        merged = sample_ops.latest_per_entity(previous.unionByName(batch.select(*schemas.SAMPLE_COLUMNS)))
-        out.write(merged, batch_id + 1)
 
-    return start(samples, "append", checkpoint, merge, **trigger)
+def entity_snapshot_table(spark: SparkSession, root: str) -> ChangelogTable:
+    return ChangelogTable(spark, root, schemas.SAMPLES, ["entity_id"], newest_by="sample_id")
 
 
-def entity_snapshot_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, schemas.SAMPLES)
-
-
-# ----------------------------------------------------------- suppression state
+# ---------------------------------------------------------------- suppression
 
 SUPPRESSED = T.StructType([T.StructField("response_id", T.LongType()), T.StructField("entity_id", T.LongType()),
                            T.StructField("ts_ms", T.LongType()), T.StructField("outcome", T.StringType())])
-GONE_STATE = T.StructType([T.StructField("first_gone_response_id", T.LongType())])
+FIRST_GONE = T.StructType([T.StructField("entity_id", T.LongType()), T.StructField("first_gone_response_id", T.LongType())])
 
 
 def suppress_after_gone_stream(classified: DataFrame, out: SegmentedTable, checkpoint: str,
                                **trigger) -> StreamingQuery:
-    """Per-entity suppression after the first 'not found', without a registry.
+    """Suppression after each entity's first 'not found', without a registry.
 
-    The state is one number per entity; each micro-batch's rows of one entity
-    are handled together, which is bounded by the micro-batch size.
+    What must be remembered is one id per gone entity.  It is kept as a table beside ``out``
+    that each micro-batch joins and adds to, so a hot entity's rows stay spread out.
     """
+    spark = classified.sparkSession
+    gone = ChangelogTable(spark, f"{out.root}/_first_gone", FIRST_GONE, ["entity_id"])
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        with scratch(spark):
+            rows = written(batch, "classified")
+            known = gone.current(before=batch_id)
+            new = suppression.first_gone(rows).select("entity_id", "first_gone_response_id").join(known, "entity_id", "left_anti")
+            gone.write_batch(new, batch_id)
+            cut = written(known.unionByName(new), "first-gone")
+            kept = rows.join(cut, "entity_id", "left").where(
+                F.col("first_gone_response_id").isNull() | (F.col("response_id") <= F.col("first_gone_response_id")))
+            out.append(kept, batch_id)
 
-    # Defined here so that it is shipped to the Python workers by value and
-    # they need only pandas, not this package.
-    def keep_until_gone(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True)
-        cut = state.get[0] if state.exists else None
-        if cut is None:
-            gone = rows.loc[rows["outcome"] == "gone", "response_id"]
-            if len(gone):
-                cut = int(gone.min())
-                state.update((cut,))
-        if cut is not None:
-            rows = rows[rows["response_id"] <= cut]
-        yield rows[["response_id", "entity_id", "ts_ms", "outcome"]]
-
-    narrow = classified.select("response_id", "entity_id", "ts_ms", "outcome")
-    kept = narrow.groupBy("entity_id").applyInPandasWithState(
-        keep_until_gone, SUPPRESSED, GONE_STATE, "append", GroupStateTimeout.NoTimeout)
-    return start(kept, "append", checkpoint, lambda df, bid: out.append(df, bid), **trigger)
+    return start(classified.select("response_id", "entity_id", "ts_ms", "outcome"), "append", checkpoint, keep, **trigger)
 
 
 def suppressed_table(spark: SparkSession, root: str) -> SegmentedTable:
@@ -259,23 +252,41 @@ def suppressed_view(out: SegmentedTable) -> DataFrame:
 # ------------------------------------------------------------- outage windows
 
 SERVER_ERRORS = T.StructType([T.StructField("response_id", T.LongType()), T.StructField("ts_ms", T.LongType())])
+WINDOWS = T.StructType([T.StructField(c, T.LongType()) for c in ("start_ms", "end_ms", "errors")])
 
 
-def outage_events_stream(responses_stream: DataFrame, out: SegmentedTable, checkpoint: str,
-                         **trigger) -> StreamingQuery:
-    """Land the server-error events of the response stream, one segment per micro-batch."""
-    errors = responses_stream.where(responses.is_server_error()).select("response_id", "ts_ms")
-    return start(errors, "append", checkpoint, lambda df, bid: out.append(df, bid), **trigger)
+class OutageStream:
+    """Outage windows kept current while responses arrive.
 
+    Each micro-batch merges the windows of its new errors into the kept ones, which may join
+    older windows when an error comes late.  Readers see that table and no errors.  The ids of
+    landed errors are kept only to recognise repeated deliveries.
+    """
 
-def outage_events_table(spark: SparkSession, root: str) -> SegmentedTable:
-    return SegmentedTable(spark, root, SERVER_ERRORS)
+    def __init__(self, spark: SparkSession, root: str, pause_ms: int = 120_000):
+        self.spark = spark
+        self.pause_ms = pause_ms
+        self.errors = SegmentedTable(spark, f"{root}/errors", SERVER_ERRORS, ["date"])
+        self.windows = VersionedTable(spark, f"{root}/windows", WINDOWS)
+        if self.windows.latest() is None:
+            self.windows.write(spark.createDataFrame([], WINDOWS), 0)
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch(self.spark):
+            errors = written(batch.dropDuplicates(["response_id"]), "errors")
+            landed = self.errors.read([i for i in self.errors.committed() if i < batch_id])
+            fresh = written(batch_ingest.new_rows(errors, landed, "response_id"), "new-errors")
+            if fresh.isEmpty():
+                return
+            self.errors.append(fresh, batch_id)
+            before = self.windows.read(self.windows.latest_at_most(batch_id))
+            found = health.outage_windows_of_errors(fresh.select("response_id", "ts_ms"), self.pause_ms)
+            # Windows are longer than a pause and apart, so a year has few enough for one task.
+            self.windows.write(health.merge_windows(before.unionByName(found), num_blocks=1), batch_id + 1)
 
-def outage_windows_view(out: SegmentedTable, pause_ms: int = 120_000) -> DataFrame:
-    """Current outage windows over all landed server errors, copies collapsed."""
-    events = out.read().dropDuplicates(["response_id"])
-    return health.outage_windows_of_errors(events, pause_ms)
+    def start(self, responses_stream: DataFrame, checkpoint: str, **trigger) -> StreamingQuery:
+        errors = responses_stream.where(responses.is_server_error()).select("response_id", "ts_ms")
+        return start(errors, "append", checkpoint, self.process, **trigger)
 
 
 # --------------------------------------------------------------------- ingest

@@ -101,13 +101,17 @@ def test_entity_snapshot_upsert(spark, data_root, tables, tmp_path):
     out = J.entity_snapshot_table(spark, str(tmp_path / "snap"))
     _run_twice(lambda: J.entity_snapshot_upsert(read_samples_stream(spark, str(incoming), 1), out,
                                                 str(tmp_path / "ck")), staging, incoming)
-    assert _rows(out.read()) == _rows(S.latest_per_entity(tables.samples).select(*schemas.SAMPLE_COLUMNS))
+    assert _rows(out.current()) == _rows(S.latest_per_entity(tables.samples).select(*schemas.SAMPLE_COLUMNS))
+    one = tables.samples.orderBy("sample_id").limit(1)
+    out.write_batch(one, 9)
+    assert out.read([9]).count() == 1
+    assert _rows(out.current()) == _rows(S.latest_per_entity(tables.samples).select(*schemas.SAMPLE_COLUMNS))
 
 
 def test_suppression_and_outage_streams(spark, data_root, tables, tmp_path):
     incoming, staging = _feed(tmp_path, data_root, "responses", "response_id", parts=5)
     out = J.suppressed_table(spark, str(tmp_path / "sup"))
-    events = J.outage_events_table(spark, str(tmp_path / "out"))
+    outages = J.OutageStream(spark, str(tmp_path / "out"))
 
     def stream():
         return read_responses(spark, str(incoming), streaming=True, max_files_per_trigger=1)
@@ -116,7 +120,7 @@ def test_suppression_and_outage_streams(spark, data_root, tables, tmp_path):
                                                     str(tmp_path / "c1")), staging, incoming)
     for f in os.listdir(incoming):
         os.remove(incoming / f)
-    _run_twice(lambda: J.outage_events_stream(stream(), events, str(tmp_path / "c2")), staging, incoming)
+    _run_twice(lambda: outages.start(stream(), str(tmp_path / "c2")), staging, incoming)
     classified = {r.response_id: r for r in RS.classify_responses(tables.responses).collect()}
     first = {}
     for rid in sorted(classified):
@@ -128,7 +132,36 @@ def test_suppression_and_outage_streams(spark, data_root, tables, tmp_path):
     assert got.count() == len(want)
     assert {r.response_id for r in got.collect()} == want
     batch = health.outage_windows(RS.classify_responses(tables.responses))
-    assert _rows(J.outage_windows_view(events)) == _rows(batch)
+    assert _rows(outages.windows.read()) == _rows(batch)
+    rows = tables.responses.where(RS.is_server_error()).select("response_id", "ts_ms")
+    outages.process(rows, 50)
+    assert outages.windows.latest() < 50 and _rows(outages.windows.read()) == _rows(batch)
+
+
+def test_suppression_replay_keeps_what_it_remembered(spark, tmp_path):
+    out = J.suppressed_table(spark, str(tmp_path / "out"))
+    incoming = tmp_path / "in"
+    rows = [[(1, 7, 0, "ok"), (2, 7, 0, "gone"), (3, 7, 0, "ok")], [(4, 7, 0, "gone"), (5, 8, 0, "ok")]]
+    for k, part in enumerate(rows):
+        spark.createDataFrame(part, J.SUPPRESSED).coalesce(1).write.mode("append").parquet(str(incoming))
+        for attempt in range(2):  # the second attempt repeats the micro-batch
+            commit = tmp_path / "ck" / "commits" / str(k)
+            if attempt:
+                os.remove(commit)
+                crc = commit.with_name(f".{k}.crc")
+                if crc.exists():
+                    os.remove(crc)
+            stream = spark.readStream.schema(J.SUPPRESSED).parquet(str(incoming))
+            J.suppress_after_gone_stream(stream, out, str(tmp_path / "ck")).awaitTermination()
+            assert sorted(r.response_id for r in J.suppressed_view(out).collect()) == [[1, 2], [1, 2, 5]][k]
+
+
+def test_late_errors_join_outage_windows(spark, tmp_path):
+    outages = J.OutageStream(spark, str(tmp_path / "out"), pause_ms=10)
+    for batch_id, times in enumerate([[0, 40], [20, 21], [31, 10], [11]]):
+        rows = [(100 * batch_id + t, t) for t in times]
+        outages.process(spark.createDataFrame([*rows, rows[0]], J.SERVER_ERRORS), batch_id)
+    assert _rows(outages.windows.read()) == [(0, 50, 7)]
 
 
 def test_ingest_stream_equals_batch(spark, data_root, tables, tmp_path):
