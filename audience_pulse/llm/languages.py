@@ -87,21 +87,24 @@ def _smoothed(counts: Column, prior: Column, strength: float) -> Column:
     return F.coalesce(F.zip_with(counts, prior, lambda n, p: (n + strength * p) / (total + strength)), prior)
 
 
-def identify(docs: DataFrame, labels: DataFrame, strength: float = 5.0) -> DataFrame:
-    """(doc_id, lang, probability) for each row of `docs` (doc_id, text, declared, host).
+def identify(docs: DataFrame, pages: DataFrame, strength: float = 5.0) -> DataFrame:
+    """(doc_id, lang, probability) for each row of `docs` (doc_id, text, lang), learned from those whose `lang` isn't NULL.
 
-    `labels` (doc_id, lang, text, declared, host) are documents of known language; all
-    their languages are told apart.  `declared` and `host` may be NULL, and a NULL text
-    says nothing.  Without labels, `lang` is NULL.
+    `pages` (doc_id, declared, host) says what is known of where a document comes from, in
+    one row at most; either may be NULL.  A NULL text says nothing.  All languages of `docs`
+    are told apart.  Without any, `lang` is NULL.  Texts stay where they are: only what
+    they say is joined with the pages.
     """
-    sizes = labels.where(F.col("lang").isNotNull()).groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    sizes = docs.where(F.col("lang").isNotNull()).groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     if not sizes:
         return docs.select("doc_id", F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability"))
     languages, total = [r.lang for r in sizes], sum(r["count"] for r in sizes)
-    evidence = text_evidence(count_triples(labels, languages))
-    levels = lambda df: df.withColumns({"domain": registered_domain(F.col("host")), "suffix": suffix_of(F.col("host"))})
-    known = levels(labels.select("lang", "declared", "host"))
-    rows = levels(stored(docs.select("doc_id", "declared", "host", evidence("text").alias("text_says")), "text-evidence"))
+    evidence = text_evidence(count_triples(docs, languages))
+    says = stored(docs.select("doc_id", "lang", evidence("text").alias("text_says")), "text-evidence")
+    rows = says.join(pages, "doc_id", "left").select("doc_id", "lang", "declared", "host", "text_says")
+    rows = stored(rows.withColumns({"domain": registered_domain(F.col("host")), "suffix": suffix_of(F.col("host"))}), "evidence")
+    known = rows.where(F.col("lang").isNotNull())
+    rows = rows.drop("lang")
     prior = F.lit([r["count"] / total for r in sizes])
     for level in ("suffix", "domain", "host"):
         rows = rows.join(stored(_mix(known, level, languages), f"{level}-languages"), level, "left")
@@ -123,8 +126,7 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     declared = lower_ascii(F.regexp_extract("html", r"(?i)<html[^>]*?\slang\s*=\s*[\"']?([a-z]+)", 1))
     pages = read(spark, tables, "pages").select(shown_document(F.col("url")).alias("doc_id"), F.struct(
         "page_id", F.nullif(declared, F.lit("")).alias("declared"), F.nullif(host_of(F.col("url")), F.lit("")).alias("host")).alias("page"))
-    pages = stored(pages.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("page").alias("page")), "document-pages")
-    docs = read(spark, tables, "documents").select("doc_id", "text", "lang").join(pages, "doc_id", "left").select(
-        "doc_id", "text", "lang", "page.declared", "page.host")
-    known = docs.where(~held_out(F.col("doc_id"), 5))
-    return identify(docs, known).withColumn("held_out", held_out(F.col("doc_id"), 5))
+    pages = pages.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.min("page").alias("page")).select("doc_id", "page.declared", "page.host")
+    known = F.when(~held_out(F.col("doc_id"), 5), F.col("lang"))
+    docs = read(spark, tables, "documents").select("doc_id", "text", known.alias("lang"))
+    return identify(docs, pages).withColumn("held_out", held_out(F.col("doc_id"), 5))

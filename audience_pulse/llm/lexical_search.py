@@ -20,12 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from audience_pulse.llm.tables import read, stored
+from audience_pulse.llm.tables import hash_map, on_map, read, stored
 from audience_pulse.llm.word_arrays import LETTERS, blocks
 
-#: Slots of the map that tells which terms any query has.  Others rarely pass it, and do no harm.
-SLOT_BITS = 24
-
 #: Terms of all queries in a block of queries, about; each block reads the documents' terms once.
 BLOCK_TERMS = 100_000
 
@@ -42,7 +39,7 @@ def _term_rows(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterator[tu
         terms = block.hashes(starts, ends)
         sizes = np.bincount(rows, minlength=block.rows)
         if wanted is not None:
-            known = wanted[terms >> np.uint64(64 - SLOT_BITS)]
+            known = on_map(wanted, terms)
             rows, terms = rows[known], terms[known]
         order = np.lexsort((terms, rows))
         rows, terms = rows[order], terms[order]
@@ -60,18 +57,6 @@ def _query_terms(queries: DataFrame) -> DataFrame:
     return queries.mapInArrow(split, "query long, term long, times long")
 
 
-def _wanted_slots(terms: DataFrame) -> np.ndarray:
-    """Which slots hold a term of any query; at most 2 ** SLOT_BITS bits."""
-    slot = F.shiftrightunsigned("term", 64 - SLOT_BITS) + 1
-    parts = terms.groupBy(F.call_function("bitmap_bucket_number", slot).alias("part")).agg(
-        F.call_function("bitmap_construct_agg", F.call_function("bitmap_bit_position", slot)).alias("bits"))
-    wanted = np.zeros(1 << SLOT_BITS, bool)
-    for part, bits in parts.collect():  # Parts count from 1.
-        bits = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little").astype(bool)
-        wanted[(part - 1) * len(bits):part * len(bits)] = bits
-    return wanted
-
-
 def _document_terms(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
     """(doc_id, size, terms, times): all terms of a document counted, and those of any query by hash."""
     def split(batches):
@@ -197,7 +182,7 @@ def best_documents(docs: DataFrame, queries: DataFrame, most: int = 20, block_te
     """
     named = queries.select("item_id", "text", F.xxhash64("item_id", "text").alias("query")).dropDuplicates(["query"])
     terms = stored(_query_terms(named.select("query", "text")), "query-terms")
-    documents = stored(_document_terms(docs, _wanted_slots(terms)), "document-terms")
+    documents = stored(_document_terms(docs, hash_map(terms.select("term"))), "document-terms")
     with_terms, all_terms = documents.agg(F.count_if(F.col("size") > 0), F.coalesce(F.sum("size"), F.lit(0))).first()
     holders = documents.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("holders"))
     terms = stored(terms.join(holders, "term").withColumn("weight", _weight(with_terms, F.col("holders"))), "term-weights")

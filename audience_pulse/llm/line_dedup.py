@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from audience_pulse.llm.tables import BLANKS, lower_ascii, read, small_side, stored
+from audience_pulse.llm.tables import BLANKS, lower_ascii, read, stored
 
 _FOUND = "edge_key long, ref long, pos int, place long, new_document boolean"
 
@@ -136,7 +136,7 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 2, min_chars: int =
                       keep_first: bool = True) -> DataFrame:
     """`docs` as structs `doc`, with `kept_text` (never NULL) and `n_dropped`; see `keep_bitmaps`."""
     bitmaps = stored(keep_bitmaps(docs.select("doc_id", "text"), min_documents, min_chars, keep_first), "keep-bitmaps")
-    rows = docs.select(F.struct("*").alias("doc"), _ref(docs).alias("ref")).join(small_side(bitmaps), "ref", "left")
+    rows = docs.select(F.struct("*").alias("doc"), _ref(docs).alias("ref")).join(bitmaps.hint("merge"), "ref", "left")
     changed = _kept_text(F.when(F.col("keep").isNotNull(), F.col("doc.text")), "keep")
     return rows.select("doc", F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"),
                        F.coalesce(changed, "doc.text", F.lit("")).alias("kept_text"))

@@ -19,12 +19,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
-from audience_pulse.llm.tables import read, small_side, stored, unit_hash
-from audience_pulse.llm.word_arrays import NOT_BLANK, blocks, mix, windows
+from audience_pulse.llm.tables import hash_map, on_map, read, stored, unit_hash
+from audience_pulse.llm.word_arrays import NOT_BLANK, Block, blocks, mix, windows
 
 SHINGLE_WORDS = 5
 
@@ -34,21 +33,20 @@ LINK = 80
 #: New pivots of a region in its second pass; each later pass takes three times as many.
 PIVOTS = 10
 
-def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+def block_sets(block: Block) -> list[np.ndarray]:
     """The distinct shingles of each text as sorted 64-bit hashes; a shorter text is one shingle, without words none."""
+    starts, ends, rows = block.spans(NOT_BLANK)
+    words = block.hashes(starts, ends)
+    at, hashes = windows(words, rows, SHINGLE_WORDS)
+    bounds = np.searchsorted(rows[at], np.arange(block.rows + 1))
+    first_word = np.searchsorted(rows, np.arange(block.rows + 1))
     out = []
-    for block in blocks(texts):
-        starts, ends, rows = block.spans(NOT_BLANK)
-        words = block.hashes(starts, ends)
-        at, hashes = windows(words, rows, SHINGLE_WORDS)
-        bounds = np.searchsorted(rows[at], np.arange(block.rows + 1))
-        first_word = np.searchsorted(rows, np.arange(block.rows + 1))
-        for row in range(block.rows):
-            if bounds[row] < bounds[row + 1]:
-                out.append(np.unique(hashes[bounds[row]:bounds[row + 1]]))
-            else:
-                few = words[first_word[row]:first_word[row + 1]]
-                out.append(windows(few, np.zeros(len(few), np.int8), len(few))[1] if len(few) else few)
+    for row in range(block.rows):
+        if bounds[row] < bounds[row + 1]:
+            out.append(np.unique(hashes[bounds[row]:bounds[row + 1]]))
+        else:
+            few = words[first_word[row]:first_word[row + 1]]
+            out.append(windows(few, np.zeros(len(few), np.int8), len(few))[1] if len(few) else few)
     return out
 
 
@@ -57,20 +55,40 @@ def _lists(sets: list[np.ndarray], kind: type) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(kind)))
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def shingles(texts: pa.Array) -> pa.Array:
-    return _lists(shingle_sets(texts), np.int64)
+def row_hash(docs: DataFrame) -> Column:
+    """What names a row: those equal in doc_id and text are one."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
 
 
-@F.arrow_udf(StructType([StructField("n", LongType()), StructField("key", LongType()),
-                         StructField("sample", ArrayType(IntegerType()))]))
-def outline(texts: pa.Array) -> pa.Array:
-    """Size and hash of each text's shingle set, and the short hashes of a fixed quarter of all shingles."""
-    sets = shingle_sets(texts)
-    keys = [int(mix(s).sum().view(np.int64)) if len(s) else 0 for s in sets]
-    sample = [s[s < np.uint64(2 ** 62)].astype(np.uint32) for s in sets]
-    return pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()),
-                                       _lists(sample, np.int32)], ["n", "key", "sample"])
+def _outlines(docs: DataFrame) -> DataFrame:
+    """(doc_id, ref, key, n, sample): size and hash of each text's shingle set, and short hashes of a fixed quarter of it."""
+    def outline(batches):
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                sets = block_sets(block)
+                own = batch.slice(block.first_row, block.rows)
+                yield pa.record_batch({
+                    "doc_id": own["doc_id"], "ref": own["ref"],
+                    "key": pa.array([int(mix(s).sum().view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
+                    "n": pa.array([len(s) for s in sets], pa.int64()),
+                    "sample": _lists([s[s < np.uint64(2 ** 62)].astype(np.uint32) for s in sets], np.int32)})
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", row_hash(docs).alias("ref"), "text").mapInArrow(
+        outline, f"doc_id {kind}, ref long, key long, n long, sample array<int>")
+
+
+def _shingles(docs: DataFrame, refs: DataFrame) -> DataFrame:
+    """(node, shingles): the whole sets of the rows named in `refs` (node), once each."""
+    wanted = hash_map(refs)
+
+    def shingle(batches):
+        for batch in batches:
+            batch = batch.filter(pa.array(on_map(wanted, batch["node"].to_numpy())))
+            for block in blocks(batch["text"]):
+                own = batch["node"].slice(block.first_row, block.rows)
+                yield pa.record_batch({"node": own, "shingles": _lists(block_sets(block), np.int64)})
+    rows = docs.select(row_hash(docs).alias("node"), "text").mapInArrow(shingle, "node long, shingles array<long>")
+    return rows.groupBy("node").agg(F.first("shingles").alias("shingles")).join(refs, "node", "left_semi")
 
 
 def _may_differ(n: Column) -> Column:
@@ -78,12 +96,10 @@ def _may_differ(n: Column) -> Column:
     return n - F.ceil(n * LINK / 100)
 
 
-def _nodes_with_company(docs: DataFrame) -> DataFrame:
-    """(node, key, first_id, n): distinct sets that aren't too peculiar to have a partner."""
-    outlines = docs.select("doc_id", outline("text").alias("o")).select("doc_id", "o.*").where("n > 0")
-    nodes = outlines.groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n"),
-                                        F.first("sample").alias("sample"))
-    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "shingle-samples")
+def _nodes_with_company(outlines: DataFrame) -> DataFrame:
+    """(node, key, n): distinct sets that aren't too peculiar to have a partner, named by one of their rows."""
+    nodes = outlines.where("n > 0").groupBy("key").agg(F.min("ref").alias("node"), F.first("n").alias("n"), F.first("sample").alias("sample"))
+    nodes = stored(nodes, "shingle-samples")
     holders = nodes.select("node", F.explode("sample").alias("shingle")).groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("node").alias("node"))
     own = holders.where("holders = 1").groupBy("node").agg(F.count("*").alias("own"))
@@ -92,9 +108,10 @@ def _nodes_with_company(docs: DataFrame) -> DataFrame:
 
 
 def _regions(sets: DataFrame) -> DataFrame:
-    """(region, node, n, rank): each node in the regions of its rarest shingles, one more than a partner may lack.
+    """(region, node, n, rank, edge): each node in the regions of its rarest shingles, one more than a partner may lack.
 
-    `rank` counts the node's rarer shingles.  Short hashes name the regions; where two
+    `rank` counts the node's rarer shingles.  `edge` is the share of its shingles that no other
+    node has, and some chance: near copies of one text have little of their own at its centre.  Short hashes name the regions; where two
     shingles share one, their regions merge.
     """
     rows = sets.select("node", F.explode("shingles").alias("shingle")).select("node", F.hash("shingle").alias("region"))
@@ -103,7 +120,8 @@ def _regions(sets: DataFrame) -> DataFrame:
     shared = shared.join(sets.select("node", F.size("shingles").alias("n")), "node").withColumn("own", F.col("n") - F.size("shared"))
     left = _may_differ(F.col("n")) + 1 - F.col("own")
     return (shared.where(left > 0).select("node", "n", "own", F.posexplode(F.slice("shared", 1, left.cast("int"))).alias("at", "x"))
-            .select("x.region", "node", "n", (F.col("own") + F.col("at")).alias("rank")))
+            .select("x.region", "node", "n", (F.col("own") + F.col("at")).alias("rank"),
+                    (F.col("own") / F.col("n") + unit_hash(1, F.col("node")) / 1000).alias("edge")))
 
 
 def _can_link(x: str, y: str) -> Column:
@@ -154,16 +172,15 @@ def components(links: DataFrame) -> DataFrame:
 def _join_regions(regions: DataFrame, sets: DataFrame) -> DataFrame:
     """(a, b): links that connect all linked nodes."""
     regions = stored(regions.withColumn("leads", _leads()), "regions")
-    first = regions.where("leads").groupBy("region").agg(F.min(F.struct("node", "n", "rank")).alias("p")).select(
+    first = regions.where("leads").groupBy("region").agg(F.min(F.struct("edge", "node", "n", "rank")).alias("p")).select(
         "region", F.col("p.node").alias("pivot"), F.col("p.n").alias("p_n"), F.col("p.rank").alias("p_rank"))
     members = regions.join(first, "region").where(F.col("node") != F.col("pivot"))
     tried = stored(_similarities(members.where(_can_link("", "p_")).select("node", "pivot").distinct(), sets), "pivot-pairs")
     links = tried.where("linked").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
     rest = members.join(tried.select("node", "pivot", "distance"), ["node", "pivot"], "left").select(
-        "region", "node", "n", "rank", "leads", "distance")
-    turn = 0
+        "region", "node", "n", "rank", "edge", "leads", "distance")
+    most = PIVOTS
     while True:
-        turn += 1
         rest = rest.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
         rest = stored(rest, "region-rest")
         parts = rest.groupBy("region", "component").agg(F.count("*").alias("size"), F.count_if("leads").alias("leading"))
@@ -177,8 +194,10 @@ def _join_regions(regions: DataFrame, sets: DataFrame) -> DataFrame:
         rest = rest.join(state, "region")
         by_lead = F.col("leading") <= F.col("outside")
         eligible = F.when(by_lead, F.col("leads")).otherwise(F.col("component") != F.col("largest"))
-        pivots = stored(rest.where(eligible & (unit_hash(turn, F.col("node")) * F.least("leading", "outside") < PIVOTS * 3 ** (turn - 1))).select(
-            "region", *[F.col(c).alias(f"p_{c}") for c in ("node", "n", "rank", "distance", "component")]), "region-pivots")
+        central = F.row_number().over(Window.partitionBy("region").orderBy("edge", "node"))
+        pivots = rest.where(eligible).withColumn("place", central).where(F.col("place") <= most)
+        pivots = stored(pivots.select("region", *[F.col(c).alias(f"p_{c}") for c in ("node", "n", "rank", "distance", "component")]), "region-pivots")
+        most *= 3
         rest = rest.drop("parts", "leading", "outside", "largest")
         near = F.abs(F.col("distance") - F.col("p_distance")) <= 1.000001 - LINK / 100
         pairs = rest.join(pivots, "region").where(
@@ -190,17 +209,24 @@ def _join_regions(regions: DataFrame, sets: DataFrame) -> DataFrame:
         rest = rest.join(pivots.select("region", F.col("p_node").alias("node")), ["region", "node"], "left_anti").drop("component")
 
 
-def set_groups(docs: DataFrame) -> DataFrame:
+def set_groups(docs: DataFrame, outlines: DataFrame) -> DataFrame:
     """(key, component): for shingle sets linked with others, by the hash of the set."""
-    near = stored(_nodes_with_company(docs), "shingle-nodes")
-    keyed = docs.select("doc_id", "text", outline("text")["key"].alias("key"))
-    texts = keyed.join(small_side(near.withColumnRenamed("key", "node_key")),
-                       (F.col("key") == F.col("node_key")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
-    sets = stored(texts.select("node", shingles("text").alias("shingles")), "shingle-sets")
+    near = stored(_nodes_with_company(outlines), "shingle-nodes")
+    sets = stored(_shingles(docs, near.select("node")), "shingle-sets")
     links = _join_regions(_regions(sets), sets)
     return components(links).join(near.select("node", "key"), "node").select("key", "component")
 
 
+def _grouped(docs: DataFrame) -> DataFrame:
+    """(doc_id, ref, key, n, group) for every row; rows without words are groups of their own."""
+    outlines = stored(_outlines(docs), "shingle-outlines")
+    groups = set_groups(docs, outlines)
+    rows = outlines.drop("sample").join(groups, "key", "left")
+    alone = F.concat(F.lit("r"), "ref")
+    group = F.when(F.col("n") == 0, alone).otherwise(F.coalesce(F.concat(F.lit("c"), "component"), F.col("key").cast("string")))
+    return stored(rows.select("doc_id", "ref", "key", "n", group.alias("group")), "shingle-groups")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, key, n_shingles, component_id) for every row of `docs` (doc_id, text).
 
@@ -208,30 +234,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     are linked with nothing.  Rows without a doc_id take part; a group of only such rows
     has no component_id.  Shingles and sets are told apart by 64-bit hashes.
     """
-    docs = docs.select("doc_id", "text")
-    rows = stored(docs.select("doc_id", outline("text").alias("o")).select("doc_id", "o.key", F.col("o.n").alias("n_shingles")), "shingle-keys")
-    rows = rows.join(set_groups(docs), "key", "left")
-    group = F.coalesce(F.concat(F.lit("c"), "component"), F.col("key").cast("string"))
-    rows = stored(rows.select("doc_id", "key", "n_shingles", group.alias("group")), "shingle-groups")
-    first = rows.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("first_id"))
-    component = F.when(F.col("n_shingles") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
-    return rows.join(first, "group", "left").select("doc_id", "key", "n_shingles", component.alias("component_id"))
+    rows = _grouped(docs.select("doc_id", "text"))
+    first = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(first, "group").select("doc_id", "key", F.col("n").alias("n_shingles"), "component_id")
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of `docs` that stay when each group keeps the document with its smallest doc_id.
+    """The rows of `docs` that stay when each group keeps one document: that with its smallest doc_id.
 
-    Documents without words stay.  Of rows equal in doc_id and text, one stays.
+    Of a group without any doc_id, one row stays as well.  Documents without words stay.
+    Of rows equal in doc_id and text, one stays.
     """
-    groups = near_duplicates(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id", "key", "n_shingles").agg(
-        F.count("*").alias("rows"))
-    kept = stored(kept.select(F.col("doc_id").alias("kept_id"), F.col("key").alias("kept_key"), "n_shingles", "rows"), "kept-documents")
-    rows = docs.select(F.struct("*").alias("doc"), outline("text")["key"].alias("key")).join(
-        small_side(kept), F.col("doc.doc_id").eqNullSafe(F.col("kept_id")) & (F.col("key") == F.col("kept_key")))
-    single = (F.col("rows") == 1) | (F.col("n_shingles") == 0)
-    repeated = rows.where(~single).withColumn("id", F.col("doc.doc_id")).dropDuplicates(["id", "key"])
-    return rows.where(single).select("doc.*").unionByName(repeated.select("doc.*"))
+    rows = _grouped(docs.select("doc_id", "text"))
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "ref")
+    kept = stored(rows.groupBy("group").agg(F.min(order)["ref"].alias("ref")).select("ref"), "kept-documents")
+    named = docs.select(F.struct("*").alias("doc"), row_hash(docs).alias("ref"))
+    return named.join(kept.hint("merge"), "ref", "left_semi").dropDuplicates(["ref"]).select("doc.*")
 
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,6 +7,7 @@ import tempfile
 from functools import cache
 from pathlib import Path
 
+import numpy as np
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,13 +43,28 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{path}/table")
 
 
-#: Tables of up to this many narrow rows (some 60 MB) are broadcast; larger ones are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
+#: Bits of a map of hashes.
+MAP_BITS = 27
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """`df`, to be broadcast in a join if its rows are few enough; it should be a written table."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+def hash_map(hashes: DataFrame) -> np.ndarray:
+    """A map with one bit for each value of the first bits of 64-bit hashes, set for those of the only column.
+
+    Its 16 MB let tasks pass over most other rows, however many hashes there are.  Some
+    others pass as well, so a join must follow where that matters.
+    """
+    slot = F.shiftrightunsigned(F.col(hashes.columns[0]), 64 - MAP_BITS) + 1
+    parts = hashes.groupBy(F.call_function("bitmap_bucket_number", slot).alias("part")).agg(
+        F.call_function("bitmap_construct_agg", F.call_function("bitmap_bit_position", slot)).alias("bits"))
+    bits = np.zeros(1 << MAP_BITS - 3, np.uint8)
+    for part, found in parts.toLocalIterator():  # Parts count from 1.
+        bits[(part - 1) * len(found):part * len(found)] = np.frombuffer(found, np.uint8)
+    return bits
+
+
+def on_map(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    slot = hashes.view(np.uint64) >> np.uint64(64 - MAP_BITS)
+    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def lower_ascii(text: Column) -> Column:

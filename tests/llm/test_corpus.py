@@ -58,6 +58,18 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_of_repeated_rows_and_a_template(spark):
+    """Copies cost no more than one text, and texts that share a form letter aren't linked by it."""
+    letter = words(60, 500)
+    texts = [letter, letter + " end"] * 300 + [f"{letter} {words(40, 600 + k, 10 ** 6)}" for k in range(40)]
+    rows = [(k if k % 7 else None, t) for k, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = Counter(r.component_id for r in near_duplicates.near_duplicates(frame).collect())
+    assert groups[1] == 600 and sum(groups.values()) == 640 and len(groups) == 36
+    kept = near_duplicates.one_of_each_group(frame.union(frame))
+    assert kept.count() == 41 and kept.where("doc_id is null").count() == 6
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_shared_lines(docs, empty, keep_first):
     found = line_dedup.drop_shared_lines(docs, 10, keep_first=keep_first).collect()
@@ -190,21 +202,23 @@ def test_words_of_one_class_have_emissions_of_their_own(spark):
     assert scores[0] == pytest.approx(scores[1], abs=1e-4)
 
 
-def test_languages(spark, docs, empty):
-    known = spark.createDataFrame([("de", "der hund und die katze", "de", "a.de"), ("fr", "le chien et la souris", None, None)] * 9,
-                                  "lang string, text string, declared string, host string")
-    asked = spark.createDataFrame([(1, "und der", None, None), (2, None, "de", "a.de"), (3, "la et le", None, "b.fr")],
-                                  "doc_id int, text string, declared string, host string")
-    found = {r.doc_id: r.lang for r in languages.identify(asked, known).collect()}
-    assert found == {1: "de", 2: "de", 3: "fr"}
-    assert languages.identify(asked, known.limit(0)).count() == 3
+def test_languages(spark, empty):
+    known = [(k, "de", "der hund und die katze") for k in range(10, 19)] + [(k, "fr", "le chien et la souris") for k in range(20, 29)]
+    asked = [(1, None, "und der"), (2, None, None), (3, None, "la et le"), (None, None, "la souris")]
+    docs = spark.createDataFrame(known + asked, "doc_id int, lang string, text string")
+    pages = spark.createDataFrame([(k, "de", "a.de") for k in (2, *range(10, 19))] + [(3, None, "b.fr"), (77, "fr", None)],
+                                  "doc_id int, declared string, host string")
+    found = {r.doc_id: r.lang for r in languages.identify(docs, pages).collect()}
+    assert len(found) == 22 and {k: found[k] for k in (1, 2, 3, None)} == {1: "de", 2: "de", 3: "fr", None: "fr"}
+    assert languages.identify(docs.where("lang is null"), pages).count() == 4
+    assert languages.identify(empty, pages).count() == 0
 
 
 def test_rare_languages_are_told_apart_from_many(spark):
-    known = [(f"l{k:03d}", f"{chr(0x4E00 + k) * 9}", None, None) for k in range(205) for _ in range(1 + (k < 204))]
-    schema = "lang string, text string, declared string, host string"
-    asked = spark.createDataFrame([(204, chr(0x4E00 + 204) * 9, None, None)], "doc_id int, text string, declared string, host string")
-    assert languages.identify(asked, spark.createDataFrame(known, schema)).first().lang == "l204"
+    rows = [(k, f"l{k:03d}", f"{chr(0x4E00 + k) * 9}") for k in range(205) for _ in range(1 + (k < 204))]
+    docs = spark.createDataFrame([*rows, (999, None, chr(0x4E00 + 204) * 9)], "doc_id int, lang string, text string")
+    pages = spark.createDataFrame([], "doc_id int, declared string, host string")
+    assert languages.identify(docs, pages).where("doc_id = 999").first().lang == "l204"
 
 
 def test_pipeline_keeps_the_columns(spark, data_root):
