@@ -139,9 +139,12 @@ def _leads() -> Column:
 
 
 def _similarities(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """`pairs` (node, pivot) with their distance and whether they are linked."""
-    one = pairs.join(sets.select("node", F.col("shingles").alias("a")), "node")
-    both = one.join(sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("b")), "pivot")
+    """`pairs` (node, pivot) with their distance and whether they are linked.
+
+    Each side is written first: Spark then knows when it is small, and leaves the shingle sets where they are.
+    """
+    one = stored(pairs, "pairs").join(sets.select("node", F.col("shingles").alias("a")), "node")
+    both = stored(one, "pair-shingles").join(sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("b")), "pivot")
     both = both.select("node", "pivot", F.size(F.array_intersect("a", "b")).alias("common"), (F.size("a") + F.size("b")).alias("sizes"))
     union = F.col("sizes") - F.col("common")
     return both.select("node", "pivot", (1 - F.col("common") / union).alias("distance"),
