@@ -15,19 +15,17 @@ from pyspark.sql import functions as F
 
 from audience_pulse.functions import mean, percent, utc_day, utc_hour_of_day
 from audience_pulse.operators.activity import activity_aggregates, hourly_activity_by_id
-from audience_pulse.session import checkpoint_dir
+from audience_pulse.session import checkpoint_dir, written
 
 
 def _names(entities: DataFrame) -> DataFrame:
     return entities.select("entity_id", "name")
 
 
-def _sample_values(entities: DataFrame, samples: DataFrame) -> DataFrame:
-    """Registered samples with v = their own active percentage, where defined."""
+def _sample_values(samples: DataFrame) -> DataFrame:
+    """Samples with v = their own active percentage, where defined."""
     v = percent("accounts_active", "subscribers")
-    return (samples.join(_names(entities), "entity_id")
-            .select("sample_id", "entity_id", "name", "ts_ms", v.alias("v"))
-            .where(F.col("v").isNotNull()))
+    return samples.select("sample_id", "entity_id", "ts_ms", v.alias("v")).where(F.col("v").isNotNull())
 
 
 def activity_percentiles_approx(entities: DataFrame, samples: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -36,10 +34,9 @@ def activity_percentiles_approx(entities: DataFrame, samples: DataFrame, accurac
     The quantile sketch has rank error about 1/accuracy and returns values
     that occur in the data.
     """
-    vals = _sample_values(entities, samples)
     q = F.percentile_approx("v", [0.5, 0.9, 0.99], accuracy)
-    agg = vals.groupBy("entity_id", "name").agg(F.count("v").alias("n"), q.alias("q"))
-    return agg.select("name", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
+    agg = _sample_values(samples).groupBy("entity_id").agg(F.count("v").alias("n"), q.alias("q"))
+    return agg.join(_names(entities), "entity_id").select("name", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                       F.col("q")[2].alias("p99"))
 
 
@@ -56,14 +53,15 @@ def activity_anomalies(entities: DataFrame, samples: DataFrame, min_group: int =
     deviations from the entity's mean for that UTC hour of day.
 
     The baselines are a grouped aggregate (one row per entity and hour of day)
-    joined back to the samples, so a hot entity's rows are never gathered.
+    written first and joined back to the samples.  Their size is then known, so a hot
+    entity's rows stay where they are or are split, and are never gathered.
     """
-    vals = _sample_values(entities, samples).withColumn("hod", utc_hour_of_day("ts_ms"))
+    vals = _sample_values(samples).withColumn("hod", utc_hour_of_day("ts_ms"))
     base = vals.groupBy("entity_id", "hod").agg(
         F.count(F.lit(1)).alias("n"), F.avg("v").alias("baseline_mean"),
         F.stddev_pop("v").alias("baseline_std"))
     base = base.where((F.col("n") >= F.lit(min_group)) & (F.col("baseline_std") > F.lit(0.0)))
-    joined = vals.join(base, ["entity_id", "hod"])
+    joined = vals.join(written(base.join(_names(entities), "entity_id"), "baselines"), ["entity_id", "hod"])
     z = (F.col("v") - F.col("baseline_mean")) / F.col("baseline_std")
     return joined.where(F.abs(F.col("v") - F.col("baseline_mean")) > F.lit(z_limit) * F.col("baseline_std")).select(
         "sample_id", "name", "ts_ms", F.col("v").alias("active"), "baseline_mean", "baseline_std", z.alias("z"))

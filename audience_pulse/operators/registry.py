@@ -84,12 +84,12 @@ def watchlist_diff(entities: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Names on exactly one side: 'new' (listed, not registered) and 'unlisted'
     (registered, not listed)."""
     listed = listed_names(watchlist)
-    registered = entities.select("name")
+    registered = entities.select("entity_id", "name")
     new = listed.join(registered, "name", "left_anti").select(
         "name", F.lit("new").alias("status"), F.lit(None).cast("bigint").alias("entity_id"),
         F.col("first_line_no").cast("bigint"))
     unlisted = registered.join(listed.select("name"), "name", "left_anti").select(
-        "name", F.lit("unlisted").alias("status"), F.lit(None).cast("bigint").alias("entity_id"),
+        "name", F.lit("unlisted").alias("status"), "entity_id",
         F.lit(None).cast("bigint").alias("first_line_no"))
     return new.unionByName(unlisted)
 

@@ -149,14 +149,16 @@ def extract_samples(classified: DataFrame) -> DataFrame:
 
 def field_extraction_quality(classified: DataFrame) -> DataFrame:
     """For each measured field of ok bodies: how many are absent, null,
-    valid (give a value) or invalid (present but unusable)."""
+    valid (give a value) or invalid (present but unusable).
+
+    Copies of a response are dropped here, when only the states of its fields are left."""
     parsed = _ensure_parsed(classified)
     typed = dict(zip(MEASURED_FIELDS, measured_fields(F.col(PARSED))))
     states = [F.struct(F.lit(f).alias("field"),
                        field_state(F.try_variant_get(F.col(PARSED), f"$.data.{f}", "variant"), typed[f]).alias("state"))
               for f in MEASURED_FIELDS]
-    per_row = parsed.select("outcome", F.array(*states).alias("states"))
-    ok = keep_outcomes(per_row, ["ok"])
+    per_row = parsed.select("response_id", "outcome", F.array(*states).alias("states"))
+    ok = keep_outcomes(per_row, ["ok"]).dropDuplicates(["response_id"])
     exploded = ok.select(F.explode("states").alias("fs")).select("fs.field", "fs.state")
     return exploded.groupBy("field", "state").agg(F.count(F.lit(1)).alias("responses"))
 

@@ -52,9 +52,7 @@ def extract_samples_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def field_extraction_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each measured field of ok bodies: how many are absent, null, valid (give a value) or invalid
     (present but unusable)."""
-    t = open_tables(spark, tables_dir)
-    return responses.field_extraction_quality(
-        responses.classify_parsed(responses.dedupe_responses(t.responses)))
+    return responses.field_extraction_quality(responses.classify_parsed(open_tables(spark, tables_dir).responses))
 
 
 def suppress_after_gone_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,6 +74,8 @@ def test_diff_and_case_conflicts(spark, sf001):
     registered = {r.name for r in t.entities.collect()}
     assert {n for n, v in diff.items() if v[0] == "new"} == listed - registered
     assert {n for n, v in diff.items() if v[0] == "unlisted"} == registered - listed
+    ids = {r.name: r.entity_id for r in t.entities.collect()}
+    assert all(v[1:] == (ids[n], None) for n, v in diff.items() if v[0] == "unlisted")
     conflicts = G.name_case_conflicts(t.entities).collect()
     folded = {}
     for r in t.entities.collect():
