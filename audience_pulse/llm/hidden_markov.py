@@ -1,17 +1,19 @@
 """A hidden Markov language model, trained over the cluster, that gives exact text likelihoods.
 
-Baum-Welch first finds the states with a small set of symbols: the most frequent words
-have one each, all others share a fixed number of classes by hash.  Each partition adds up
-expected counts under the current model, a grouped sum joins them, and the sums are the
-next model.  A last step does the same for every single word, so each word of the corpus
-gets emissions of its own, in a table that grows with the vocabulary.  The likelihood of a
-text comes from the scaled forward recursion over all of its words.
+Each text is read once into numbers: the most frequent words, which every task can hold,
+have a symbol each, and the rest, told apart by their hashes, share some symbols while the
+states are found.  In a Baum-Welch step each task adds up expected counts under the current
+model, a grouped sum joins them, and the sums are the next model.  A last step counts the
+states of every rarer word by its hash, so all words of the corpus get emissions of their
+own, in a table that grows with the vocabulary.  The likelihood of a text comes from the
+scaled forward recursion over all of its words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,48 +30,40 @@ SMOOTHING = 0.1
 #: How many occurrences the overall shares of the states weigh in the shares of one word.
 STATE_PRIOR = 1.0
 
-#: Training reads the corpus in stretches of so many words, a few hundred side by side.
-STRETCH, SIDE_BY_SIDE = 256, 512
+#: Training cuts each text into stretches of so many words, and works on so many stretches at once.
+STRETCH, SIDE_BY_SIDE = 256, 1024
+
+#: The states of a rarer word travel as one byte each, in one 64-bit number.
+MOST_STATES = 8
 
 
 @dataclass
 class Words:
-    """Word statistics that every task holds: the `known` most frequent words, and totals of the rest.
+    """Word statistics that every task holds: the most frequent words, sorted by hash, and totals of all.
 
-    `hashes` is sorted; `symbols` numbers the words that are symbols of their own, others
-    have -1.  The end of a text is the last symbol.
+    The place of a word in `hashes` is its symbol.  `classes` symbols for all other words
+    follow, then the end of a text.
     """
 
     hashes: np.ndarray
     counts: np.ndarray
-    symbols: np.ndarray
     total: int
     distinct: int
-    class_total: np.ndarray
-    class_distinct: np.ndarray
     texts: int
-
-    @property
-    def own(self) -> int:
-        return int(self.symbols.max(initial=-1)) + 1
+    classes: int
 
     @property
     def size(self) -> int:
-        return self.own + len(self.class_total) + 1
+        return len(self.hashes) + self.classes + 1
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where each word stands in `hashes`, and whether it is there at all."""
+        """Symbol of each word, and whether it is its own."""
+        others = len(self.hashes) + (hashes % np.uint64(self.classes)).astype(np.int64)
         if not len(self.hashes):
-            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+            return others, np.zeros(len(hashes), bool)
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return at, self.hashes[at] == hashes
-
-    def encode(self, hashes: np.ndarray, at: np.ndarray, here: np.ndarray) -> np.ndarray:
-        """Symbol of each word, from what `find` says."""
-        symbol = np.full(len(hashes), -1)
-        symbol[here] = self.symbols[at[here]]
-        classes = self.own + (hashes % np.uint64(len(self.class_total))).astype(np.int64)
-        return np.where(symbol >= 0, symbol, classes)
+        here = self.hashes[at] == hashes
+        return np.where(here, at, others), here
 
 
 @dataclass
@@ -96,115 +90,148 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def gather_words(vocabulary: DataFrame, texts: int, known: int = 100_000, own: int = 4_000, classes: int = 64) -> Words:
-    """Statistics of bounded size: the `known` most frequent words, `own` of them as symbols, and class totals."""
+def gather_words(vocabulary: DataFrame, texts: int, known: int = 100_000, classes: int = 64) -> Words:
+    """Totals of the vocabulary, and its `known` most frequent words, which bounds what tasks hold."""
     top = vocabulary.orderBy(F.desc("count"), "word").limit(known).toPandas()
     hashes, counts = top["word"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.int64)
     order = np.argsort(hashes)
-    symbols = np.where(np.arange(len(hashes)) < own, np.arange(len(hashes)), -1)
-    # The unsigned remainder of a signed hash, as in Words.encode.
-    group = F.col("word").bitwiseAND(classes - 1)
-    sums = {r[0]: r[1:] for r in vocabulary.groupBy(group).agg(F.sum("count"), F.count("*")).collect()}
-    table = np.array([sums.get(k, (0, 0)) for k in range(classes)], np.int64)
-    class_of = (hashes[:own] % np.uint64(classes)).astype(np.int64)
-    return Words(hashes[order], counts[order], symbols[order], int(table[:, 0].sum()) + texts,
-                 int(table[:, 1].sum()) + (texts > 0), table[:, 0] - np.bincount(class_of, counts[:own], classes).astype(np.int64),
-                 table[:, 1] - np.bincount(class_of, minlength=classes), texts)
+    total, distinct = vocabulary.agg(F.sum("count"), F.count("*")).first()
+    return Words(hashes[order], counts[order], (total or 0) + texts, distinct + (texts > 0), texts, classes)
+
+
+_READ = StructType([StructField("n_words", LongType()), StructField("n_known", LongType()), StructField("base", DoubleType()),
+                    StructField("symbols", ArrayType(IntegerType())), StructField("rare", ArrayType(LongType()))])
+
+
+def encode(docs: DataFrame, words: Words) -> DataFrame:
+    """`docs` as structs `doc` (without `text`) with a number `row` and what `words` says about the text.
+
+    The struct `s` has `symbols`, the hashes of the `rare` words among them, and of the
+    others their number and log10 weight.  NULL is an empty text.
+    """
+    unseen = float(np.log10(SMOOTHING))
+
+    @F.arrow_udf(_READ)
+    def read_words(texts: pa.Array) -> pa.Array:
+        out = []
+        for block in blocks(texts):
+            hashes, bounds = _words_of(block)
+            symbols, here = words.find(hashes)
+            weight = np.full(len(hashes), unseen)
+            weight[here] = np.log10(words.counts[symbols[here]] + SMOOTHING)
+            sums = lambda x: np.diff(np.concatenate(([0], np.cumsum(x)))[bounds])
+            rare_ends = np.concatenate(([0], np.cumsum(~here)))[bounds].astype(np.int32)
+            out.append(pa.StructArray.from_arrays(
+                [pa.array(np.diff(bounds)), pa.array(sums(here)), pa.array(sums(weight)),
+                 pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(symbols.astype(np.int32))),
+                 pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(hashes[~here].view(np.int64)))], _READ.names))
+        return pa.concat_arrays(out) if out else pa.array([], pa.struct([]))
+
+    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"), read_words("text").alias("s"))
+                  .withColumn("doc", F.col("doc").dropFields("text")), "text-words")
+
+
+def _bounds(lists: pa.Array) -> np.ndarray:
+    """Where each list begins in the flattened values, and the last ends."""
+    return np.concatenate(([0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))).astype(np.int64)
 
 
 def _first_model(words: Words, states: int, seed: int) -> Model:
     random = np.random.default_rng(seed)
-    share = np.full(words.size, 1.0)
-    share[words.symbols[words.symbols >= 0]] += words.counts[words.symbols >= 0]
-    share[words.own:-1] += words.class_total
-    share[-1] += words.texts
+    others = words.total - words.texts - words.counts.sum()
+    share = 1.0 + np.concatenate((words.counts, np.full(words.classes, others / words.classes), [words.texts]))
     emit = share[:, None] * np.exp(random.normal(size=(words.size, states)))
     move = np.full((states, states), 0.3 / states) + 0.7 * np.eye(states)
     return Model(np.full(states, 1 / states), move, emit / emit.sum(0))
 
 
-def _state_chances(stream: np.ndarray, model: Model, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Chance of each state at each place of columns of symbols, and expected moves; after an `end` a new text starts."""
-    length, width = stream.shape
-    states = len(model.start)
-    emit = model.emit[stream]
-    ends = (stream == end)[:, :, None]
-    ahead = np.empty((length, width, states))
-    scale = np.empty((length, width, 1))
-    now = np.broadcast_to(model.start, (width, states))
-    for t in range(length):
-        now = now * emit[t]
-        scale[t] = now.sum(1, keepdims=True)
-        ahead[t] = now = now / scale[t]
-        now = np.where(ends[t], model.start, now @ model.move)
-    moves = np.zeros((states, states))
-    back = np.ones((width, states))
-    chance = np.empty_like(ahead)
-    chance[-1] = ahead[-1]
-    for t in range(length - 2, -1, -1):
-        later = back * emit[t + 1] / scale[t + 1]
-        moves += np.where(ends[t], 0.0, ahead[t]).T @ later
-        back = np.where(ends[t], 1.0, later @ model.move.T)
-        chance[t] = ahead[t] * back
-    return chance, moves * model.move
-
-
-def _add_up(places: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-    """Sum of the rows of `weights` for each place below `size`."""
-    return np.stack([np.bincount(places, column, size) for column in weights.T], 1)
-
-
-def expected_counts(stream: np.ndarray, model: Model, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions for columns of symbols; after an `end` a new text starts."""
-    chance, moves = _state_chances(stream, model, end)
-    starts = chance[1:][stream[:-1] == end].sum(0)
-    return starts, moves, _add_up(stream.ravel(), chance.reshape(-1, len(model.start)), len(model.emit))
-
-
-def _pieces(stream: np.ndarray) -> Iterator[np.ndarray]:
-    """Consecutive parts of a stream as columns of up to `STRETCH` symbols."""
-    for at in range(0, len(stream), STRETCH * SIDE_BY_SIDE):
-        part = stream[at:at + STRETCH * SIDE_BY_SIDE]
-        whole = len(part) // STRETCH * STRETCH
-        yield from (piece for piece in (part[:whole].reshape(-1, STRETCH).T, part[whole:, None]) if piece.size)
-
-
-def _improve(encoded: DataFrame, model: Model, end: int) -> Model:
-    """One Baum-Welch step over the whole corpus."""
+@dataclass
+class Expected:
+    """What a model expects of some stretches: the chance of each state at `places`, first states and moves."""
+
+    places: np.ndarray
+    chances: np.ndarray
+    starts: np.ndarray
+    moves: np.ndarray
+
+
+def _expect(symbols: np.ndarray, begins: np.ndarray, lengths: np.ndarray, first: np.ndarray, model: Model) -> Expected:
+    """Forward and backward recursion over stretches side by side, longest first; `first` marks those that begin a text."""
+    active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
+    cuts = np.concatenate(([0], np.cumsum(active)))
+    steps = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
+    places = np.concatenate([begins[:n] + t for t, n in enumerate(active)])
+    emit = model.emit[symbols[places]]
+    chances = np.empty_like(emit)
+    now = np.broadcast_to(model.start, (len(begins), len(model.start)))
+    for step, n in zip(steps, active):
+        now = now[:n] * emit[step]
+        scale = now.sum(1, keepdims=True)
+        emit[step] /= scale
+        chances[step] = now = now / scale
+        now = now @ model.move
+    moves = np.zeros_like(model.move)
+    back = np.ones((active[-1], len(model.start)))
+    for before, step in zip(steps[-2::-1], steps[:0:-1]):
+        later = back * emit[step]
+        moves += chances[before][:len(later)].T @ later
+        back = np.ones_like(chances[before])
+        back[:len(later)] = later @ model.move.T
+        chances[before] *= back
+    return Expected(places, chances, chances[steps[0]][first].sum(0), moves * model.move)
+
+
+def expectations(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> Iterator[Expected]:
+    """What the model expects of texts, each cut into stretches from its own start, so results don't depend on its neighbours."""
+    parts = -(-np.diff(bounds) // STRETCH)
+    text = np.repeat(np.arange(len(parts)), parts)
+    part = np.arange(len(text)) - np.repeat(np.cumsum(parts) - parts, parts)
+    begins = bounds[text] + STRETCH * part
+    lengths = np.minimum(bounds[text + 1] - begins, STRETCH)
+    order = np.argsort(-lengths, kind="stable")
+    for at in range(0, len(order), SIDE_BY_SIDE):
+        some = order[at:at + SIDE_BY_SIDE]
+        yield _expect(symbols, begins[some], lengths[some], part[some] == 0, model)
+
+
+def _with_ends(lists: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of texts, each followed by `end`, and their bounds."""
+    bounds = _bounds(lists)
+    return np.insert(lists.flatten().to_numpy(), bounds[1:], end), bounds + np.arange(len(bounds))
+
+
+def _improve(encoded: DataFrame, words: Words, model: Model) -> tuple[Model, np.ndarray]:
+    """One Baum-Welch step over the whole corpus: the next model, and how often each state is expected to emit each symbol."""
+    states, end = len(model.start), words.size - 1
+    names = [f"s{k}" for k in range(states)]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
+        sums = np.zeros((words.size + 1 + states, states))
         for batch in batches:
-            for piece in _pieces(batch.column(0).flatten().to_numpy()):
-                new = np.concatenate([x.ravel() for x in expected_counts(piece, model, end)])
-                total = new if total is None else total + new
-        if total is not None:
-            yield pa.record_batch([pa.array(np.arange(len(total), dtype=np.int32)), pa.array(total)], ["cell", "count"])
-
-    sums = encoded.mapInArrow(count, "cell int, count double").groupBy("cell").agg(F.sum("count").alias("count")).toPandas()
-    states = len(model.start)
-    cells = np.zeros(states + states ** 2 + model.emit.size)
-    cells[sums["cell"]] = sums["count"]
-    starts, moves, emits = np.split(cells, [states, states + states ** 2])
-    starts, moves, emits = starts + 1, moves.reshape(states, states) + 1, emits.reshape(-1, states) + 0.01
-    return Model(starts / starts.sum(), moves / moves.sum(1, keepdims=True), emits / emits.sum(0))
-
-
-def train(docs: DataFrame, words: Words, states: int = 8, passes: int = 5, seed: int = 1) -> Model:
-    """Fit the model to all texts of `docs` by `passes` Baum-Welch steps."""
-    @F.arrow_udf(ArrayType(IntegerType()))
-    def encode(texts: pa.Array) -> pa.Array:
-        out = []
-        for block in blocks(texts):
-            hashes, bounds = _words_of(block)
-            symbols = np.insert(words.encode(hashes, *words.find(hashes)), bounds[1:], words.size - 1).astype(np.int32)
-            out.append(pa.ListArray.from_arrays(pa.array((bounds + np.arange(len(bounds))).astype(np.int32)), pa.array(symbols)))
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
-
-    encoded = stored(docs.select(encode("text").alias("symbols")), "symbols")
+            symbols, bounds = _with_ends(batch.column(0), end)
+            for found in expectations(symbols, bounds, model):
+                at = symbols[found.places]
+                for k in range(states):
+                    sums[:words.size, k] += np.bincount(at, found.chances[:, k], words.size)
+                sums[words.size] += found.starts
+                sums[words.size + 1:] += found.moves
+        filled = np.flatnonzero(sums.any(1))
+        yield pa.record_batch([pa.array(filled), *map(pa.array, sums[filled].T.copy())], ["symbol", *names])
+
+    schema = ", ".join(["symbol long", *(f"{x} double" for x in names)])
+    sums = encoded.select("s.symbols").mapInArrow(count, schema).groupBy("symbol").agg(*[F.sum(x).alias(x) for x in names]).toPandas()
+    cells = np.zeros((words.size + 1 + states, states))
+    cells[sums["symbol"]] = sums[names]
+    emits, starts, moves = cells[:words.size], cells[words.size] + 1, cells[words.size + 1:] + 1
+    return Model(starts / starts.sum(), moves / moves.sum(1, keepdims=True), (emits + 0.01) / (emits + 0.01).sum(0)), emits
+
+
+def train(encoded: DataFrame, words: Words, states: int = MOST_STATES, passes: int = 5, seed: int = 1) -> tuple[Model, np.ndarray]:
+    """Fit a model to all encoded texts by `passes` Baum-Welch steps; the second result is what the last step counted."""
     model = _first_model(words, states, seed)
     for _ in range(passes):
-        model = _improve(encoded, model, words.size - 1)
-    return model
+        model, emits = _improve(encoded, words, model)
+    return model, emits
 
 
 def log_likelihoods(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> np.ndarray:
@@ -215,8 +242,8 @@ def log_likelihoods(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> np
     now = np.broadcast_to(model.start, (len(lengths), len(model.start)))
     final = np.empty((len(lengths), len(model.start)))
     final[:] = now
-    for t in range(int(lengths.max(initial=0))):
-        n = int(np.searchsorted(-lengths[order], -t, side="left"))
+    active = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)), side="left")
+    for t, n in enumerate(active):
         now = now[:n] * model.emit[symbols[begin[:n] + t]]
         scale = now.sum(1, keepdims=True)
         total[:n] += np.log10(scale[:, 0])
@@ -228,138 +255,119 @@ def log_likelihoods(symbols: np.ndarray, bounds: np.ndarray, model: Model) -> np
     return out
 
 
+def _byte(packed: Column | str, k: int) -> Column:
+    return F.shiftrightunsigned(packed, 8 * k).bitwiseAND(F.lit(255))
+
+
+def _share(codes: Column | str, k: int) -> Column:
+    """The share of a state that its byte stands for: 2 to the power of minus a sixteenth of it."""
+    return F.pow(F.lit(2.0), _byte(codes, k) / -16)
+
+
+def _bytes(packed: np.ndarray, states: int) -> np.ndarray:
+    return np.ascontiguousarray(packed, "<i8").view(np.uint8).reshape(-1, MOST_STATES)[:, :states]
+
+
 @dataclass
 class Emissions:
     """How much likelier each state makes a word than its share of all words does.
 
-    `frequent` has a row for each of `Words.hashes`, then one for unseen words; `end` is for
-    the end of a text.  `others` (word, count, ratios) holds all words, to be joined.
+    `frequent` has a row for each word that tasks hold; `unseen` is for new words and `end`
+    for the end of a text.  `others` (word, count, codes) holds all other words, to be joined:
+    their shares of the states, as `_share` reads them, times `scale` are such ratios.
     """
 
     frequent: np.ndarray
+    unseen: np.ndarray
     end: np.ndarray
+    scale: np.ndarray
     others: DataFrame
 
 
-def _count_states(docs: DataFrame, words: Words, model: Model) -> DataFrame:
-    """(word, count, s0, s1, ...): how often each word occurs, and is expected in each state; NULL is the end of a text."""
-    names, known = [f"s{k}" for k in range(len(model.start))], len(words.hashes)
-
-    def rows(word: pa.Array, count: np.ndarray, chances: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([word, pa.array(count), *map(pa.array, chances.T.copy())], ["word", "count", *names])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, sums = np.zeros(known + 1, np.int64), np.zeros((known + 1, len(names)))
+def _rare_states(encoded: DataFrame, words: Words, model: Model) -> DataFrame:
+    """(word, chances): each occurrence of a rarer word, and the chance of each state there in 255ths."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch.column(0)):
-                hashes, bounds = _words_of(block)
-                at, here = words.find(hashes)
-                places = np.insert(np.where(here, at, -1), bounds[1:], known)
-                stream = np.insert(words.encode(hashes, at, here), bounds[1:], words.size - 1)
-                chances = np.concatenate([_state_chances(x, model, words.size - 1)[0].swapaxes(0, 1).reshape(-1, len(names))
-                                          for x in _pieces(stream)])
-                frequent = places >= 0
-                numbers += np.bincount(places[frequent], minlength=known + 1)
-                sums += _add_up(places[frequent], chances[frequent], known + 1)
-                if not here.all():
-                    yield rows(pa.array(hashes[~here].view(np.int64)), np.ones((~here).sum(), np.int64), chances[~frequent])
-        found = np.flatnonzero(numbers)
-        word = np.append(words.hashes, np.uint64(0)).view(np.int64)[found]
-        yield rows(pa.array(word, mask=found == known), numbers[found], sums[found])
-
-    counted = docs.select("text").mapInArrow(count, ", ".join(["word long", "count long", *(f"{x} double" for x in names)]))
-    return counted.groupBy("word").agg(*[F.sum(x).alias(x) for x in ("count", *names)])
-
-
-def learn_emissions(docs: DataFrame, words: Words, model: Model) -> Emissions:
-    """One Baum-Welch step for the emissions of every word of `docs`.
-
-    A word's shares of the states are smoothed towards those of all words.  The ratios are
-    scaled so that the probabilities of all words, an unseen one and the end sum to 1 in each state.
-    """
-    counts = stored(_count_states(docs, words, model), "word-states")
-    names = counts.columns[2:]
-    sums = np.array([x or 0.0 for x in counts.agg(*[F.sum(x) for x in names]).first()])
-    overall = (sums + 1) / (sums + 1).sum()
-    shares = [(F.col(x) + STATE_PRIOR * float(p)) / (F.col("count") + STATE_PRIOR) for x, p in zip(names, overall)]
-    mass = counts.agg(*[F.sum((F.col("count") + SMOOTHING) * x) for x in shares]).first()
-    mass = np.array([x or 0.0 for x in mass]) + SMOOTHING * overall
-    mass /= words.total + SMOOTHING * (words.distinct + 1)
-    ratios = counts.select("word", "count", F.array(*[(x / float(m)).cast("float") for x, m in zip(shares, mass)]).alias("ratios"))
-    named = ratios.where(F.col("word").isNotNull())
-    top = named.orderBy(F.desc("count"), "word").limit(len(words.hashes)).toPandas()
-    order = np.argsort(top["word"].to_numpy(np.int64).view(np.uint64))
-    unseen = overall / mass
-    end = ratios.where(F.col("word").isNull()).first()
-    return Emissions(np.array([*top["ratios"].iloc[order], unseen], np.float64), np.array(end.ratios) if end else unseen, named)
+            symbols, bounds = _with_ends(batch.column(0), words.size - 1)
+            rare = (symbols >= len(words.hashes)) & (symbols < words.size - 1)
+            number, hashes = np.cumsum(rare) - 1, batch.column(1).flatten().to_numpy()
+            for found in expectations(symbols, bounds, model):
+                some = rare[found.places]
+                chances = np.zeros((some.sum(), MOST_STATES), np.uint8)
+                chances[:, :len(model.start)] = np.rint(255 * found.chances[some])
+                yield pa.record_batch([pa.array(hashes[number[found.places[some]]]), pa.array(chances.view("<i8")[:, 0])], ["word", "chances"])
+    return encoded.select("s.symbols", "s.rare").mapInArrow(find, "word long, chances long")
 
 
-_READ = StructType([StructField("n_words", LongType()), StructField("n_known", LongType()), StructField("base", DoubleType()),
-                    StructField("places", ArrayType(IntegerType())), StructField("rare", ArrayType(LongType()))])
-
+def learn_emissions(encoded: DataFrame, words: Words, model: Model, emits: np.ndarray) -> Emissions:
+    """Emissions of every word of the encoded texts.
 
-def score(docs: DataFrame, words: Words, model: Model, emissions: Emissions) -> DataFrame:
-    """`docs` as structs `doc` with `n_tokens`, `n_known`, `base_score` and `score`, log10 probabilities of whole texts.
+    A word's shares of the states are smoothed towards those of all words.  They are
+    scaled so that the probabilities of all words, an unseen one and the end sum to 1 in each state.
+    """
+    states = range(len(model.start))
+    overall = (emits.sum(0) + 1) / (emits.sum(0) + 1).sum()
+    shares = (emits + STATE_PRIOR * overall) / (emits.sum(1, keepdims=True) + STATE_PRIOR)
+    # Rarer words are never hot, so each occurrence goes straight to its word's task, in 16 bytes.
+    sums = _rare_states(encoded, words, model).repartition("word").groupBy("word").agg(
+        F.count("*").alias("count"), *[F.sum(_byte("chances", k)).alias(f"s{k}") for k in states])
+    every = reduce(Column.__add__, [F.col(f"s{k}") for k in states]) / 255 + STATE_PRIOR
+    code = lambda k: F.least(F.lit(255), F.round(-16 * F.log2((F.col(f"s{k}") / 255 + STATE_PRIOR * float(overall[k])) / every))).cast("long")
+    others = stored(sums.select("word", "count", reduce(Column.bitwiseOR, [F.shiftleft(code(k), 8 * k) for k in states]).alias("codes")),
+                    "word-states")
+    mass = others.agg(*[F.sum((F.col("count") + SMOOTHING) * _share("codes", k)) for k in states]).first()
+    mass = np.array([x or 0.0 for x in mass]) + SMOOTHING * overall + (words.counts + SMOOTHING) @ shares[:len(words.hashes)]
+    if words.texts:
+        mass += (words.texts + SMOOTHING) * shares[-1]
+    scale = (words.total + SMOOTHING * (words.distinct + 1)) / mass
+    return Emissions(shares[:len(words.hashes)] * scale, overall * scale, (shares[-1] if words.texts else overall) * scale, scale, others)
+
+
+def score(encoded: DataFrame, words: Words, model: Model, emissions: Emissions) -> DataFrame:
+    """Encoded texts with `n_tokens`, `n_known`, `base_score` and `score`, log10 probabilities of whole texts.
 
     Tasks know the frequent words.  The others are looked up in `emissions` by a join.
     """
     unseen = float(np.log10(SMOOTHING))
-
-    @F.arrow_udf(_READ)
-    def read_words(texts: pa.Array) -> pa.Array:
-        out = []
-        for block in blocks(texts):
-            hashes, bounds = _words_of(block)
-            at, here = words.find(hashes)
-            weight = np.full(len(hashes), unseen)
-            weight[here] = np.log10(words.counts[at[here]] + SMOOTHING)
-            sums = lambda x: np.diff(np.concatenate(([0], np.cumsum(x)))[bounds])
-            rare_ends = np.concatenate(([0], np.cumsum(~here)))[bounds].astype(np.int32)
-            places = np.where(here, at, len(words.hashes)).astype(np.int32)
-            out.append(pa.StructArray.from_arrays(
-                [pa.array(np.diff(bounds)), pa.array(sums(here)), pa.array(sums(weight)),
-                 pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(places)),
-                 pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(hashes[~here].view(np.int64)))], _READ.names))
-        return pa.concat_arrays(out) if out else pa.array([], pa.struct([]))
-
-    frequent, end = emissions.frequent, emissions.end
+    known, scale = len(words.hashes), emissions.scale
+    fixed, end = np.concatenate((emissions.frequent, np.tile(emissions.unseen, (words.classes, 1)))), emissions.end[None]
 
     @F.arrow_udf(DoubleType())
-    def gain(places: pa.Array, found: pa.Array) -> pa.Array:
-        ends = lambda lists: np.concatenate(([0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)))).astype(np.int64)
-        symbols, bounds, rows = places.flatten().to_numpy().astype(np.int64), ends(places), ends(found)
-        found = found.flatten()
-        rare = np.flatnonzero(symbols == len(frequent) - 1)
+    def gain(symbols: pa.Array, found: pa.Array) -> pa.Array:
+        bounds, rows = _bounds(symbols), _bounds(found)
+        symbols, found = symbols.flatten().to_numpy().copy(), found.flatten()
+        rare = np.flatnonzero(symbols >= known)
         first = np.searchsorted(rare, bounds[:-1])
-        symbols[rare[np.repeat(first, np.diff(rows)) + found.field("at").to_numpy()]] = len(frequent) + np.arange(len(found))
-        ratios = found.field("ratios").flatten().to_numpy().reshape(-1, len(end))
-        return pa.array(log_likelihoods(symbols, bounds, Model(model.start, model.move, np.concatenate((frequent, ratios, end[None])))))
-
-    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"), read_words("text").alias("s"))
-                  .withColumn("doc", F.col("doc").dropFields("text")), "text-words")
-    rare = rows.select("row", F.posexplode("s.rare").alias("at", "word")).join(emissions.others, "word").groupBy("row").agg(
-        F.count("*").alias("n"), F.sum(F.log10(F.col("count") + SMOOTHING) - unseen).alias("more"),
-        F.collect_list(F.struct("at", "ratios")).alias("found"))
+        symbols[rare[np.repeat(first, np.diff(rows)) + found.field("at").to_numpy()]] = len(fixed) + np.arange(len(found))
+        ratios = 2.0 ** (_bytes(found.field("codes").to_numpy(), len(scale)) / -16) * scale
+        return pa.array(log_likelihoods(symbols, bounds, Model(model.start, model.move, np.concatenate((fixed, ratios, end)))))
+
+    # Without a partial aggregation first, which would find next to nothing to join and only swell the rows.
+    rare = encoded.select("row", F.posexplode("s.rare").alias("at", "word")).join(emissions.others, "word").drop("word").repartition("row")
+    rare = rare.groupBy("row").agg(F.count("*").alias("n"), F.sum(F.log10(F.col("count") + SMOOTHING) - unseen).alias("more"),
+                                   F.collect_list(F.struct("at", "codes")).alias("found"))
     more, ended = F.coalesce("more", F.lit(0.0)), int(words.texts > 0)
     size = float(np.log10(words.total + SMOOTHING * (words.distinct + 1)))
     n_tokens = F.col("s.n_words") + 1
-    scored = rows.join(rare, "row", "left").select(
+    scored = encoded.withColumn("s", F.col("s").dropFields("rare")).join(rare, "row", "left").select(
         "doc", n_tokens.alias("n_tokens"), (F.col("s.n_known") + F.coalesce("n", F.lit(0)) + ended).alias("n_known"),
         (F.col("s.base") + more + float(np.log10(words.texts + SMOOTHING)) - n_tokens * size).alias("base_score"),
-        gain("s.places", "found").alias("gain"))
+        gain("s.symbols", "found").alias("gain"))
     return scored.select("doc", "n_tokens", "n_known", "base_score", (F.col("base_score") + F.col("gain")).alias("score"))
 
 
 def likelihood_scores(spark: SparkSession, tables: str) -> DataFrame:
     """log10 probability of every document under the model and under plain word counts.
 
-    Both learn from nine tenths of the documents; `held_out` marks the rest.
+    Both learn from nine tenths of the documents; `held_out` marks the rest.  A NULL text
+    is an empty one, and repeated rows count and are scored as often as they occur.
     """
     docs = read(spark, tables, "documents").select("doc_id", "text")
     training = docs.where(~held_out(F.col("doc_id"), 10))
-    vocabulary = stored(count_words(training), "vocabulary")
-    words = gather_words(vocabulary, training.count())
-    model = train(training, words)
-    scored = score(docs, words, model, learn_emissions(training, words, model))
+    words = gather_words(stored(count_words(training), "vocabulary"), training.count())
+    encoded = encode(docs, words)
+    learnt = encoded.where(~held_out(F.col("doc.doc_id"), 10))
+    model, emits = train(learnt, words)
+    scored = score(encoded, words, model, learn_emissions(learnt, words, model, emits))
     return scored.select("doc.doc_id", held_out(F.col("doc.doc_id"), 10).alias("held_out"), "n_tokens", "n_known",
                          F.lit(words.total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -1,5 +1,6 @@
 """Corpus operators against brute-force versions, on small rows made up for these tests."""
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -164,42 +165,62 @@ def test_registered_domains_under_public_suffixes(spark):
     assert {r[0]: r[1] for r in hosts.select("host", url_reputation.registered_domain(hosts.host)).collect()} == domains
 
 
+def likelihoods(train, test, known=100_000, classes=64, **options):
+    """Word statistics, model, emissions and scored texts of a model learnt from `train`."""
+    held = hidden_markov.gather_words(hidden_markov.count_words(train), train.count(), known, classes)
+    learnt = hidden_markov.encode(train, held)
+    model, emits = hidden_markov.train(learnt, held, **options)
+    emissions = hidden_markov.learn_emissions(learnt, held, model, emits)
+    return held, model, emissions, hidden_markov.score(hidden_markov.encode(test, held), held, model, emissions)
+
+
 def test_likelihood_beats_word_counts_on_held_out_texts(spark, docs, empty):
     text = lambda k: " ".join(f"{'ab'[k % 2]}{random.Random(k * 99 + j).randrange(30)}" for j in range(60))
     rows = spark.createDataFrame([(k, text(k), "en", "s", 1, "") for k in range(400)], SCHEMA)
-    for train, test in ((rows.where("doc_id < 300"), rows.where("doc_id >= 300")), (rows, docs), (empty, docs)):
-        vocabulary = hidden_markov.count_words(train)
-        known = hidden_markov.gather_words(vocabulary, train.count(), own=50)
-        model = hidden_markov.train(train, known, passes=8)
-        scored = hidden_markov.score(test, known, model, hidden_markov.learn_emissions(train, known, model))
+    for train, test in ((rows.where("doc_id < 300"), rows.where("doc_id >= 300")), (rows, docs), (empty, docs), (rows, empty)):
+        scored = likelihoods(train, test, passes=8)[-1]
         assert scored.count() == test.count()
-        if test is not docs:
+        if train is not rows and train is not empty:
             assert scored.where("score > base_score + 10").count() == 100
 
 
-def test_words_of_one_class_have_emissions_of_their_own(spark):
-    """Texts keep to one of two sets of words; only four words are symbols, and most are too rare for tasks to hold."""
-    text = lambda k, j: " ".join(f"{'ab'[k % 2]}{random.Random(k * 99 + i + j).randrange(40)}" if i % 3 else f"{'xy'[k % 2]}" for i in range(60))
-    rows = spark.createDataFrame([(k, text(k, 0)) for k in range(300)], "doc_id int, text string")
-    vocabulary = hidden_markov.count_words(rows)
-    scores = []
-    for held in (10, 1000):
-        known = hidden_markov.gather_words(vocabulary, rows.count(), known=held, own=2, classes=1)
-        model = hidden_markov.train(rows, known, states=2, passes=8)
-        emissions = hidden_markov.learn_emissions(rows, known, model)
-        asked = spark.createDataFrame([(0, "a1 a2 a3 a4 a5 a6 a7 a8"), (1, "a1 b2 a3 b4 a5 b6 a7 b8"), (2, "a1 new a2"), (3, None)], rows.schema)
-        found = {r.doc.doc_id: r for r in hidden_markov.score(asked, known, model, emissions).collect()}
-        assert found[0].score - found[0].base_score > found[1].score - found[1].base_score + 2
-        assert found[2].n_known == 3
-        scores.append([found[k].score for k in range(4)])
-        ratios = {r.word: (r["count"], r.ratios) for r in emissions.others.collect()}
-        assert len(ratios) == vocabulary.count() == 82
-        size = known.total + hidden_markov.SMOOTHING * (known.distinct + 1)
-        for k in range(2):
-            total = sum((n + hidden_markov.SMOOTHING) * x[k] for n, x in ratios.values())
-            total += (known.texts + hidden_markov.SMOOTHING) * emissions.end[k] + hidden_markov.SMOOTHING * emissions.frequent[-1][k]
-            assert total / size == pytest.approx(1, abs=1e-5)
-    assert scores[0] == pytest.approx(scores[1], abs=1e-4)
+@pytest.mark.parametrize("known", [6, 1000])
+def test_likelihood_is_that_of_a_plain_forward_recursion(spark, known):
+    """Texts keep to one of two sets of words.  With six known words, nearly all are too rare for tasks to hold."""
+    text = lambda k: " ".join(f"{'ab'[k % 2]}{random.Random(k * 99 + i).randrange(40)}" if i % 3 else f"{'xy'[k % 2]}" for i in range(60))
+    texts = {k: text(k) for k in range(300)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    asked = {0: "a1 a2 a3 a4 a5 a6 a7 a8", 1: "a1 b2 A3 b4 a5 b6 a7 b8", 2: "a1 new a2 a1", 3: None, 4: texts[7] * 9}
+    held, model, emissions, scored = likelihoods(rows, spark.createDataFrame(list(asked.items()), rows.schema), known, 2, states=2, passes=8)
+    found = {r.doc.doc_id: r for r in scored.collect()}
+
+    counts = Counter(w for t in texts.values() for w in t.split())
+    size = held.total + 0.1 * (len(counts) + 2)
+    assert held.total == sum(counts.values()) + 300 and held.distinct == len(counts) + 1
+    ratios = dict(zip(held.hashes.view("int64").tolist(), emissions.frequent))
+    for r in emissions.others.collect():
+        ratios[r.word] = [2 ** (-(r.codes >> 8 * k & 255) / 16) * emissions.scale[k] for k in range(2)]
+    hashes = hidden_markov.count_words(spark.createDataFrame([(w,) for w in counts], "text string"))
+    assert {r.word for r in hashes.collect()} == set(ratios)
+    one = lambda w: hidden_markov.count_words(spark.createDataFrame([(w,)], "text string")).first().word
+    names = {w: one(w) for w in {w for t in asked.values() for w in (t or "").lower().split()} & set(counts)}
+    for k in range(2):  # The probabilities of everything that a state can emit.
+        total = (300.1 * emissions.end[k] + 0.1 * emissions.unseen[k]
+                 + sum((r["count"] + 0.1) * ratios[r.word][k] for r in hidden_markov.count_words(rows).collect()))
+        assert total / size == pytest.approx(1, abs=1e-9)
+    for doc_id, text in asked.items():
+        tokens = (text or "").lower().split()
+        weights = [(counts[w] + 0.1, ratios[names[w]] if w in names else emissions.unseen) for w in tokens] + [(300.1, emissions.end)]
+        base, now, log = 0.0, list(model.start), 0.0
+        for n, (count, ratio) in enumerate(weights):
+            if n:
+                now = [sum(now[i] * model.move[i][j] for i in range(2)) for j in range(2)]
+            now = [now[k] * count / size * ratio[k] for k in range(2)]
+            log, base, now = log + math.log10(sum(now)), base + math.log10(count / size), [x / sum(now) for x in now]
+        r = found[doc_id]
+        assert (r.n_tokens, r.n_known) == (len(weights), 1 + sum(w in counts for w in tokens))
+        assert (r.base_score, r.score) == (pytest.approx(base), pytest.approx(log))
+    assert found[0].score - found[0].base_score > found[1].score - found[1].base_score + 2
 
 
 def test_languages(spark, empty):
