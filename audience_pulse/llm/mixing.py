@@ -37,17 +37,33 @@ def poisson_steps(mean: Column) -> Column:
     return F.when(mean > 0, grown["steps"]).otherwise(F.array(F.lit(1.0)))
 
 
+#: Up to this mean, numbers of copies come from the exact distribution.
+MOST_EXACT = 500.0
+
+
+def many_copies(mean: Column, chance: Column) -> Column:
+    """The inverse Poisson distribution at `chance`, for large means: a normal one, corrected for skew.
+
+    The normal quantile is a rational approximation that is off by less than 0.00045.
+    """
+    tail = F.sqrt(-2 * F.log(F.greatest(F.least(chance, 1 - chance), F.lit(2.0 ** -54))))
+    upper = tail - (2.515517 + 0.802853 * tail + 0.010328 * tail * tail) / (
+        1 + 1.432788 * tail + 0.189269 * tail * tail + 0.001308 * tail * tail * tail)
+    z = F.when(chance < 0.5, -upper).otherwise(upper)
+    return F.greatest(F.lit(0), F.round(mean + z * F.sqrt(mean) + (z * z - 1) / 6).cast("int"))
+
+
 def copies_per_source(sizes: DataFrame, weights: DataFrame, size_factor: float = 1.0) -> DataFrame:
     """(source, mean_copies, steps) for an output of `size_factor` times the text of `sizes`.
 
-    Sources without text, without a weight or with one that isn't positive get no copies.
+    Above `MOST_EXACT` copies there are no steps, and `many_copies` takes their place.  Sources without text, without a weight or with one that isn't positive get no copies.
     """
     weights = weights.select(F.col("source").alias("name"), "weight").where(F.col("weight") > 0)
     shares = sizes.where(F.col("chars") > 0).join(weights, F.col("source").eqNullSafe(F.col("name")))
     totals = stored(shares.agg(F.sum("weight").alias("all_weight")).crossJoin(sizes.agg(F.sum("chars").alias("all_chars"))), "mix-totals")
     mean = F.lit(size_factor) * F.col("weight") / F.col("all_weight") * F.col("all_chars") / F.col("chars")
     return shares.join(totals, F.lit(True)).select("source", mean.alias("mean_copies")).withColumn(
-        "steps", poisson_steps(F.col("mean_copies")))
+        "steps", F.when(F.col("mean_copies") <= MOST_EXACT, poisson_steps(F.col("mean_copies"))))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, size_factor: float = 1.0, seed: int = 1) -> DataFrame:
@@ -62,7 +78,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, size_factor:
     rates = rates.withColumnRenamed("source", "name")
     rows = docs.select(F.struct("*").alias("doc")).join(rates, F.col("doc.source").eqNullSafe(F.col("name")))
     chance = unit_hash(seed, F.col("doc.doc_id"), F.col("doc.text"))
-    copies = F.size(F.filter("steps", lambda step: step <= chance))
+    copies = F.when(F.col("steps").isNull(), many_copies(F.col("mean_copies"), chance)).otherwise(
+        F.size(F.filter("steps", lambda step: step <= chance)))
     rows = rows.select("doc", "mean_copies", copies.alias("copies")).where(F.col("copies") > 0)
     rows = rows.select("doc", "mean_copies", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     place = F.xxhash64(F.lit(seed + 1), "doc.doc_id", F.xxhash64("doc.text"), "copy")

@@ -44,10 +44,10 @@ class Rule:
 
     @cache
     def patterns(self) -> tuple[re.Pattern, re.Pattern]:
-        """What leads up to the secret, and the whole match."""
-        starts = "|".join(map(re.escape, self.starts))
-        lead = (f"(?i:{starts})" if self.any_case else f"(?:{starts})") + "".join(self.parts)
-        return re.compile(f"{lead}\\Z".encode()), re.compile(f"{lead}({self.secret}+)".encode())
+        """What leads up to the secret, written backwards, and the whole match."""
+        either = lambda starts: f"(?{'i' if self.any_case else ''}:{'|'.join(map(re.escape, starts))})"
+        back = "".join(self.parts[::-1]) + either(start[::-1] for start in self.starts)
+        return re.compile(back.encode()), re.compile(f"{either(self.starts)}{''.join(self.parts)}({self.secret}+)".encode())
 
 
 #: The first three are reported in counts of their own.
@@ -131,8 +131,9 @@ class Scanner:
             if state >= alert:
                 for k, rule in enumerate(self.rules):
                     if self.reports[state] >> k & 1 and at >= ends[k]:
-                        lead, whole = rule.patterns()
-                        match = whole.match(data, lead.search(data, ends[k], at + 1 - rule.alert).start())
+                        back, whole = rule.patterns()
+                        secret = at + 1 - rule.alert
+                        match = whole.match(data, secret - back.match(data[ends[k]:secret][::-1]).end())
                         ends[k] = match.end()
                         if match.end(1) - match.start(1) >= rule.least:
                             found.append((match.start(), match.end(), k))
@@ -178,6 +179,15 @@ def _merge(moves: list[list[int]], reports: list[int]) -> list[int]:
         count = len(names)
 
 
+def _characters(text: bytes, places: set[int]) -> dict[int, int]:
+    """How many characters come before each of some places in UTF-8 text, counted in one pass."""
+    counts, last, count = {}, 0, 0
+    for place in sorted(places):
+        count += len(text[last:place].decode())
+        counts[place], last = count, place
+    return counts
+
+
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """`docs` as structs `doc` with `secrets`: kind, start and end (exclusive, in characters) of each match.
 
@@ -192,8 +202,8 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         for text in texts.cast(pa.binary()).to_pylist():
             found = scanner.find(text or b"")
             if found and not text.isascii():
-                place = lambda at: len(text[:at].decode())
-                found = [(place(start), place(end), k) for start, end, k in found]
+                place = _characters(text, {at for start, end, _ in found for at in (start, end)})
+                found = [(place[start], place[end], k) for start, end, k in found]
             out.append([{"kind": scanner.rules[k].kind, "start": start, "end": end} for start, end, k in found])
         return pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])))
 

@@ -74,8 +74,13 @@ def matched_weight(text: str, lexicon: tuple[tuple[str, float], ...], exceptions
     found, spared = [], []
     for end, (size, weight) in _automaton(lexicon, exceptions).iter(f" {' '.join(words)} "):
         (spared if weight is None else found).append((end - size, end, weight))
-    return sum(weight for start, end, weight in found
-               if not any(a <= start and end <= b for a, b, _ in spared)), len(words)
+    spared.sort()
+    total, reach, k = 0.0, -1, 0
+    for start, end, weight in sorted(found):
+        while k < len(spared) and spared[k][0] <= start:  # `reach`: how far exceptions go that begin by here
+            reach, k = max(reach, spared[k][1]), k + 1
+        total += weight if end > reach else 0.0
+    return total, len(words)
 
 
 def word_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
