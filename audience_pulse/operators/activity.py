@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audience_pulse.functions import (
-    hour_start_s, local_datetime, local_datetime_ms, mean, percent,
+    floor_div, hour_start_s, local_datetime, local_datetime_ms, mean, percent,
 )
 
 MS_PER_HOUR = 3_600_000
@@ -295,3 +295,43 @@ FROM samples s JOIN top t USING (entity_id)
 WHERE (s.ts_ms // 3600000) * 3600 >= 1760961630
 GROUP BY t.rank, t.name, dt_hour
 """
+
+
+def total_activity(entities: DataFrame, samples: DataFrame) -> DataFrame:
+    """People active across all registered entities at each full UTC hour, up to the latest sample.
+
+    An entity counts with its latest measured sample, for less than a day.  Of the samples
+    before an hour only the last can matter, so each entity is first reduced to a row per
+    hour, also a hot one; that row then stands for the hours until the next, 24 at most.
+    """
+    measured = samples.where(F.col("subscribers").isNotNull() & F.col("accounts_active").isNotNull())
+    hour = -floor_div(-F.col("ts_ms"), MS_PER_HOUR)
+    latest = measured.groupBy("entity_id", hour.alias("hour")).agg(
+        F.max(F.struct("ts_ms", "sample_id", "subscribers", "accounts_active")).alias("s"))
+    latest = latest.join(entities.select("entity_id"), "entity_id", "left_semi")
+    following = F.lead("hour").over(Window.partitionBy("entity_id").orderBy("hour"))
+    latest = latest.withColumn("last", F.least(following, F.col("hour") + 24) - 1)  # LEAST passes over a NULL.
+    hours = latest.select(F.explode(F.sequence("hour", "last")).alias("hour"), "s").groupBy("hour").agg(
+        F.count("*").alias("entities"), F.sum(F.col("s.subscribers").cast("decimal(28,0)")).alias("subscribers"),
+        F.sum(F.col("s.accounts_active").cast("decimal(28,0)")).alias("active"), F.max("s.ts_ms").alias("newest"))
+    # One row per hour is left here, so a single task finds the latest sample of all.
+    hours = hours.withColumn("newest", F.max("newest").over(Window.partitionBy(F.lit(0))))
+    return hours.where(F.col("hour") * MS_PER_HOUR <= F.col("newest")).select(
+        (F.col("hour") * 3600).alias("dt_hour"), "entities", F.col("subscribers").cast("decimal(38,0)").alias("subscribers"),
+        F.col("active").cast("decimal(38,0)").alias("active"), percent("active", F.col("subscribers")).alias("active_pct"))
+
+
+TOTAL_ACTIVITY_SQL = """
+WITH measured AS (
+  SELECT s.* FROM samples s JOIN entities USING (entity_id) WHERE subscribers IS NOT NULL AND accounts_active IS NOT NULL
+), hours AS (
+  SELECT unnest(range(min(ts_ms) // 3600000, max(ts_ms) // 3600000 + 1)) AS hour FROM measured
+), counted AS (
+  SELECT hour, entity_id, arg_max(struct_pack(s := subscribers, a := accounts_active), (ts_ms, sample_id)) AS v
+  FROM hours JOIN measured ON ts_ms <= hour * 3600000 AND ts_ms > hour * 3600000 - 86400000
+  GROUP BY hour, entity_id
+)
+SELECT hour * 3600 AS dt_hour, count(*) AS entities, sum(v.s) AS subscribers, sum(v.a) AS active,
+  CAST(100 * sum(v.a) AS DOUBLE) / nullif(CAST(sum(v.s) AS DOUBLE), 0) AS active_pct
+FROM counted GROUP BY hour
+"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from audience_pulse.operators import analytics, gaps, health, registry, responses, samples as sample_ops
+from audience_pulse.operators import analytics, gaps, health, polling, registry, responses, samples as sample_ops
 from audience_pulse.operators import suppression, trends
 from audience_pulse.plans.ingest import classify_once
 from audience_pulse.plans.reports import COMPARED_NAMES, REPORT_TZ, open_tables
@@ -158,6 +158,12 @@ def poll_queue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.poll_queue(t.entities, t.samples)
 
 
+def poll_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which collector polls which active entity in the next sweep, and when, each at its own request interval."""
+    t = open_tables(spark, tables_dir)
+    return polling.poll_plan(registry.poll_queue(t.entities, t.samples), t.collector_settings)
+
+
 # -------------------------------------------------------------- sample store
 
 def entity_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -119,3 +119,9 @@ def named_activity_series_report(spark: SparkSession, tables_dir: str, names: li
     """The per-sample series of several named entities in one pass."""
     t = open_tables(spark, tables_dir)
     return activity.named_activity_series(t.entities, t.samples, names or COMPARED_NAMES, tz)
+
+
+def total_activity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People active across all registered entities at each full hour."""
+    t = open_tables(spark, tables_dir)
+    return activity.total_activity(t.entities, t.samples)

@@ -17,6 +17,7 @@ CASES = [
     (R.hourly_activity_report, activity.HOURLY_ACTIVITY_SQL, False),
     (R.hour_spine_report, activity.HOUR_SPINE_SQL, False),
     (R.top_entities_by_hour_report, activity.TOP_ENTITIES_BY_HOUR_SQL, False),
+    (R.total_activity_report, activity.TOTAL_ACTIVITY_SQL, False),
     (R.sample_count_report, status.SAMPLE_COUNT_SQL, False),
     (R.latest_sample_report, status.LATEST_SAMPLE_SQL, False),
     (R.collection_status_report, status.COLLECTION_STATUS_SQL, False),
