@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from audience_pulse.llm.tables import hash_map, on_map, read, stored, unit_hash
+from audience_pulse.llm.tables import MAP_BITS, hash_map, on_map, read, stored, unit_hash
 from audience_pulse.llm.word_arrays import NOT_BLANK, Block, blocks, mix, windows
 
 SHINGLE_WORDS = 5
@@ -33,6 +33,10 @@ LINK = 80
 #: New pivots of a region in its second pass; each later pass takes three times as many.
 PIVOTS = 10
 
+#: From how many holders on a shingle counts as more common than those before.
+COMMON = (2, 8, 64)
+
+
 def block_sets(block: Block) -> list[np.ndarray]:
     """The distinct shingles of each text as sorted 64-bit hashes; a shorter text is one shingle, without words none."""
     starts, ends, rows = block.spans(NOT_BLANK)
@@ -110,18 +114,32 @@ def _nodes_with_company(outlines: DataFrame) -> DataFrame:
 def _regions(sets: DataFrame) -> DataFrame:
     """(region, node, n, rank, edge): each node in the regions of its rarest shingles, one more than a partner may lack.
 
-    `rank` counts the node's rarer shingles.  `edge` is the share of its shingles that no other
-    node has, and some chance: near copies of one text have little of their own at its centre.  Short hashes name the regions; where two
-    shingles share one, their regions merge.
+    Any order of all shingles lets two linked nodes meet.  This one goes by how common they are, in the levels
+    of `COMMON`, then by hash, so that tasks can sort each set on their own.  `rank` counts the node's earlier
+    shingles.  `edge` is the share of its shingles that no other node has, and some chance: near copies of
+    one text have little of their own at its centre.
     """
-    rows = sets.select("node", F.explode("shingles").alias("shingle")).select("node", F.hash("shingle").alias("region"))
-    counts = rows.groupBy("region").count().where("count > 1")
-    shared = rows.join(counts, "region").groupBy("node").agg(F.array_sort(F.collect_list(F.struct("count", "region"))).alias("shared"))
-    shared = shared.join(sets.select("node", F.size("shingles").alias("n")), "node").withColumn("own", F.col("n") - F.size("shared"))
-    left = _may_differ(F.col("n")) + 1 - F.col("own")
-    return (shared.where(left > 0).select("node", "n", "own", F.posexplode(F.slice("shared", 1, left.cast("int"))).alias("at", "x"))
-            .select("x.region", "node", "n", (F.col("own") + F.col("at")).alias("rank"),
-                    (F.col("own") / F.col("n") + unit_hash(1, F.col("node")) / 1000).alias("edge")))
+    slot = F.shiftrightunsigned("shingle", 64 - MAP_BITS).cast("int").alias("slot")
+    counts = stored(sets.select(F.explode("shingles").alias("shingle")).select(slot).groupBy("slot").count().where("count > 1"),
+                    "shingle-counts")
+    levels = [hash_map(counts.where(F.col("count") >= least).select(F.shiftleft(F.col("slot").cast("long"), 64 - MAP_BITS)))
+              for least in COMMON]
+
+    def enter(batches):
+        for batch in batches:
+            found = []
+            for node, shingles in zip(batch["node"].to_pylist(), batch["shingles"]):
+                shingles = shingles.values.to_numpy()
+                level = sum(on_map(bits, shingles).astype(np.int8) for bits in levels)
+                n = len(shingles)
+                first = np.lexsort((shingles, level))[:n - -(-n * LINK // 100) + 1]
+                own = np.count_nonzero(level == 0)
+                rank = np.arange(min(own, len(first)), len(first))
+                found.append((shingles[first[rank]], np.full(len(rank), node), np.full(len(rank), n), rank, np.full(len(rank), own / n)))
+            if found:
+                yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found)], ["region", "node", "n", "rank", "edge"])
+    entered = sets.select("node", "shingles").mapInArrow(enter, "region long, node long, n long, rank long, edge double")
+    return entered.withColumn("edge", F.col("edge") + unit_hash(1, F.col("node")) / 1000)
 
 
 def _can_link(x: str, y: str) -> Column:
