@@ -57,6 +57,22 @@ def duplicate_samples(samples: DataFrame) -> DataFrame:
         F.col("s.entity_id").alias("entity_id"), F.col("s.ts_ms").alias("ts_ms"))
 
 
+def sample_faults(stored: DataFrame, due: DataFrame) -> DataFrame:
+    """(sample_id, entity_id, ts_ms, fault) for each id under which `stored` differs from `due`, whose ids are unique.
+
+    The fault is the first that applies: 'unexpected' (stored but not due), 'missing' (due but not
+    stored), 'repeated' (stored more than once) or 'changed' (another value; NULL equals NULL).
+    """
+    values = schemas.SAMPLE_COLUMNS[1:]
+    found = stored.groupBy("sample_id").agg(F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(f"stored_{c}") for c in values])
+    both = found.join(due.select(*schemas.SAMPLE_COLUMNS, F.lit(True).alias("is_due")), "sample_id", "full_outer")
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"stored_{c}")) for c in values])
+    fault = (F.when(F.col("is_due").isNull(), "unexpected").when(F.col("copies").isNull(), "missing")
+             .when(F.col("copies") > 1, "repeated").when(~same, "changed"))
+    of_due = lambda c: F.when(F.col("is_due"), F.col(c)).otherwise(F.col(f"stored_{c}")).alias(c)
+    return both.select("sample_id", of_due("entity_id"), of_due("ts_ms"), fault.alias("fault")).where("fault is not null")
+
+
 def created_utc_conflicts(samples: DataFrame) -> DataFrame:
     """Entities reporting two or more creation times, with range and most common value."""
     per_value = samples.where(F.col("created_utc").isNotNull()).groupBy("entity_id", "created_utc").agg(

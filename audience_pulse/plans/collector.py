@@ -67,6 +67,23 @@ class CollectorStore:
                 self.history.write(registry.watchlist_sync(known, watchlist))
             ingest.ingest(delivery, self.history.read(), self.samples, self.dead_letters, self.history, new_work_dir(self.spark, "cycle"))
 
+    def take_over(self, entities: DataFrame, samples: DataFrame) -> None:
+        """Bring in the tables of a collector that ran elsewhere; ids stay as they are.
+
+        Samples that are stored already are left out, and an entity of a known id takes the given
+        name and state, so a later export brings only what has changed since.
+        """
+        known = self.history.read()
+        entities = entities.select(*schemas.ENTITY_COLUMNS)
+        if not entities.subtract(known).isEmpty():
+            self.history.write(known.join(entities, "entity_id", "left_anti").unionByName(entities))
+        ingest.append_samples(samples, self.samples)
+
+    def named_samples(self) -> DataFrame:
+        """All samples with their entity's name and state, NULL where the registry lacks it."""
+        return self.samples.read().join(self.history.read(), "entity_id", "left").select(
+            *schemas.SAMPLE_COLUMNS, "name", "is_active")
+
     def poll_queue(self) -> DataFrame:
         """Which entities to poll next, the longest neglected first."""
         return registry.poll_queue(self.history.read(), self.samples.read())

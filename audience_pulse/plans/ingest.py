@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from audience_pulse import schemas
 from audience_pulse.functions import utc_day
 from audience_pulse.operators import registry, responses, suppression
+from audience_pulse.operators.samples import sample_faults
 from audience_pulse.sources.store import SegmentedTable, VersionedTable
 
 
@@ -151,6 +152,26 @@ def compact_samples(samples: DataFrame, out: VersionedTable, num_partitions: int
     return out.read(version)
 
 
+def repair_samples(responses_df: DataFrame, entities: DataFrame, store: VersionedTable, work_dir: str) -> DataFrame:
+    """Check the newest version of a sample store against the log it was made from, and write it anew if it has faults.
+
+    Returns the faults (see ``sample_faults``), with entity and time as in the log where it has the id.
+    They are written before the new version, and readers keep the old one until that is complete.
+    """
+    spark = responses_df.sparkSession
+    log = classify_once(responses_df, work_dir)
+    ok_samples(suppression.suppress_after_gone(log, entities)).write.mode("overwrite").parquet(f"{work_dir}/due")
+    due = spark.read.schema(schemas.SAMPLES).parquet(f"{work_dir}/due")
+    logged = log.select(F.col("response_id").alias("sample_id"), F.struct("entity_id", "ts_ms").alias("logged"))
+    named = sample_faults(store.read(), due).join(logged, "sample_id", "left")
+    as_logged = lambda c: F.when(F.col("logged").isNotNull(), F.col(f"logged.{c}")).otherwise(F.col(c)).alias(c)
+    named.select("sample_id", as_logged("entity_id"), as_logged("ts_ms"), "fault").write.mode("overwrite").parquet(f"{work_dir}/faults")
+    faults = spark.read.parquet(f"{work_dir}/faults")
+    if not faults.isEmpty():
+        compact_samples(due, store)
+    return faults
+
+
 def sync_registry(watchlist: DataFrame, current: DataFrame, out: VersionedTable) -> DataFrame:
     """Write the next registry version with newly listed names added."""
     version = out.write(registry.watchlist_sync(current, watchlist))
