@@ -83,16 +83,18 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 def _shingles(docs: DataFrame, refs: DataFrame) -> DataFrame:
     """(node, shingles): the whole sets of the rows named in `refs` (node), once each."""
-    wanted = hash_map(refs)
+    wanted = docs.sparkSession.sparkContext.broadcast(hash_map(refs))
 
     def shingle(batches):
         for batch in batches:
-            batch = batch.filter(pa.array(on_map(wanted, batch["node"].to_numpy())))
+            batch = batch.filter(pa.array(on_map(wanted.value, batch["node"].to_numpy())))
             for block in blocks(batch["text"]):
                 own = batch["node"].slice(block.first_row, block.rows)
                 yield pa.record_batch({"node": own, "shingles": _lists(block_sets(block), np.int64)})
     rows = docs.select(row_hash(docs).alias("node"), "text").mapInArrow(shingle, "node long, shingles array<long>")
-    return rows.groupBy("node").agg(F.first("shingles").alias("shingles")).join(refs, "node", "left_semi")
+    sets = stored(rows.groupBy("node").agg(F.first("shingles").alias("shingles")).join(refs, "node", "left_semi"), "shingle-sets")
+    wanted.destroy()
+    return sets
 
 
 def _may_differ(n: Column) -> Column:
@@ -112,25 +114,29 @@ def _nodes_with_company(outlines: DataFrame) -> DataFrame:
 
 
 def _regions(sets: DataFrame) -> DataFrame:
-    """(region, node, n, rank, edge): each node in the regions of its rarest shingles, one more than a partner may lack.
+    """(region, node, n, rank, edge, leads): each node in the regions of its rarest shingles, one more than a partner may lack.
 
     Any order of all shingles lets two linked nodes meet.  This one goes by how common they are, in the levels
     of `COMMON`, then by hash, so that tasks can sort each set on their own.  `rank` counts the node's earlier
     shingles.  `edge` is the share of its shingles that no other node has, and some chance: near copies of
     one text have little of their own at its centre.
+
+    Tasks get the levels as one map for each binary digit.
     """
     slot = F.shiftrightunsigned("shingle", 64 - MAP_BITS).cast("int").alias("slot")
     counts = stored(sets.select(F.explode("shingles").alias("shingle")).select(slot).groupBy("slot").count().where("count > 1"),
                     "shingle-counts")
-    levels = [hash_map(counts.where(F.col("count") >= least).select(F.shiftleft(F.col("slot").cast("long"), 64 - MAP_BITS)))
-              for least in COMMON]
+    level = sum((F.col("count") >= least).cast("int") for least in COMMON)
+    first_hash = F.shiftleft(F.col("slot").cast("long"), 64 - MAP_BITS)
+    digits = sets.sparkSession.sparkContext.broadcast([
+        hash_map(counts.where(level.bitwiseAND(1 << k) > 0).select(first_hash)) for k in range(len(COMMON).bit_length())])
 
     def enter(batches):
         for batch in batches:
             found = []
             for node, shingles in zip(batch["node"].to_pylist(), batch["shingles"]):
                 shingles = shingles.values.to_numpy()
-                level = sum(on_map(bits, shingles).astype(np.int8) for bits in levels)
+                level = sum(on_map(bits, shingles).astype(np.int8) << k for k, bits in enumerate(digits.value))
                 n = len(shingles)
                 first = np.lexsort((shingles, level))[:n - -(-n * LINK // 100) + 1]
                 own = np.count_nonzero(level == 0)
@@ -139,7 +145,10 @@ def _regions(sets: DataFrame) -> DataFrame:
             if found:
                 yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*found)], ["region", "node", "n", "rank", "edge"])
     entered = sets.select("node", "shingles").mapInArrow(enter, "region long, node long, n long, rank long, edge double")
-    return entered.withColumn("edge", F.col("edge") + unit_hash(1, F.col("node")) / 1000)
+    entered = entered.withColumn("edge", F.col("edge") + unit_hash(1, F.col("node")) / 1000)
+    regions = stored(entered.withColumn("leads", _leads()), "regions")
+    digits.destroy()
+    return regions
 
 
 def _can_link(x: str, y: str) -> Column:
@@ -173,17 +182,17 @@ def components(links: DataFrame) -> DataFrame:
     """(node, component): the smallest node reachable, for all nodes of `links` (a, b).
 
     Each pass takes the smallest label among neighbours, then the label of that label.
+    Every node is its own neighbour too, so one join finds its old label with the others.
     """
-    links = stored(links.union(links.select("b", "a")).distinct(), "links")
-    labels = stored(links.groupBy("a").agg(F.min("b").alias("m")).select(
-        F.col("a").alias("node"), F.least("a", "m").alias("component")), "labels")
+    ways = F.array(*[F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x, y in ("ab", "ba", "aa", "bb")])
+    links = stored(links.select(F.explode(ways).alias("way")).select("way.*").distinct(), "links")
+    labels = stored(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")), "labels")
     while True:
-        near = links.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("component").alias("near"))
-        lower = labels.join(near, F.col("node") == F.col("a")).select("node", F.col("component").alias("old"),
-                                                                      F.least("component", "near").alias("component"))
+        old = F.max(F.when(F.col("a") == F.col("b"), F.col("component")))
+        near = links.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(old.alias("old"), F.min("component").alias("near"))
         names = labels.select(F.col("node").alias("name"), F.col("component").alias("its"))
-        after = stored(lower.join(names, F.col("component") == F.col("name"), "left").select(
-            "node", "old", F.least("component", "its").alias("component")), "labels")
+        after = stored(near.join(names, F.col("near") == F.col("name")).select(
+            F.col("a").alias("node"), "old", F.col("its").alias("component")), "labels")
         changed = after.where("old > component").limit(1).count()
         labels = after.drop("old")
         if not changed:
@@ -191,8 +200,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _join_regions(regions: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b): links that connect all linked nodes."""
-    regions = stored(regions.withColumn("leads", _leads()), "regions")
+    """(node, component): the smallest node reachable over links, for all linked nodes."""
     first = regions.where("leads").groupBy("region").agg(F.min(F.struct("edge", "node", "n", "rank")).alias("p")).select(
         "region", F.col("p.node").alias("pivot"), F.col("p.n").alias("p_n"), F.col("p.rank").alias("p_rank"))
     members = regions.join(first, "region").where(F.col("node") != F.col("pivot"))
@@ -202,7 +210,8 @@ def _join_regions(regions: DataFrame, sets: DataFrame) -> DataFrame:
         "region", "node", "n", "rank", "edge", "leads", "distance")
     most = PIVOTS
     while True:
-        rest = rest.join(components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        joined = components(links)
+        rest = rest.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
         rest = stored(rest, "region-rest")
         parts = rest.groupBy("region", "component").agg(F.count("*").alias("size"), F.count_if("leads").alias("leading"))
         state = parts.groupBy("region").agg(F.count("*").alias("parts"), F.sum("leading").alias("leading"),
@@ -211,7 +220,7 @@ def _join_regions(regions: DataFrame, sets: DataFrame) -> DataFrame:
         # A region is done when one component is left, or no leading member.  Pivots come from the smaller group.
         state = stored(state.where("parts > 1 and leading > 0"), "region-state")
         if state.isEmpty():
-            return links
+            return joined
         rest = rest.join(state, "region")
         by_lead = F.col("leading") <= F.col("outside")
         eligible = F.when(by_lead, F.col("leads")).otherwise(F.col("component") != F.col("largest"))
@@ -226,16 +235,16 @@ def _join_regions(regions: DataFrame, sets: DataFrame) -> DataFrame:
         pairs = pairs.select(F.greatest("node", "p_node").alias("node"), F.least("node", "p_node").alias("pivot")).distinct()
         new = stored(_similarities(pairs.join(tried.select("node", "pivot"), ["node", "pivot"], "left_anti"), sets), "pivot-pairs")
         tried = tried.unionByName(new)
-        links = links.union(new.where("linked").select("node", "pivot"))
+        # What is joined already needs one link for each node.
+        links = joined.union(new.where("linked").select("node", "pivot")).toDF("a", "b")
         rest = rest.join(pivots.select("region", F.col("p_node").alias("node")), ["region", "node"], "left_anti").drop("component")
 
 
 def set_groups(docs: DataFrame, outlines: DataFrame) -> DataFrame:
     """(key, component): for shingle sets linked with others, by the hash of the set."""
     near = stored(_nodes_with_company(outlines), "shingle-nodes")
-    sets = stored(_shingles(docs, near.select("node")), "shingle-sets")
-    links = _join_regions(_regions(sets), sets)
-    return components(links).join(near.select("node", "key"), "node").select("key", "component")
+    sets = _shingles(docs, near.select("node"))
+    return _join_regions(_regions(sets), sets).join(near.select("node", "key"), "node").select("key", "component")
 
 
 def _grouped(docs: DataFrame) -> DataFrame:

@@ -50,9 +50,15 @@ def fold(text: str) -> str:
     return text.translate(_FOLD)
 
 
+#: Texts whose words are Python strings at a time; those of a whole batch take many times its size.
+PIECE = 200
+
+
 @F.arrow_udf(ArrayType(StringType()))
 def _distinct_words(texts: pa.Array) -> pa.Array:
-    return pa.array([list(set(fold(text or "").split())) for text in texts.to_pylist()], pa.list_(pa.string()))
+    return pa.concat_arrays([
+        pa.array([list(set(fold(text or "").split())) for text in texts.slice(k, PIECE).to_pylist()], pa.list_(pa.string()))
+        for k in range(0, max(1, len(texts)), PIECE)])
 
 
 @cache
@@ -118,7 +124,7 @@ def match_lexicon(docs: DataFrame, lexicon: list[tuple[str, float]], exceptions:
 
     @F.arrow_udf(StructType([StructField("weight", DoubleType()), StructField("n_words", LongType())]))
     def match(texts: pa.Array) -> pa.Array:
-        found = [matched_weight(text or "", lexicon, exceptions) for text in texts.to_pylist()]
+        found = [matched_weight(text.as_py() or "", lexicon, exceptions) for text in texts]
         return pa.array([{"weight": weight, "n_words": n} for weight, n in found],
                         pa.struct([("weight", pa.float64()), ("n_words", pa.int64())]))
 

@@ -3,8 +3,10 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -71,6 +73,34 @@ def test_near_duplicates_of_repeated_rows_and_a_template(spark):
     assert kept.count() == 41 and kept.where("doc_id is null").count() == 6
 
 
+def test_near_duplicates_take_little_driver_memory(spark):
+    """Texts in a chain, each near the next ones only, so that their group grows over several passes."""
+    chain = words(400, 700, 10 ** 6).split()
+    frame = spark.createDataFrame([(k, " ".join(chain[2 * k:2 * k + 60])) for k in range(150)], "doc_id long, text string")
+    tracemalloc.start()
+    try:
+        found = near_duplicates.near_duplicates(frame).collect()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == 150 and {r.component_id for r in found} == {0}
+    assert peak < 60 * 2 ** 20
+
+
+def test_words_of_a_batch_are_not_held_as_strings_at_once():
+    texts = [words(60, k) for k in range(3000)] + [None, ""]
+    batch = pa.array(texts)
+    tracemalloc.start()
+    try:
+        found = toxicity._distinct_words.func(batch)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert [set(x) for x in found.to_pylist()] == [set(toxicity.fold(text or "").split()) for text in texts]
+    assert len(toxicity._distinct_words.func(batch[:0])) == 0
+    assert peak < 2 ** 21
+
+
 @pytest.mark.parametrize("keep_first", [True, False])
 def test_shared_lines(docs, empty, keep_first):
     found = line_dedup.drop_shared_lines(docs, 10, keep_first=keep_first).collect()
